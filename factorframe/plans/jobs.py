@@ -25,13 +25,14 @@ from factorframe.operators import backtest as bt
 from factorframe.operators import deciles as dc
 from factorframe.operators import panel as pn
 from factorframe.operators import signals as sg
-from factorframe.operators.windows import WindowedPanel, trailing_windows, windowed_book
+from factorframe.operators import windows as wn
 from factorframe.plans import prices, strategies, user_functions
 from factorframe.schemas import BAR_SCHEMA, BOOK_SCHEMA
 from factorframe.session import job_store
 from factorframe.sources import ingest as ing
 from factorframe.sources import landed as ld
 from factorframe.sources.store import TableStore
+from factorframe.streaming import bars as bars_stream
 
 # The span the strategies of the original research scripts were run over.
 STRATEGY_START = dt.date(2020, 1, 1)
@@ -92,7 +93,7 @@ def monthly_panel(spark: SparkSession, data_dir: str, start=None, end=None) -> D
     return pn.load_returns(monthly_bars(spark, data_dir), start, end)
 
 
-def _store_with_core(spark: SparkSession, data_dir: str, job: str) -> TableStore:
+def store_with_core(spark: SparkSession, data_dir: str, job: str) -> TableStore:
     store = job_store(spark, job)
     store.adopt(ing.core_table("daily"), [table_path(data_dir, "core_bars")], BAR_SCHEMA)
     return store
@@ -100,7 +101,7 @@ def _store_with_core(spark: SparkSession, data_dir: str, job: str) -> TableStore
 
 def refreshed_daily_bars(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """The stored daily table after ingesting the landed daily bars."""
-    store = _store_with_core(spark, data_dir, job)
+    store = store_with_core(spark, data_dir, job)
     universe = ing.load_universe(store, asset_feed(spark, data_dir))
     ing.ingest_bars(store, bar_feed(spark, data_dir), universe, "daily")
     return store.read_table(ing.core_table("daily"), BAR_SCHEMA)
@@ -109,7 +110,7 @@ def refreshed_daily_bars(spark: SparkSession, data_dir: str, job: str) -> DataFr
 # -- scans, sources and sinks ----------------------------------------------
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily bar table, read by name with its declared schema."""
-    store = _store_with_core(spark, data_dir, "read_table")
+    store = store_with_core(spark, data_dir, "read_table")
     return store.read_table(ing.core_table("daily"), BAR_SCHEMA)
 
 
@@ -122,7 +123,7 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed daily bars, in stored form, to the stored daily table."""
-    store = _store_with_core(spark, data_dir, "append_rows")
+    store = store_with_core(spark, data_dir, "append_rows")
     store.append_rows(ing.core_table("daily"), ld.normalize_bars(bar_feed(spark, data_dir)))
     return store.read_table(ing.core_table("daily"), BAR_SCHEMA)
 
@@ -179,9 +180,9 @@ def position_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.position_returns(panel, strategies.reversal_book(panel, "daily"))
 
 
-def trailing_windows_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trailing_windows(daily_panel(spark, data_dir), EXAMPLE_WINDOW,
-                            ("date", "ticker", "ret"))
+def trailing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wn.trailing_windows(daily_panel(spark, data_dir), EXAMPLE_WINDOW,
+                               ("date", "ticker", "ret"))
 
 
 # -- aggregations -------------------------------------------------------
@@ -286,7 +287,7 @@ def latest_reversal_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- user callables over trailing windows ---------------------------------
 def apply_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user signal (lagged log-return sum, in pandas) applied per window, twice chained."""
-    windows = WindowedPanel(daily_panel(spark, data_dir), EXAMPLE_WINDOW)
+    windows = wn.WindowedPanel(daily_panel(spark, data_dir), EXAMPLE_WINDOW)
     windows.apply_signal(user_functions.drop_missing_returns, user_functions.RETURNS_DDL)
     windows.apply_signal(user_functions.reversal_signal, user_functions.SIGNAL_DDL)
     return windows.rows
@@ -294,7 +295,7 @@ def apply_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decile portfolios of a user generator (in pandas), collected over windows."""
-    windows = WindowedPanel(daily_panel(spark, data_dir), EXAMPLE_WINDOW)
+    windows = wn.WindowedPanel(daily_panel(spark, data_dir), EXAMPLE_WINDOW)
     windows.apply_signal(user_functions.drop_missing_returns, user_functions.RETURNS_DDL)
     windows.apply_signal(user_functions.reversal_signal, user_functions.SIGNAL_DDL)
     windows.apply_signal(user_functions.rows_with_signal, user_functions.SIGNAL_DDL)
@@ -320,7 +321,7 @@ def reversal_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windowed_momentum_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windowed_book(daily_panel(spark, data_dir), "momentum", "daily")
+    return wn.windowed_book(daily_panel(spark, data_dir), "momentum", "daily")
 
 
 def monthly_momentum_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,7 +372,7 @@ def load_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_bars_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _store_with_core(spark, data_dir, "ingest_bars_daily")
+    store = store_with_core(spark, data_dir, "ingest_bars_daily")
     universe = ing.load_universe(store, asset_feed(spark, data_dir))
     return ing.ingest_bars(store, bar_feed(spark, data_dir), universe, "daily").inserted
 
@@ -433,3 +434,20 @@ def load_returns_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_returns_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_panel(spark, data_dir)
 
+
+
+# -- streams -----------------------------------------------------------
+def ingest_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed daily bars into the stored daily table; the inserted rows."""
+    store = store_with_core(spark, data_dir, "ingest_bars_stream")
+    universe = ing.load_universe(store, asset_feed(spark, data_dir))
+    return bars_stream.ingest_bar_stream(spark, store, data_dir, universe,
+                                         file_glob="bar_feed.parquet").inserted
+
+
+def reversal_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily reversal book kept current while landed daily bars stream in."""
+    store = store_with_core(spark, data_dir, "reversal_daily_stream")
+    universe = ing.load_universe(store, asset_feed(spark, data_dir))
+    return bars_stream.reversal_book_stream(spark, store, data_dir, universe,
+                                            file_glob="bar_feed.parquet")

@@ -122,10 +122,10 @@ def new_bars(batch: DataFrame, stored: DataFrame) -> DataFrame:
     null ticker exclude nothing. Repeats in the batch are all kept.
     """
     keys = stored.select("date", "ticker")
-    return batch.join(keys, ["date", "ticker"], "left_anti")
+    return batch.join(keys, ["date", "ticker"], "left_anti").select(*batch.columns)
 
 
-def _bounded(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def bounded_to_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rows that can collide with the batch: those inside the
     batch's date span, so the anti join reads only that slice of history."""
     lo, hi = batch.agg(F.min("date"), F.max("date")).first()
@@ -160,7 +160,7 @@ def ingest_bars(store: TableStore, landed: DataFrame, universe: DataFrame, inter
     staged = stage_bars(store, landed, universe, interval, start, end)
     batch = normalize_bars(staged)
     stored = store.read_table(table, BAR_SCHEMA)
-    fresh = new_bars(batch, _bounded(stored, batch)).select(*BAR_SCHEMA.names)
+    fresh = new_bars(batch, bounded_to_batch(stored, batch)).select(*BAR_SCHEMA.names)
     # The append id names this stage instance: a restart that reuses the
     # stage reuses the id, while a later run that stages afresh gets a new one.
     stage_id = store.segments(name)[0]
