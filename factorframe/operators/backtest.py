@@ -67,15 +67,29 @@ def cumulative_log_returns(per_date: DataFrame, ret_col: str = "portfolio_ret")
     return out.withColumn("cumsum", F.when(undefined == 0, running))
 
 
+def weighted_positions(positions: DataFrame) -> DataFrame:
+    """Positions that already carry their return: add weighted_ret = weight * ret."""
+    return positions.select(
+        "date", "ticker", "ret", "weight", (F.col("weight") * F.col("ret")).alias("weighted_ret")
+    )
+
+
 def pnl(book: DataFrame, returns: DataFrame) -> DataFrame:
     """Profit and loss of a book against a returns panel, one row per date.
 
     Columns: date, weighted_ret_mean, portfolio_ret, portfolio_logret,
     cumprod, cumsum. Dates without a joined position are absent.
     """
-    per_date = portfolio_returns(position_returns(returns, book)).withColumn(
-        "portfolio_ret", F.col("weighted_ret_mean")
-    )
+    return _accumulate(portfolio_returns(position_returns(returns, book)))
+
+
+def pnl_of_positions(positions: DataFrame) -> DataFrame:
+    """As ``pnl`` for positions (date, ticker, weight, ret) already joined."""
+    return _accumulate(portfolio_returns(weighted_positions(positions)))
+
+
+def _accumulate(per_date: DataFrame) -> DataFrame:
+    per_date = per_date.withColumn("portfolio_ret", F.col("weighted_ret_mean"))
     out = cumulative_log_returns(compound_returns(per_date))
     return out.select(
         "date", "weighted_ret_mean", "portfolio_ret", "portfolio_logret", "cumprod", "cumsum"

@@ -59,10 +59,11 @@ def equal_weights(binned: DataFrame, by: str = "date") -> DataFrame:
 
 
 def long_short(weighted: DataFrame, long_bin: int, short_bin: int,
-               by: str = "date") -> DataFrame:
+               by: str = "date", keep: tuple[str, ...] = ()) -> DataFrame:
     """Signed book: long ``long_bin`` at +weight, short ``short_bin`` at -weight.
 
-    A group lacking either leg has no rows. Output: ``by``, ticker, weight.
+    A group lacking either leg has no rows. Output: ``by``, ticker, weight,
+    then the ``keep`` columns.
     """
     legs = weighted.where(F.col("bin").isin(long_bin, short_bin))
     w = Window.partitionBy(by)
@@ -70,7 +71,7 @@ def long_short(weighted: DataFrame, long_bin: int, short_bin: int,
     has_short = F.max((F.col("bin") == short_bin).cast("int")).over(w)
     legs = legs.withColumn("_both", (has_long == 1) & (has_short == 1)).where("_both")
     sign = F.when(F.col("bin") == long_bin, F.lit(1.0)).otherwise(F.lit(-1.0))
-    return legs.select(by, "ticker", (sign * F.col("weight")).alias("weight"))
+    return legs.select(by, "ticker", (sign * F.col("weight")).alias("weight"), *keep)
 
 
 def decile_portfolios(signals: DataFrame, signal: str, by: str = "date",

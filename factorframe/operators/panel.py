@@ -61,20 +61,26 @@ def unique_bars(df: DataFrame, key: tuple[str, ...] = _KEY) -> DataFrame:
     (NaN equals NaN, null equals null) keeps that row; a key with two or more
     distinct rows is ambiguous and removed entirely.
 
-    Implemented as one aggregate of the smallest and largest row per key,
-    which is algebraic: each map task pre-aggregates its own copies before the
-    shuffle, so a bar re-sent thousands of times costs one shuffled row per
-    task rather than one per copy.
+    One hash aggregate per key keeps, for every value column, its smallest
+    and largest value and its count of non-nulls: the rows agree exactly when
+    each column is null in all or none of them and its smallest value equals
+    its largest. All of these are algebraic, so each map task combines its
+    own copies before the shuffle; a bar re-sent thousands of times costs one
+    shuffled row per task rather than one per copy.
     """
     values = [c for c in df.columns if c not in key]
-    keyed = df.where(F.lit(True) if not key else _all_not_null(key))
+    keyed = df.where(_all_not_null(key)) if key else df
     if not values:
         return keyed.dropDuplicates(list(key))
-    row = F.struct(*[F.col(c) for c in values])
-    grouped = keyed.groupBy(*key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    return grouped.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
-        *key, *[F.col("_lo")[c].alias(c) for c in values]
-    )
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(values):
+        aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}"), F.count(c).alias(f"_n{i}")]
+    grouped = keyed.groupBy(*key).agg(*aggs)
+    agree = F.lit(True)
+    for i, _ in enumerate(values):
+        n, rows = F.col(f"_n{i}"), F.col("_rows")
+        agree = agree & ((n == 0) | ((n == rows) & F.col(f"_lo{i}").eqNullSafe(F.col(f"_hi{i}"))))
+    return grouped.where(agree).select(*key, *[F.col(f"_lo{i}").alias(c) for i, c in enumerate(values)])
 
 
 def _all_not_null(cols) -> Column:
@@ -123,9 +129,12 @@ def trading_calendar(panel: DataFrame) -> DataFrame:
     numbering window.
     """
     dates = panel.where(F.col("date").isNotNull()).select("date").distinct()
-    return dates.select(
+    numbered = dates.select(
         "date", F.row_number().over(Window.orderBy("date")).cast("int").alias("date_idx")
     )
+    # One row per trading date: a few thousand rows over decades of history,
+    # whatever the number of tickers, so it is always safe to broadcast.
+    return F.broadcast(numbered)
 
 
 def resample_monthly(panel: DataFrame) -> DataFrame:

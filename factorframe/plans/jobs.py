@@ -176,8 +176,9 @@ def new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = daily_panel(spark, data_dir)
-    return bt.position_returns(panel, strategies.reversal_book(panel, "daily"))
+    """Daily reversal positions with their returns on the panel they came from."""
+    positions = strategies.strategy_positions(daily_panel(spark, data_dir), "reversal", "daily")
+    return bt.weighted_positions(positions)
 
 
 def trailing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,9 +212,7 @@ def breadth_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reversal_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = daily_panel(spark, data_dir)
-    positions = bt.position_returns(panel, strategies.reversal_book(panel, "daily"))
-    return bt.portfolio_returns(positions)
+    return bt.portfolio_returns(position_returns(spark, data_dir))
 
 
 def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,13 +351,11 @@ def backtest_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_momentum_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = daily_panel(spark, data_dir)
-    return bt.pnl(strategies.momentum_book(panel, "daily"), panel)
+    return strategies.backtest(core_bars(spark, data_dir), "momentum", "daily")
 
 
 def backtest_reversal_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = monthly_panel(spark, data_dir)
-    return bt.pnl(strategies.reversal_book(panel, "monthly"), panel)
+    return strategies.backtest(monthly_bars(spark, data_dir), "reversal", "monthly")
 
 
 def backtest_custom(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,8 +398,7 @@ def refresh_and_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_momentum_refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = refreshed_daily_bars(spark, data_dir, "backtest_momentum_refreshed")
-    panel = pn.load_returns(bars)
-    return bt.pnl(strategies.momentum_book(panel, "daily"), panel)
+    return strategies.backtest(bars, "momentum", "daily")
 
 
 def backtest_reversal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorframe.operators.backtest import pnl
+from factorframe.operators.backtest import pnl, pnl_of_positions
 from factorframe.operators.deciles import (
     MIN_BREADTH,
     STRATEGY_LEGS,
@@ -31,30 +31,32 @@ from factorframe.operators.panel import load_returns
 LEGS = STRATEGY_LEGS
 
 
-def strategy_signals(panel: DataFrame, kind: str, interval: str) -> DataFrame:
-    """Rows (date, ticker, signal) that carry the strategy's signal.
+def strategy_signals(panel: DataFrame, kind: str, interval: str,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows (date, ticker, signal, *keep) that carry the strategy's signal.
 
     The signal uses L previous returns and the no-gap rule over L + 1
     calendar dates (L = 230/11 for momentum, 22/1 for reversal).
     """
     col = SIGNAL_COLUMN[kind]
     n = lookback(kind, interval)
-    sig = lagged_signals(panel.select("ticker", "date", "ret"), {col: n}, consecutive_dates=True)
-    return sig.where(F.col(col).isNotNull()).select("date", "ticker", col)
+    cols = ["ticker", "date", "ret"] + [c for c in keep if c not in ("ticker", "date", "ret")]
+    sig = lagged_signals(panel.select(*cols), {col: n}, consecutive_dates=True)
+    return sig.where(F.col(col).isNotNull()).select("date", "ticker", col, *keep)
 
 
 def strategy_deciles(panel: DataFrame, kind: str, interval: str,
-                     min_breadth: int = MIN_BREADTH) -> DataFrame:
-    """Gated, binned and weighted signals: date, ticker, signal, bin, weight."""
+                     min_breadth: int = MIN_BREADTH, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Gated, binned and weighted signals: date, ticker, signal, bin, weight, *keep."""
     col = SIGNAL_COLUMN[kind]
-    signals = strategy_signals(panel, kind, interval)
+    signals = strategy_signals(panel, kind, interval, keep)
     binned = assign_deciles(signals, col, "date", min_count=min_breadth)
-    return equal_weights(binned, "date").select("date", "ticker", col, "bin", "weight")
+    return equal_weights(binned, "date").select("date", "ticker", col, "bin", "weight", *keep)
 
 
 def strategy_book(panel: DataFrame, kind: str, interval: str,
-                  min_breadth: int = MIN_BREADTH) -> DataFrame:
-    """The strategy's long/short book: date, ticker, weight.
+                  min_breadth: int = MIN_BREADTH, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The strategy's long/short book: date, ticker, weight (then ``keep``).
 
     Momentum is long the top decile and short the bottom; reversal the
     opposite. Each leg is equally weighted and sums to +1 or -1; a date
@@ -63,7 +65,19 @@ def strategy_book(panel: DataFrame, kind: str, interval: str,
     if kind not in LEGS:
         raise ValueError(f"unknown strategy {kind!r}; expected one of {sorted(LEGS)}")
     long_bin, short_bin = LEGS[kind]
-    return long_short(strategy_deciles(panel, kind, interval, min_breadth), long_bin, short_bin)
+    deciles = strategy_deciles(panel, kind, interval, min_breadth, keep)
+    return long_short(deciles, long_bin, short_bin, keep=keep)
+
+
+def strategy_positions(panel: DataFrame, kind: str, interval: str) -> DataFrame:
+    """The book with each position's return on the same panel: date, ticker, weight, ret.
+
+    A book row is a panel row with a return, so when P&L is measured on the
+    panel the book was built from, each position already carries the return
+    it earns: the join back to the panel, and a second pass over it, are
+    not needed.
+    """
+    return strategy_book(panel, kind, interval, keep=("ret",))
 
 
 def momentum_book(panel: DataFrame, interval: str = "daily") -> DataFrame:
@@ -83,11 +97,12 @@ def backtest(bars: DataFrame, kind: str, interval: str, start=None, end=None,
     within that range, so a backtest starting after the signals do has
     weights but null returns on its first date.
     """
-    book_panel = load_returns(bars, signal_start if signal_start is not None else start,
-                              signal_end if signal_end is not None else end)
-    book = strategy_book(book_panel, kind, interval)
-    returns = load_returns(bars, start, end)
-    return pnl(book, returns)
+    s_start = signal_start if signal_start is not None else start
+    s_end = signal_end if signal_end is not None else end
+    if (s_start, s_end) == (start, end):
+        return pnl_of_positions(strategy_positions(load_returns(bars, start, end), kind, interval))
+    book = strategy_book(load_returns(bars, s_start, s_end), kind, interval)
+    return pnl(book, load_returns(bars, start, end))
 
 
 def backtest_book(book: DataFrame, bars: DataFrame, start=None, end=None) -> DataFrame:
