@@ -133,7 +133,13 @@ def windowed_signals(panel: DataFrame, kind: str, interval: str) -> DataFrame:
     In each window of L + 1 dates, rows with a null return are dropped; a
     ticker has a signal at the window's end when it has a row on all L + 1
     dates and all L log returns before the end are defined. The signal is
-    their sum, in exact decimal arithmetic.
+    their sum.
+
+    The sum is a double so that the aggregate keeps fixed-width buffers and
+    runs as a hash aggregate (a decimal buffer would force a sort of the
+    expanded rows). The panel arrives partitioned by ticker and sorted by
+    date, so each (window, ticker) is summed in date order inside one task:
+    equal return series give bit-equal signals and ties rank together.
     """
     n_back = lookback(kind, interval)
     col = SIGNAL_COLUMN[kind]
@@ -143,10 +149,10 @@ def windowed_signals(panel: DataFrame, kind: str, interval: str) -> DataFrame:
     agg = windows.groupBy(WINDOW_END, "ticker").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count(F.when(before_end, logret)).alias("_defined"),
-        F.sum(F.when(before_end, logret.cast("decimal(38,18)"))).alias("_sum"),
+        F.sum(F.when(before_end, logret)).alias("_sum"),
     )
     ok = (F.col("_rows") == n_back + 1) & (F.col("_defined") == n_back)
-    return agg.where(ok).select(WINDOW_END, "ticker", F.col("_sum").cast("double").alias(col))
+    return agg.where(ok).select(WINDOW_END, "ticker", F.col("_sum").alias(col))
 
 
 def windowed_book(panel: DataFrame, kind: str, interval: str) -> DataFrame:
