@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a reference result as multisets of rows."""
+"""Comparing a Spark result with an expected result as multisets of rows."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def spark_result(df) -> pd.DataFrame:
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
-    """Run reference SQL on DuckDB with the tables registered as views."""
+    """Run oracle SQL on DuckDB with the tables registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:

@@ -9,7 +9,7 @@ import pytest
 from conftest import data_root
 from frames import assert_same_rows, duckdb_result, spark_result
 
-from factorframe.plans import jobs, reference_sql
+from factorframe.plans import jobs, oracle_sql
 from factorframe.schemas import BAR_SCHEMA, LANDED_BAR_SCHEMA, UNIVERSE_SCHEMA
 from factorframe.sources import ingest as ing
 from factorframe.streaming.bars import ingest_bar_stream
@@ -77,7 +77,7 @@ def test_restart_after_interrupted_attempts_equals_one_run(spark, sf001):
     ing.ingest_bars(store, landed, universe, "daily")
     ing.ingest_bars(store, landed, universe, "daily")
     got = spark_result(store.read_table("bars_daily"))
-    expected = duckdb_result(sf001, reference_sql.queries()["ingest_bars_rerun"])
+    expected = duckdb_result(sf001, oracle_sql.queries()["ingest_bars_rerun"])
     assert_same_rows(got, expected)
 
 
@@ -105,7 +105,7 @@ def test_stream_resumes_exactly_once_and_equals_batch_ingest(spark, tmp_path, sf
     final = ingest_bar_stream(spark, store, str(landing), universe, file_glob="arrival-*.parquet",
                               max_files_per_trigger=1)
     assert len(final.batches) == 2
-    expected = duckdb_result(sf001, reference_sql.queries()["ingest_bars_stream"])
+    expected = duckdb_result(sf001, oracle_sql.queries()["ingest_bars_stream"])
     assert_same_rows(spark_result(final.inserted), expected)
 
 
