@@ -61,10 +61,10 @@ def cumulative_log_returns(per_date: DataFrame, ret_col: str = "portfolio_ret")
     stays null, since no later sum of logs is meaningful.
     """
     w = _through_date()
-    out = per_date.withColumn("portfolio_logret", log_return(ret_col))
-    undefined = F.sum(F.col("portfolio_logret").isNull().cast("int")).over(w)
-    running = F.sum("portfolio_logret").over(w)
-    return out.withColumn("cumsum", F.when(undefined == 0, running))
+    logret = log_return(ret_col)
+    undefined = F.sum(logret.isNull().cast("int")).over(w)
+    running = F.sum(logret).over(w)
+    return per_date.withColumns({"portfolio_logret": logret, "cumsum": F.when(undefined == 0, running)})
 
 
 def weighted_positions(positions: DataFrame) -> DataFrame:

@@ -44,9 +44,7 @@ def assign_deciles(signals: DataFrame, signal: str, by: str = "date",
     rows = signals.where(F.col(signal).isNotNull() & F.col(by).isNotNull())
     w = Window.partitionBy(by).orderBy(F.col(signal))
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = rows.withColumn("_n", F.count(F.lit(1)).over(whole)).withColumn(
-        "_r", F.rank().over(w) - 1
-    )
+    rows = rows.withColumns({"_n": F.count(F.lit(1)).over(whole), "_r": F.rank().over(w) - 1})
     if min_count > 1:
         rows = rows.where(F.col("_n") >= min_count)
     return rows.withColumn("bin", decile_bin("_r", "_n")).drop("_n", "_r")
@@ -69,9 +67,10 @@ def long_short(weighted: DataFrame, long_bin: int, short_bin: int,
     w = Window.partitionBy(by)
     has_long = F.max((F.col("bin") == long_bin).cast("int")).over(w)
     has_short = F.max((F.col("bin") == short_bin).cast("int")).over(w)
-    legs = legs.withColumn("_both", (has_long == 1) & (has_short == 1)).where("_both")
     sign = F.when(F.col("bin") == long_bin, F.lit(1.0)).otherwise(F.lit(-1.0))
-    return legs.select(by, "ticker", (sign * F.col("weight")).alias("weight"), *keep)
+    legs = legs.select(by, "ticker", (sign * F.col("weight")).alias("weight"), *keep,
+                       ((has_long == 1) & (has_short == 1)).alias("_both"))
+    return legs.where("_both").drop("_both")
 
 
 def decile_portfolios(signals: DataFrame, signal: str, by: str = "date",
@@ -101,9 +100,7 @@ def decile_breakpoints(signals: DataFrame, signal: str, by: str = "date") -> Dat
     rows = signals.where(F.col(signal).isNotNull() & F.col(by).isNotNull())
     w = Window.partitionBy(by).orderBy(F.col(signal))
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = rows.withColumn("_n", F.count(F.lit(1)).over(whole)).withColumn(
-        "_pos", F.row_number().over(w) - 1
-    )
+    rows = rows.withColumns({"_n": F.count(F.lit(1)).over(whole), "_pos": F.row_number().over(w) - 1})
     ks = F.filter(
         F.sequence(F.lit(1), F.lit(N_BINS)),
         lambda k: breakpoint_position(k, F.col("_n")) == F.col("_pos"),

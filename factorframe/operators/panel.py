@@ -103,10 +103,9 @@ def with_returns(df: DataFrame, nan_as_null: bool = True, close_col: str = "clos
     wt = Window.partitionBy("ticker").orderBy("date")
     running = wt.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     close = nan_to_null(close_col) if nan_as_null else F.col(close_col)
-    out = df.withColumn(close_col, close)
-    out = out.withColumn("_c", F.last(close_col, ignorenulls=True).over(running))
-    out = out.withColumn(ret_col, simple_return("_c", F.lag("_c", 1).over(wt)))
-    return out.drop("_c")
+    carried = F.last(close, ignorenulls=True).over(running)
+    out = df.withColumns({close_col: close, "_c": carried})
+    return out.withColumn(ret_col, simple_return("_c", F.lag("_c", 1).over(wt))).drop("_c")
 
 
 def load_returns(bars: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:

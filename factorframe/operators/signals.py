@@ -69,12 +69,13 @@ def lagged_signals(panel: DataFrame, lookbacks: Mapping[str, int],
 
     wt = Window.partitionBy("ticker").orderBy("date")
     running = wt.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = (
-        rows.withColumn("_s", F.sum(F.coalesce(F.col("logret").cast(_EXACT), F.lit(0).cast(_EXACT))).over(running))
-        .withColumn("_n", F.count("logret").over(running))
-        .withColumn("_k", F.row_number().over(wt))
-    )
-    out = rows
+    zero = F.lit(0).cast(_EXACT)
+    rows = rows.withColumns({
+        "_s": F.sum(F.coalesce(F.col("logret").cast(_EXACT), zero)).over(running),
+        "_n": F.count("logret").over(running),
+        "_k": F.row_number().over(wt),
+    })
+    signals = {}
     for name, n in lookbacks.items():
         n = int(n)
         # Narrowed so that the difference keeps all 18 decimals.
@@ -84,7 +85,8 @@ def lagged_signals(panel: DataFrame, lookbacks: Mapping[str, int],
         ok = (F.col("_k") > n) & (prev_defined == n)
         if consecutive_dates:
             ok = ok & (F.col("date_idx") - F.lag("date_idx", n).over(wt) == n)
-        out = out.withColumn(name, F.when(ok, prev_sum.cast("double")))
+        signals[name] = F.when(ok, prev_sum.cast("double"))
+    out = rows.withColumns(signals)
     drop = ["_s", "_n", "_k"] + (["date_idx"] if consecutive_dates else [])
     return out.drop(*drop)
 

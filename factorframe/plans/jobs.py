@@ -333,11 +333,15 @@ def decile_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date and decile of daily momentum: holdings and equal-weighted return."""
+    """Per date and decile of daily momentum: holdings and equal-weighted return.
+
+    Each held row is a panel row with a return, so it carries the return it
+    earns through the plan instead of joining back to the panel.
+    """
     panel = daily_panel(spark, data_dir)
-    held = dc.decile_portfolios(strategies.strategy_signals(panel, "momentum", "daily"), "mom")
-    joined = held.join(panel.select("date", "ticker", "ret"), ["date", "ticker"], "inner")
-    return joined.groupBy("date", "bin").agg(
+    signals = strategies.strategy_signals(panel, "momentum", "daily", keep=("ret",))
+    held = dc.equal_weights(dc.assign_deciles(signals, "mom"))
+    return held.groupBy("date", "bin").agg(
         F.count(F.lit(1)).alias("n_held"),
         F.coalesce(F.sum(F.col("weight") * F.col("ret")), F.lit(0.0)).alias("bin_ret"),
     )
