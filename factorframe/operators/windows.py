@@ -101,7 +101,7 @@ class WindowedPanel:
         self.rows = trailing_windows(panel, self.window, columns)
 
     def _mapped(self, fn, schema: str | T.StructType) -> DataFrame:
-        st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+        st = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
         out_schema = T.StructType([T.StructField(WINDOW_END, T.DateType())] + list(st.fields))
         return self.rows.groupBy(WINDOW_END).applyInPandas(
             _per_window(fn, [f.name for f in st.fields]), out_schema

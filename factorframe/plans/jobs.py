@@ -394,6 +394,17 @@ def momentum_monthly_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategies.momentum_book(pn.load_returns(bars), "monthly")
 
 
+def backtest_momentum_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly momentum P&L over 2020 to 2024 on the stored monthly table
+    after ingesting landed monthly bars of the universe."""
+    store = job_store(spark, "backtest_momentum_ingested")
+    store.create_empty(ing.core_table("monthly"), BAR_SCHEMA)
+    universe = ing.load_universe(store, asset_feed(spark, data_dir))
+    ing.ingest_bars(store, month_bar_feed(spark, data_dir), universe, "monthly")
+    bars = store.read_table(ing.core_table("monthly"), BAR_SCHEMA)
+    return strategies.backtest(bars, "momentum", "monthly", STRATEGY_START, STRATEGY_END)
+
+
 def refresh_and_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest landed daily bars, then the latest daily reversal holdings."""
     bars = refreshed_daily_bars(spark, data_dir, "refresh_and_rebalance")

@@ -388,6 +388,11 @@ INGEST_BARS_MONTHLY_SQL = INSERTED_MONTHLY
 MOMENTUM_MONTHLY_INGESTED_SQL = strategy_book(
     _returns(_unique(INSERTED_MONTHLY)), "momentum", "monthly")
 
+INGESTED_MONTHLY_2020S = _returns(_unique(INSERTED_MONTHLY), where=_range("2020-01-01", "2024-12-31"))
+
+BACKTEST_MOMENTUM_INGESTED_SQL = _pnl(strategy_book(INGESTED_MONTHLY_2020S, "momentum", "monthly"),
+                                      INGESTED_MONTHLY_2020S)
+
 REFRESH_AND_REBALANCE_SQL = _latest(strategy_book(REFRESHED, "reversal", "daily"))
 
 REVERSAL_DAILY_STREAM_SQL = strategy_book(REFRESHED, "reversal", "daily")
@@ -462,6 +467,7 @@ def queries() -> dict[str, str]:
         "ingest_bars_stream": INGEST_BARS_STREAM_SQL,
         "ingest_bars_monthly": INGEST_BARS_MONTHLY_SQL,
         "momentum_monthly_ingested": MOMENTUM_MONTHLY_INGESTED_SQL,
+        "backtest_momentum_ingested": BACKTEST_MOMENTUM_INGESTED_SQL,
         "refresh_and_rebalance": REFRESH_AND_REBALANCE_SQL,
         "reversal_daily_stream": REVERSAL_DAILY_STREAM_SQL,
         "backtest_momentum_refreshed": BACKTEST_MOMENTUM_REFRESHED_SQL,
