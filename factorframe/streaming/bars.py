@@ -111,25 +111,35 @@ BOOK_TABLE = "book_reversal_daily"
 
 def reversal_book_stream(spark: SparkSession, store: TableStore, source: str, universe: DataFrame,
                          name: str = "reversal", max_files_per_trigger: int | None = None,
-                         file_glob: str | None = None) -> DataFrame:
+                         file_glob: str | None = None, refresh_every: int | None = None) -> DataFrame:
     """Stream landed daily bars in and keep the daily reversal book current.
 
-    After every micro-batch that inserted rows, the book is recomputed from
-    the stored daily table and stored as ``book_reversal_daily``, so readers
-    always see the book of the bars stored so far. Returns the final book.
+    The book is recomputed from the stored daily table and stored as
+    ``book_reversal_daily`` when the run has consumed the files available,
+    and, with ``refresh_every``, also after every that many micro-batches
+    that inserted rows. A book depends on every earlier bar of a ticker
+    (carried closes, the calendar), so each refresh reads the stored table;
+    refreshing per run rather than per micro-batch bounds that cost to one
+    pass however the arrivals are grouped. Returns the final book.
     """
     table = core_table("daily")
+    pending = {"batches": 0}
 
-    def refresh(batch_id: int, inserted: int) -> None:
-        if inserted == 0 and store.exists(BOOK_TABLE):
-            return
+    def refresh() -> None:
         bars = store.read_table(table, BAR_SCHEMA)
         store.write_table(BOOK_TABLE, strategy_book(load_returns(bars), "reversal", "daily"),
                           overwrite=True)
+        pending["batches"] = 0
+
+    def after_batch(batch_id: int, inserted: int) -> None:
+        if inserted:
+            pending["batches"] += 1
+        if refresh_every and pending["batches"] >= refresh_every:
+            refresh()
 
     ingest_bar_stream(spark, store, source, universe, "daily", name=name,
-                      max_files_per_trigger=max_files_per_trigger, on_batch=refresh,
+                      max_files_per_trigger=max_files_per_trigger, on_batch=after_batch,
                       file_glob=file_glob)
-    if not store.exists(BOOK_TABLE):
-        refresh(-1, 0)
+    if pending["batches"] or not store.exists(BOOK_TABLE):
+        refresh()
     return store.read_table(BOOK_TABLE)

@@ -114,3 +114,24 @@ def test_universe_is_written_once(spark, store):
     first = ing.load_universe(store, assets).count()
     assert ing.load_universe(store, assets.limit(0)).count() == first
     assert ing.load_universe(store, assets.limit(0), overwrite=True).count() == 0
+
+
+def test_streamed_book_equals_the_book_of_the_refreshed_table(spark, tmp_path, sf001):
+    from factorframe.plans import strategies
+    from factorframe.operators.panel import load_returns
+    from factorframe.streaming.bars import reversal_book_stream
+
+    feed = jobs.bar_feed(spark, sf001)
+    landing = tmp_path / "landing"
+    for i, part in enumerate(feed.randomSplit([1.0, 1.0], seed=5)):
+        part.coalesce(1).write.parquet(str(landing / f"part{i}"))
+        src = next((landing / f"part{i}").glob("*.parquet"))
+        src.rename(landing / f"arrival-{i}.parquet")
+    store = jobs.store_with_core(spark, sf001, "stream-book-test")
+    universe = ing.load_universe(store, jobs.asset_feed(spark, sf001))
+    book = reversal_book_stream(spark, store, str(landing), universe, file_glob="arrival-*.parquet",
+                                max_files_per_trigger=1, refresh_every=1)
+    expected = strategies.strategy_book(load_returns(store.read_table("bars_daily", BAR_SCHEMA)),
+                                        "reversal", "daily")
+    assert_same_rows(spark_result(book), spark_result(expected))
+    assert_same_rows(spark_result(book), duckdb_result(sf001, oracle_sql.queries()["reversal_daily_stream"]))
