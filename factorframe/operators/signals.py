@@ -70,9 +70,12 @@ def lagged_signals(panel: DataFrame, lookbacks: Mapping[str, int],
     wt = Window.partitionBy("ticker").orderBy("date")
     running = wt.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     zero = F.lit(0).cast(_EXACT)
+    # A non-finite log return (from an overflowing price ratio) has no exact
+    # value: it counts as undefined, so its windows get no signal.
+    exact = F.col("logret").try_cast(_EXACT)
     rows = rows.withColumns({
-        "_s": F.sum(F.coalesce(F.col("logret").cast(_EXACT), zero)).over(running),
-        "_n": F.count("logret").over(running),
+        "_s": F.sum(F.coalesce(exact, zero)).over(running),
+        "_n": F.count(exact).over(running),
         "_k": F.row_number().over(wt),
     })
     signals = {}
