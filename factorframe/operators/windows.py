@@ -142,17 +142,26 @@ def windowed_signals(panel: DataFrame, kind: str, interval: str) -> DataFrame:
     equal return series give bit-equal signals and ties rank together.
     """
     n_back = lookback(kind, interval)
+    n = n_back + 1
     col = SIGNAL_COLUMN[kind]
-    windows = trailing_windows(panel, n_back + 1).where(F.col("ret").isNotNull())
-    before_end = F.col("date") < F.col(WINDOW_END)
+    cal = trading_calendar(panel)
+    # Rows without a return are dropped in every window, so drop them before
+    # the n-fold expansion; the calendar still counts their dates.
+    rows = panel.where(F.col("ret").isNotNull()).select("ticker", "date", "ret").join(cal, "date")
+    ends = F.filter(F.sequence(F.col("date_idx"), F.col("date_idx") + (n - 1)), lambda e: e >= n)
+    tagged = rows.withColumn("_end", F.explode(ends))
+    before_end = F.col("date_idx") < F.col("_end")
     logret = log_return("ret")
-    agg = windows.groupBy(WINDOW_END, "ticker").agg(
+    agg = tagged.groupBy("_end", "ticker").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count(F.when(before_end, logret)).alias("_defined"),
         F.sum(F.when(before_end, logret)).alias("_sum"),
     )
-    ok = (F.col("_rows") == n_back + 1) & (F.col("_defined") == n_back)
-    return agg.where(ok).select(WINDOW_END, "ticker", F.col("_sum").alias(col))
+    ok = (F.col("_rows") == n) & (F.col("_defined") == n_back)
+    # Window ends are numbered; only the aggregated rows are mapped back to
+    # dates (ends past the last date find no calendar row and drop out).
+    end_dates = cal.select(F.col("date_idx").alias("_end"), F.col("date").alias(WINDOW_END))
+    return agg.where(ok).join(end_dates, "_end").select(WINDOW_END, "ticker", F.col("_sum").alias(col))
 
 
 def windowed_book(panel: DataFrame, kind: str, interval: str) -> DataFrame:
