@@ -103,3 +103,16 @@ def test_approximate_breakpoints_are_within_the_stated_rank_error(spark, sizes,
             assert dist <= 0.01 * n, (n, k, target, lo, hi)
             assert b >= prev
             prev = b
+
+
+def test_later_prices_leave_earlier_weights_alone(spark, sf001):
+    bars = jobs.core_bars(spark, sf001)
+    dates = sorted(r["date"] for r in bars.select("date").distinct().where("date is not null").collect())
+    cut = dates[len(dates) // 2]
+    # Closes from the cut on are scaled; every row and date is kept.
+    changed = bars.withColumn("close", F.when(F.col("date") >= F.lit(cut), F.col("close") * 1.37)
+                              .otherwise(F.col("close")))
+    before = strategies.strategy_book(jobs.pn.load_returns(bars), "reversal", "daily").where(F.col("date") < cut)
+    after = strategies.strategy_book(jobs.pn.load_returns(changed), "reversal", "daily").where(F.col("date") < cut)
+    assert before.count() > 0
+    assert_same_rows(spark_result(after), spark_result(before))
