@@ -108,6 +108,25 @@ def with_returns(df: DataFrame, nan_as_null: bool = True, close_col: str = "clos
     return out.withColumn(ret_col, simple_return("_c", F.lag("_c", 1).over(wt))).drop("_c")
 
 
+def with_returns_from(panel: DataFrame, start: DateLike, ret_col: str = "ret_from") -> DataFrame:
+    """Add the return each row would have if the panel started at ``start``.
+
+    Equal to recomputing returns on the rows dated ``start`` or later: only
+    closes from ``start`` on are carried, so a ticker's first row from
+    ``start`` has a null return, as do rows before any close in range. Rows
+    before ``start`` get null. It is computed in the same per-ticker window
+    as ``ret``, so a panel serves a later returns range without a second
+    pass. ``panel`` must still hold its (NaN-free) ``close``.
+    """
+    wt = Window.partitionBy("ticker").orderBy("date")
+    running = wt.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_range = F.col("date") >= _date_lit(start)
+    carried = F.last(F.when(in_range, F.col("close")), ignorenulls=True).over(running)
+    out = panel.withColumn("_cr", carried)
+    ret = F.when(in_range, simple_return("_cr", F.lag("_cr", 1).over(wt)))
+    return out.withColumn(ret_col, ret).drop("_cr")
+
+
 def load_returns(bars: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Stored bars in [start, end] with each row's simple return.
 

@@ -14,6 +14,8 @@ enough for the adaptive planner to broadcast into the panel.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from factorframe.operators.deciles import (
     long_short,
 )
 from factorframe.operators.signals import SIGNAL_COLUMN, lagged_signals, lookback
-from factorframe.operators.panel import load_returns
+from factorframe.operators.panel import filter_date_range, load_returns, with_returns_from
 
 LEGS = STRATEGY_LEGS
 
@@ -101,11 +103,21 @@ def backtest(bars: DataFrame, kind: str, interval: str, start=None, end=None,
     s_end = signal_end if signal_end is not None else end
     if (s_start, s_end) == (start, end):
         return pnl_of_positions(strategy_positions(load_returns(bars, start, end), kind, interval))
+    if start is not None and (s_start is None or _as_date(s_start) <= _as_date(start)):
+        # The P&L range starts inside the signal range: each position's
+        # return over the P&L range comes from the same per-ticker pass.
+        panel = with_returns_from(load_returns(bars, s_start, s_end), start)
+        book = strategy_book(panel, kind, interval, keep=("ret_from",))
+        in_pnl = filter_date_range(book, start, end)
+        return pnl_of_positions(in_pnl.withColumnRenamed("ret_from", "ret"))
     book = strategy_book(load_returns(bars, s_start, s_end), kind, interval)
     return pnl(book, load_returns(bars, start, end))
 
 
+def _as_date(d) -> dt.date:
+    return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
+
+
 def backtest_book(book: DataFrame, bars: DataFrame, start=None, end=None) -> DataFrame:
     """P&L of any user book of signed weights against stored bars' returns."""
     return pnl(book, load_returns(bars, start, end))
-
