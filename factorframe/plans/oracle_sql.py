@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""Oracle SQL (DuckDB dialect) stating what each job returns.
 
 These statements are the test oracle of the jobs in ``jobs.py``: they run on
 DuckDB over the same Parquet tables, registered as views under their table
@@ -413,7 +413,7 @@ CLEAN_WIDE_PRICES_SQL = _clean_daily(UNPIVOTED_PRICES)
 
 
 def queries() -> dict[str, str]:
-    """Reference SQL per job name."""
+    """Oracle SQL per job name."""
     return {
         "load_returns_daily": LOAD_RETURNS_DAILY_SQL,
         "load_returns_monthly": LOAD_RETURNS_MONTHLY_SQL,

@@ -17,7 +17,7 @@ from factorframe.operators.windows import trailing_windows
 from factorframe.plans import prices, strategies
 from factorframe.schemas import BAR_SCHEMA, RAW_PRICE_SCHEMA
 
-D0 = dt.date(2024, 1, 1)
+FIRST_DAY = dt.date(2024, 1, 1)
 PANEL = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("date", T.DateType()),
                       T.StructField("ret", T.DoubleType())])
 SIGNALS = T.StructType([T.StructField("date", T.DateType()), T.StructField("ticker", T.StringType()),
@@ -25,7 +25,7 @@ SIGNALS = T.StructType([T.StructField("date", T.DateType()), T.StructField("tick
 
 
 def day(i: int) -> dt.date:
-    return D0 + dt.timedelta(days=i - 1)
+    return FIRST_DAY + dt.timedelta(days=i - 1)
 
 
 def bars(spark, rows):
@@ -206,3 +206,14 @@ def test_unknown_names_raise(spark):
 def test_latest_portfolio_of_empty_book_is_empty(spark):
     empty = spark.createDataFrame([], "date date, ticker string, weight double")
     assert dc.latest_portfolio(empty).count() == 0
+
+
+def test_returns_from_a_later_start_equal_a_recomputation(spark):
+    rows = bars(spark, [("A", 1, 100.0), ("A", 2, 110.0), ("A", 3, None), ("A", 4, 121.0)])
+    panel = pn.load_returns(rows)
+    for start in (2, 3):
+        got = by_key(pn.with_returns_from(panel, day(start)).where(F.col("date") >= day(start)),
+                     "date", "ret_from")
+        again = by_key(pn.load_returns(rows, day(start)), "date", "ret")
+        assert got == again
+    assert by_key(pn.with_returns_from(panel, day(2)), "date", "ret_from")[(day(1),)] is None
