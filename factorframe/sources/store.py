@@ -15,8 +15,8 @@ segment. Appends carry an id; an append whose segment already exists is
 skipped, which makes retried and restarted jobs idempotent.
 
 The store uses the Hadoop FileSystem of the path, so the same code runs on a
-laptop folder or on cluster storage. It never deletes anything it did not
-create in the same call.
+laptop folder or on cluster storage. It never deletes anything: replaced and
+archived tables are moved aside.
 """
 
 from __future__ import annotations
@@ -228,10 +228,6 @@ class TableStore:
             raise OSError(f"could not commit segment {seg} of {name!r}")
         return seg
 
-    def delete_segment_made_here(self, name: str, segment: str) -> None:
-        """Remove a segment the caller created in this run (used to roll back)."""
-        self._fs.delete(self._Path(f"{self.path(name)}/{SEGMENT_PREFIX}{segment}"), True)
-
     def archive(self, name: str) -> str:
         """Move a table under ``_archive`` with a unique suffix; returns its new path."""
         self._require(name)
@@ -239,7 +235,3 @@ class TableStore:
         if not self._rename(self.path(name), dst):
             raise OSError(f"could not archive table {name!r}")
         return dst
-
-    def drop_table_made_here(self, name: str) -> None:
-        """Delete a table the caller created in this run."""
-        self._fs.delete(self._Path(self.path(name)), True)
