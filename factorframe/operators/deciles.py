@@ -73,9 +73,18 @@ def long_short(weighted: DataFrame, long_bin: int, short_bin: int,
     return legs.where("_both").drop("_both")
 
 
+# Weighting schemes of decile portfolios.
+WEIGHTINGS = ("equal",)
+
+
 def decile_portfolios(signals: DataFrame, signal: str, by: str = "date",
-                      min_count: int = 1) -> DataFrame:
-    """All ten equal-weighted decile portfolios: by, ticker, signal, bin, weight."""
+                      min_count: int = 1, weighting: str = "equal") -> DataFrame:
+    """All ten decile portfolios: by, ticker, signal, bin, weight.
+
+    Only equal weighting exists; any other name raises ValueError.
+    """
+    if weighting not in WEIGHTINGS:
+        raise ValueError(f"unknown weighting {weighting!r}; expected one of {WEIGHTINGS}")
     binned = assign_deciles(
         signals.where(F.col("ticker").isNotNull()), signal, by, min_count
     )

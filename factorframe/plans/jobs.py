@@ -363,7 +363,8 @@ def backtest_reversal_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_custom(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bt.pnl(custom_weights(spark, data_dir), daily_panel(spark, data_dir))
+    """P&L of the user's book of signed weights against stored daily returns."""
+    return strategies.backtest_book(custom_weights(spark, data_dir), core_bars(spark, data_dir))
 
 
 # -- ingestion ----------------------------------------------------------

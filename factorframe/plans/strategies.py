@@ -24,6 +24,7 @@ from factorframe.operators.deciles import (
     MIN_BREADTH,
     STRATEGY_LEGS,
     assign_deciles,
+    concat_portfolios,
     equal_weights,
     long_short,
 )
@@ -118,6 +119,15 @@ def _as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
-def backtest_book(book: DataFrame, bars: DataFrame, start=None, end=None) -> DataFrame:
-    """P&L of any user book of signed weights against stored bars' returns."""
+def backtest_book(book, bars: DataFrame, start=None, end=None) -> DataFrame:
+    """P&L of a user book of signed weights against stored bars' returns.
+
+    ``book`` is a DataFrame of (date, ticker, weight), or a callable taking
+    no arguments that returns one or a list of them (stacked, every row
+    kept). Each row is one position: repeated rows count twice.
+    """
+    if callable(book):
+        book = book()
+    if isinstance(book, (list, tuple)):
+        book = concat_portfolios(*book)
     return pnl(book, load_returns(bars, start, end))

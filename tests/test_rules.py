@@ -217,3 +217,16 @@ def test_returns_from_a_later_start_equal_a_recomputation(spark):
         again = by_key(pn.load_returns(rows, day(start)), "date", "ret")
         assert got == again
     assert by_key(pn.with_returns_from(panel, day(2)), "date", "ret_from")[(day(1),)] is None
+
+
+def test_a_strategy_callable_returning_frames_is_stacked(spark):
+    book = spark.createDataFrame([(day(2), "A", 1.0)], "date date, ticker string, weight double")
+    rows = bars(spark, [("A", 1, 100.0), ("A", 2, 110.0)])
+    once = strategies.backtest_book(book, rows).collect()[0]["portfolio_ret"]
+    twice = strategies.backtest_book(lambda: [book, book], rows).collect()[0]["portfolio_ret"]
+    assert once == pytest.approx(0.1) and twice == pytest.approx(0.2)
+
+
+def test_unknown_weighting_raises(spark):
+    with pytest.raises(ValueError):
+        dc.decile_portfolios(_signals(spark, [1.0]), "mom", weighting="value")
