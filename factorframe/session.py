@@ -28,10 +28,25 @@ RECOMMENDED_CONF = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's session settings (idempotent)."""
+# Target bytes of one shuffle partition of the largest stage when sizing from
+# the input; AQE coalesces smaller ones at run time.
+SHUFFLE_PARTITION_BYTES = 200 * 1024 * 1024
+
+
+def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
+    """Apply the library's session settings (idempotent).
+
+    With ``input_bytes``, the size of the bar history a job reads, the
+    initial shuffle partition count is set so that the largest shuffle (the
+    (ticker, date) cleaning aggregate, about the size of its input) gets
+    partitions of about 200 MB, never fewer than the session already has.
+    """
     for key, value in {**RECOMMENDED_CONF, **REQUIRED_CONF}.items():
         spark.conf.set(key, value)
+    if input_bytes:
+        current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = -(-int(input_bytes) // SHUFFLE_PARTITION_BYTES)
+        spark.conf.set("spark.sql.shuffle.partitions", str(max(current, wanted)))
     return spark
 
 
