@@ -72,12 +72,27 @@ def remove_windows(windows: DataFrame, min_rows: int = MIN_BREADTH) -> DataFrame
     return windows.join(full.select(WINDOW_END), WINDOW_END, "left_semi")
 
 
-def _per_window(fn: Callable[[pd.DataFrame], object], out_cols: list[str]):
+def _null_free_rows(frame: pd.DataFrame) -> int:
+    return int(frame.notna().all(axis=1).sum())
+
+
+def _run_steps(steps, out_cols: list[str]):
+    """One window's pandas pipeline: each step maps the window's rows."""
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         end = pdf[WINDOW_END].iloc[0]
-        result = fn(pdf.drop(columns=[WINDOW_END]))
-        frames = result if isinstance(result, (list, tuple)) else [result]
-        frames = [f for f in frames if f is not None and len(f)]
+        frames = [pdf.drop(columns=[WINDOW_END])]
+        for kind, arg in steps:
+            if kind == "map":
+                result = arg(pd.concat(frames, ignore_index=True) if len(frames) != 1 else frames[0])
+                frames = list(result) if isinstance(result, (list, tuple)) else [result]
+                frames = [f for f in frames if f is not None]
+            else:
+                whole = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+                frames = [whole] if _null_free_rows(whole) >= arg else []
+            if not frames:
+                break
+        frames = [f for f in frames if len(f)]
         if not frames:
             return pd.DataFrame({c: pd.Series(dtype=object) for c in [WINDOW_END, *out_cols]})
         out = pd.concat(frames, ignore_index=True)
@@ -92,30 +107,47 @@ class WindowedPanel:
 
     Callables take and return pandas DataFrames (one window's rows, without
     the window_end column). ``schema`` declares what a callable returns, as
-    a DDL string or StructType. ``apply_signal`` is chainable.
+    a DDL string or StructType. Steps are chainable and run lazily: the whole
+    chain (signals, window removal, portfolio) executes as one grouped map
+    per window, so the windows are shuffled and sent to Python once.
     """
 
     def __init__(self, panel: DataFrame, window: int,
                  columns: Sequence[str] = ("date", "ticker", "ret")):
         self.window = int(window)
-        self.rows = trailing_windows(panel, self.window, columns)
-
-    def _mapped(self, fn, schema: str | T.StructType) -> DataFrame:
-        st = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
-        out_schema = T.StructType([T.StructField(WINDOW_END, T.DateType())] + list(st.fields))
-        return self.rows.groupBy(WINDOW_END).applyInPandas(
-            _per_window(fn, [f.name for f in st.fields]), out_schema
-        )
+        self._windows = trailing_windows(panel, self.window, columns)
+        self._steps: list[tuple[str, object]] = []
+        self._schema: T.StructType | None = None
+
+    @staticmethod
+    def _struct(schema: str | T.StructType) -> T.StructType:
+        return schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The windows' current rows: window_end, then the last step's columns."""
+        if not self._steps:
+            return self._windows
+        if self._schema is None:
+            raise ValueError("remove_windows needs a signal step before it")
+        fields = list(self._schema.fields)
+        out_schema = T.StructType([T.StructField(WINDOW_END, T.DateType())] + fields)
+        run = _run_steps(list(self._steps), [f.name for f in fields])
+        return self._windows.groupBy(WINDOW_END).applyInPandas(run, out_schema)
 
     def apply_signal(self, fn: Callable[[pd.DataFrame], pd.DataFrame],
                      schema: str | T.StructType) -> WindowedPanel:
         """Replace each window's rows by ``fn(rows)``."""
-        self.rows = self._mapped(fn, schema)
+        self._steps.append(("map", fn))
+        self._schema = self._struct(schema)
         return self
 
     def remove_windows(self, min_rows: int = MIN_BREADTH) -> WindowedPanel:
         """Keep windows with at least ``min_rows`` null-free rows."""
-        self.rows = remove_windows(self.rows, min_rows)
+        if not self._steps:
+            self._windows = remove_windows(self._windows, min_rows)
+        else:
+            self._steps.append(("keep", int(min_rows)))
         return self
 
     def apply_portfolio(self, fn: Callable[[pd.DataFrame], object],
@@ -124,7 +156,9 @@ class WindowedPanel:
 
         ``fn`` may return one frame or a list of frames per window.
         """
-        return self._mapped(fn, schema)
+        self._steps.append(("map", fn))
+        self._schema = self._struct(schema)
+        return self.rows
 
 
 def windowed_signals(panel: DataFrame, kind: str, interval: str) -> DataFrame:
