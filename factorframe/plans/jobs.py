@@ -47,35 +47,43 @@ EXAMPLE_BIN = 9
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in the folder ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 # -- inputs ---------------------------------------------------------------
 def core_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily bar table, read with its declared schema."""
     return ld.read_bars(spark, table_path(data_dir, "core_bars"))
 
 
 def bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed daily bars as the vendor delivered them."""
     return ld.read_landed_bars(spark, table_path(data_dir, "bar_feed"))
 
 
 def month_bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed monthly bars as the vendor delivered them."""
     return ld.read_landed_bars(spark, table_path(data_dir, "month_bar_feed"))
 
 
 def asset_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed asset records of the broker's asset list."""
     return ld.read_landed_assets(spark, table_path(data_dir, "asset_feed"))
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw long vendor prices, names capitalised as landed."""
     return ld.read_raw_prices(spark, table_path(data_dir, "price_history"))
 
 
 def wide_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw wide vendor prices, one <Field>_<Ticker> column per pair."""
     return spark.read.parquet(table_path(data_dir, "wide_prices"))
 
 
 def custom_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user's book of signed weights."""
     return spark.read.schema(BOOK_SCHEMA).parquet(table_path(data_dir, "custom_weights"))
 
 
@@ -90,10 +98,12 @@ def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_panel(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Monthly bars with simple returns."""
     return pn.load_returns(monthly_bars(spark, data_dir), start, end)
 
 
 def store_with_core(spark: SparkSession, data_dir: str, job: str) -> TableStore:
+    """A fresh store whose stored daily table adopts ``core_bars`` in place."""
     store = job_store(spark, job)
     store.adopt(ing.core_table("daily"), [table_path(data_dir, "core_bars")], BAR_SCHEMA)
     return store
@@ -129,6 +139,7 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active US-equity records flattened to the sixteen stored columns."""
     return ld.flatten_assets(asset_feed(spark, data_dir))
 
 
@@ -140,19 +151,23 @@ def stage_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpivot_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide vendor prices as one row per (date, ticker), all-null rows kept."""
     return ld.unpivot_prices(wide_prices(spark, data_dir))
 
 
 # -- projections and filters ------------------------------------------------
 def filter_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asset records that are active, tradable, fractionable and shortable."""
     return ld.filter_universe(asset_feed(spark, data_dir))
 
 
 def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed daily bars in the stored column names, dated in UTC."""
     return ld.normalize_bars(bar_feed(spark, data_dir))
 
 
 def lowercase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw long vendor prices with lower-cased column names."""
     return ld.lowercase_columns(price_history(spark, data_dir))
 
 
@@ -162,15 +177,18 @@ def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily bars without a null in any column (NaN kept)."""
     return pn.drop_null_rows(core_bars(spark, data_dir))
 
 
 def select_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top decile portfolio of daily momentum."""
     return dc.select_bin(decile_portfolios(spark, data_dir), EXAMPLE_BIN, "mom")
 
 
 # -- joins --------------------------------------------------------------
 def new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed daily bars whose (date, ticker) is not stored yet."""
     batch = ld.normalize_bars(bar_feed(spark, data_dir))
     return ing.new_bars(batch, core_bars(spark, data_dir))
 
@@ -182,16 +200,19 @@ def position_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every 23-date trailing window of the daily panel, tagged with its end."""
     return wn.trailing_windows(daily_panel(spark, data_dir), EXAMPLE_WINDOW,
                                ("date", "ticker", "ret"))
 
 
 # -- aggregations -------------------------------------------------------
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily table's trading dates, numbered in order."""
     return pn.trading_calendar(daily_panel(spark, data_dir))
 
 
 def resample_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's last observed date and close of every month."""
     return pn.resample_monthly(daily_panel(spark, data_dir))
 
 
@@ -200,14 +221,17 @@ def _momentum_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decile_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank decile breakpoints of daily momentum per date."""
     return dc.decile_breakpoints(_momentum_signals(spark, data_dir), "mom")
 
 
 def approx_decile_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decile breakpoints of daily momentum per date from a quantile sketch."""
     return dc.approx_decile_breakpoints(_momentum_signals(spark, data_dir), "mom")
 
 
 def breadth_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily momentum signals on dates with at least eleven of them."""
     return dc.breadth_gate(_momentum_signals(spark, data_dir), "mom").select("date", "ticker", "mom")
 
 
@@ -216,23 +240,28 @@ def _reversal_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-date sum of weighted position returns of the daily reversal book."""
     return _reversal_per_date(spark, data_dir)
 
 
 # -- window functions -----------------------------------------------------
 def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simple return of every stored daily bar against the ticker's previous one."""
     return daily_panel(spark, data_dir).select("ticker", "date", "close", "ret")
 
 
 def momentum_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """230-day lagged log-return sum per row, without the no-gap rule."""
     return sg.momentum_signal(daily_panel(spark, data_dir), "daily")
 
 
 def reversal_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """22-day lagged log-return sum per row, without the no-gap rule."""
     return sg.reversal_signal(daily_panel(spark, data_dir), "daily")
 
 
 def signal_panel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both strategy signals per row under the no-gap rule."""
     return sg.signal_panel(daily_panel(spark, data_dir), "daily")
 
 
@@ -242,44 +271,53 @@ def _reversal_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decile of each daily reversal signal per date, ties sharing the lowest bin."""
     return _reversal_deciles(spark, data_dir).select("date", "ticker", "rev", "bin")
 
 
 def equal_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal weight within each daily reversal decile per date."""
     return dc.equal_weights(_reversal_deciles(spark, data_dir)).select("date", "ticker", "bin", "weight")
 
 
 def compound_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compounded return of the daily reversal portfolio through each date."""
     per_date = _reversal_per_date(spark, data_dir).withColumn("portfolio_ret", F.col("weighted_ret_mean"))
     return bt.compound_returns(per_date).select("date", "portfolio_ret", "cumprod")
 
 
 def cumulative_log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log return and its running sum of the daily reversal portfolio."""
     per_date = _reversal_per_date(spark, data_dir).withColumn("portfolio_ret", F.col("weighted_ret_mean"))
     return bt.cumulative_log_returns(per_date).select("date", "portfolio_ret", "portfolio_logret", "cumsum")
 
 
 # -- sorts and set operations -------------------------------------------
 def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily panel in (ticker, date) order."""
     return pn.sort_panel(daily_panel(spark, data_dir).select("ticker", "date", "close", "ret"))
 
 
 def long_short(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily reversal book from its deciles: long the bottom, short the top."""
     weighted = dc.equal_weights(_reversal_deciles(spark, data_dir))
     return dc.long_short(weighted, *dc.STRATEGY_LEGS["reversal"])
 
 
 def concat_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily momentum and daily reversal books stacked, repeats kept."""
     panel = daily_panel(spark, data_dir)
     return dc.concat_portfolios(strategies.momentum_book(panel, "daily"),
                                 strategies.reversal_book(panel, "daily"))
 
 
 def latest_momentum_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdings of the monthly momentum book on its last date."""
     return dc.latest_portfolio(momentum_monthly(spark, data_dir))
 
 
 def latest_reversal_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdings of the daily reversal book on its last date."""
     return dc.latest_portfolio(reversal_daily(spark, data_dir))
 
 
@@ -304,31 +342,38 @@ def apply_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- strategies -----------------------------------------------------------
 def momentum_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily momentum book: long the top decile, short the bottom."""
     return strategies.momentum_book(daily_panel(spark, data_dir), "daily")
 
 
 def reversal_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily short-term reversal book: long the bottom decile, short the top."""
     return strategies.reversal_book(daily_panel(spark, data_dir), "daily")
 
 
 def momentum_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly momentum book on the monthly bars."""
     return strategies.momentum_book(monthly_panel(spark, data_dir), "monthly")
 
 
 def reversal_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly reversal book on the monthly bars, two-date windows."""
     return strategies.reversal_book(monthly_panel(spark, data_dir), "monthly")
 
 
 def windowed_momentum_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily momentum book re-derived window by window; equals the one-pass book."""
     return wn.windowed_book(daily_panel(spark, data_dir), "momentum", "daily")
 
 
 def monthly_momentum_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly momentum book on month-end closes of the stored daily bars."""
     month_ends = pn.resample_monthly(daily_panel(spark, data_dir))
     return strategies.momentum_book(pn.with_returns(month_ends), "monthly")
 
 
 def decile_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ten equal-weighted daily momentum decile portfolios per date."""
     return dc.decile_portfolios(_momentum_signals(spark, data_dir), "mom")
 
 
@@ -355,10 +400,12 @@ def backtest_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_momentum_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P&L of the daily momentum book over the whole stored daily table."""
     return strategies.backtest(core_bars(spark, data_dir), "momentum", "daily")
 
 
 def backtest_reversal_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P&L of the monthly reversal book over the whole monthly table."""
     return strategies.backtest(monthly_bars(spark, data_dir), "reversal", "monthly")
 
 
@@ -369,17 +416,20 @@ def backtest_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- ingestion ----------------------------------------------------------
 def load_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tradable universe, written once to a store and read back."""
     store = job_store(spark, "load_universe")
     return ing.load_universe(store, asset_feed(spark, data_dir))
 
 
 def ingest_bars_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows inserted by an insert-only ingest of the landed daily bars."""
     store = store_with_core(spark, data_dir, "ingest_bars_daily")
     universe = ing.load_universe(store, asset_feed(spark, data_dir))
     return ing.ingest_bars(store, bar_feed(spark, data_dir), universe, "daily").inserted
 
 
 def ingest_bars_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows inserted into a new, typed empty monthly bar table."""
     store = job_store(spark, "ingest_bars_monthly")
     store.create_empty(ing.core_table("monthly"), BAR_SCHEMA)
     universe = ing.load_universe(store, asset_feed(spark, data_dir))
@@ -387,6 +437,7 @@ def ingest_bars_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def momentum_monthly_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly momentum book on the monthly table after ingesting."""
     store = job_store(spark, "momentum_monthly_ingested")
     store.create_empty(ing.core_table("monthly"), BAR_SCHEMA)
     universe = ing.load_universe(store, asset_feed(spark, data_dir))
@@ -413,6 +464,7 @@ def refresh_and_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_momentum_refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P&L of the daily momentum book after ingesting the landed bars."""
     bars = refreshed_daily_bars(spark, data_dir, "backtest_momentum_refreshed")
     return strategies.backtest(bars, "momentum", "daily")
 
@@ -426,24 +478,29 @@ def backtest_reversal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- vendor price cleaning ----------------------------------------------------
 def clean_prices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw long prices cleaned into a daily table with returns, kept for reuse."""
     store = job_store(spark, "clean_prices_daily")
     return prices.clean_prices(store, price_history(spark, data_dir), "daily")
 
 
 def clean_prices_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw long prices cleaned into month-end closes with monthly returns."""
     store = job_store(spark, "clean_prices_monthly")
     return prices.clean_prices(store, price_history(spark, data_dir), "monthly")
 
 
 def clean_wide_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide vendor prices unpivoted and cleaned into a daily table with returns."""
     return prices.clean_wide_daily(wide_prices(spark, data_dir))
 
 
 def load_returns_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily bars with simple returns over the whole table."""
     return daily_panel(spark, data_dir)
 
 
 def load_returns_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bars with simple returns over the whole table."""
     return monthly_panel(spark, data_dir)
 
 
