@@ -98,3 +98,19 @@ def test_archive_moves_the_table(spark, store):
     path = store.archive("t")
     assert not store.exists("t") and "_archive" in path
     assert T.StructType.fromJson is not None
+
+
+def test_daily_and_monthly_cleans_are_kept_apart(spark, store):
+    from conftest import data_root
+
+    from factorframe.plans import jobs, prices
+
+    raw = jobs.price_history(spark, f"{data_root()}/sf0.01")
+    daily = prices.clean_prices(store, raw, "daily")
+    monthly = prices.clean_prices(store, raw, "monthly")
+    assert "volume" in daily.columns and "volume" not in monthly.columns
+    assert monthly.count() < daily.count()
+    # A second call reuses the stored clean of the same interval.
+    assert prices.clean_prices(store, raw.limit(0), "daily").count() == daily.count()
+    with pytest.raises(ValueError):
+        prices.clean_prices(store, raw, "weekly")
