@@ -159,7 +159,11 @@ def latest_portfolio(book: DataFrame, by: str = "date") -> DataFrame:
     The latest date is one scalar from a partial aggregate; the semi join
     against that single row is a broadcast of one row.
     """
-    last = book.agg(F.max(by).alias(by))
+    # The aggregate reads every column of the book, as the rows branch does,
+    # so both branches share one upstream plan and Spark reuses its exchange
+    # instead of computing the book twice.
+    ordered = F.struct(by, *[c for c in book.columns if c != by])
+    last = book.agg(F.max(ordered).alias("_last")).select(F.col("_last")[by].alias(by))
     return book.join(F.broadcast(last), by, "left_semi")
 
 
