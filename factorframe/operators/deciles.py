@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorframe.functions.columns import breakpoint_position, decile_bin
@@ -56,18 +56,22 @@ def equal_weights(binned: DataFrame, by: str = "date") -> DataFrame:
     return binned.withColumn("weight", F.lit(1.0) / n)
 
 
-def long_short(weighted: DataFrame, long_bin: int, short_bin: int,
-               by: str = "date", keep: tuple[str, ...] = ()) -> DataFrame:
+def long_short(weighted: DataFrame, long_bin, short_bin, by: str = "date",
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """Signed book: long ``long_bin`` at +weight, short ``short_bin`` at -weight.
 
-    A group lacking either leg has no rows. Output: ``by``, ticker, weight,
-    then the ``keep`` columns.
+    The bins are integers or columns (so stacked strategies can each have
+    their own legs). A group lacking either leg has no rows. Output: ``by``,
+    ticker, weight, then the ``keep`` columns.
     """
-    legs = weighted.where(F.col("bin").isin(long_bin, short_bin))
+    long_bin = long_bin if isinstance(long_bin, Column) else F.lit(int(long_bin))
+    short_bin = short_bin if isinstance(short_bin, Column) else F.lit(int(short_bin))
+    is_long, is_short = F.col("bin") == long_bin, F.col("bin") == short_bin
+    legs = weighted.where(is_long | is_short)
     w = Window.partitionBy(by)
-    has_long = F.max((F.col("bin") == long_bin).cast("int")).over(w)
-    has_short = F.max((F.col("bin") == short_bin).cast("int")).over(w)
-    sign = F.when(F.col("bin") == long_bin, F.lit(1.0)).otherwise(F.lit(-1.0))
+    has_long = F.max(is_long.cast("int")).over(w)
+    has_short = F.max(is_short.cast("int")).over(w)
+    sign = F.when(is_long, F.lit(1.0)).otherwise(F.lit(-1.0))
     legs = legs.select(by, "ticker", (sign * F.col("weight")).alias("weight"), *keep,
                        ((has_long == 1) & (has_short == 1)).alias("_both"))
     return legs.where("_both").drop("_both")

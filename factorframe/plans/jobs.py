@@ -305,10 +305,13 @@ def long_short(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concat_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily momentum and daily reversal books stacked, repeats kept."""
-    panel = daily_panel(spark, data_dir)
-    return dc.concat_portfolios(strategies.momentum_book(panel, "daily"),
-                                strategies.reversal_book(panel, "daily"))
+    """The daily momentum and daily reversal books stacked, repeats kept.
+
+    Both books come out of one pass: shared running sums per ticker, then
+    one cross-section over (strategy, date) groups.
+    """
+    books = strategies.stacked_books(daily_panel(spark, data_dir), ("momentum", "reversal"), "daily")
+    return books.select("date", "ticker", "weight")
 
 
 def latest_momentum_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,33 @@ def strategy_book(panel: DataFrame, kind: str, interval: str,
     return long_short(deciles, long_bin, short_bin, keep=keep)
 
 
+def stacked_books(panel: DataFrame, kinds: tuple[str, ...], interval: str) -> DataFrame:
+    """Books of several strategies from one pass: strategy, date, ticker, weight.
+
+    The signals share one per-ticker pass (one set of running sums); each
+    row then carries one (strategy, signal) pair per strategy, and the
+    cross-section runs once over groups of (strategy, date). Stacking the
+    results equals computing each book on its own.
+    """
+    for kind in kinds:
+        if kind not in LEGS:
+            raise ValueError(f"unknown strategy {kind!r}; expected one of {sorted(LEGS)}")
+    sig = lagged_signals(panel.select("ticker", "date", "ret"),
+                         {SIGNAL_COLUMN[k]: lookback(k, interval) for k in kinds},
+                         consecutive_dates=True)
+    pairs = F.array(*[F.struct(F.lit(k).alias("strategy"), F.col(SIGNAL_COLUMN[k]).alias("signal"))
+                      for k in kinds])
+    stacked = sig.select("date", "ticker", F.inline(pairs)).where(F.col("signal").isNotNull())
+    grouped = stacked.withColumn("_group", F.struct("strategy", "date"))
+    binned = assign_deciles(grouped, "signal", "_group", min_count=MIN_BREADTH)
+    weighted = equal_weights(binned, "_group")
+    long_bin = F.coalesce(*[F.when(F.col("_group.strategy") == k, F.lit(LEGS[k][0])) for k in kinds])
+    short_bin = F.coalesce(*[F.when(F.col("_group.strategy") == k, F.lit(LEGS[k][1])) for k in kinds])
+    book = long_short(weighted, long_bin, short_bin, by="_group")
+    return book.select(F.col("_group.strategy").alias("strategy"), F.col("_group.date").alias("date"),
+                       "ticker", "weight")
+
+
 def strategy_positions(panel: DataFrame, kind: str, interval: str) -> DataFrame:
     """The book with each position's return on the same panel: date, ticker, weight, ret.
 

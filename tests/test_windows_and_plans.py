@@ -116,3 +116,11 @@ def test_later_prices_leave_earlier_weights_alone(spark, sf001):
     after = strategies.strategy_book(jobs.pn.load_returns(changed), "reversal", "daily").where(F.col("date") < cut)
     assert before.count() > 0
     assert_same_rows(spark_result(after), spark_result(before))
+
+
+def test_stacked_books_equal_books_computed_alone(spark, sf001):
+    panel = jobs.daily_panel(spark, sf001)
+    stacked = strategies.stacked_books(panel, ("momentum", "reversal"), "daily")
+    for kind in ("momentum", "reversal"):
+        got = stacked.where(F.col("strategy") == kind).drop("strategy")
+        assert_same_rows(spark_result(got), spark_result(strategies.strategy_book(panel, kind, "daily")))
