@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 
+import pytest
+from conftest import data_root
+
 from frames import assert_same_rows, spark_result
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,9 +23,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_generic_window_path_equals_one_pass_deciles(spark, sf001):
-    got = jobs.apply_portfolio(spark, sf001).select("window_end", "ticker", "rev", "bin", "weight")
-    one_pass = strategies.strategy_deciles(jobs.daily_panel(spark, sf001), "reversal", "daily")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_generic_window_path_equals_one_pass_deciles(spark, tables):
+    data_dir = f"{data_root()}/{tables}"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {tables} tables")
+    got = jobs.apply_portfolio(spark, data_dir).select("window_end", "ticker", "rev", "bin", "weight")
+    one_pass = strategies.strategy_deciles(jobs.daily_panel(spark, data_dir), "reversal", "daily")
     expected = one_pass.select(F.col("date").alias("window_end"), "ticker", "rev", "bin", "weight")
     assert_same_rows(spark_result(got), spark_result(expected), rel=1e-9)
 
