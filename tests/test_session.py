@@ -21,3 +21,13 @@ def test_job_stores_are_fresh_and_under_the_checkpoint_folder(spark):
     a, b = job_store(spark, "job"), job_store(spark, "job")
     assert a.root != b.root
     assert a.root.startswith(checkpoint_root(spark))
+
+
+def test_command_line_runs_a_job_and_writes_parquet(spark, tmp_path, sf0001):
+    from factorframe.__main__ import job_names, main
+
+    assert "backtest_momentum" in job_names() and "core_bars" not in job_names()
+    out = str(tmp_path / "pnl")
+    assert main(["backtest_momentum", sf0001, out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns[:2] == ["date", "weighted_ret_mean"]
