@@ -33,6 +33,9 @@ from factorframe.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 INTERVALS = ("daily", "monthly")
+# Stored bars are written sorted by date within each file, so date-range
+# reads skip row groups outside the range.
+BAR_CLUSTER = ("date", "ticker")
 UNIVERSE_TABLE = "universe"
 
 # Universe sizes up to this many tickers are broadcast to the bar scan; a
@@ -164,7 +167,8 @@ def ingest_bars(store: TableStore, landed: DataFrame, universe: DataFrame, inter
     # The append id names this stage instance: a restart that reuses the
     # stage reuses the id, while a later run that stages afresh gets a new one.
     stage_id = store.segments(name)[0]
-    segment = store.append_rows(table, fresh, segment=f"ingest-{name}-{stage_id}")
+    segment = store.append_rows(table, fresh, segment=f"ingest-{name}-{stage_id}",
+                                cluster_by=BAR_CLUSTER)
     if segment is None:
         inserted = store.spark.createDataFrame([], BAR_SCHEMA)
         count = 0

@@ -143,10 +143,10 @@ class TableStore:
 
     # -- writes ----------------------------------------------------------
     def _new_table_folder(self, name: str, schema: T.StructType, data: DataFrame | None,
-                          base: list[str] | None) -> str:
+                          base: list[str] | None, cluster_by: tuple[str, ...] = ()) -> str:
         staging = f"{self.root}/_pending/{name}-{uuid.uuid4().hex}"
         if data is not None:
-            data.write.parquet(f"{staging}/{SEGMENT_PREFIX}{uuid.uuid4().hex}")
+            _clustered(data, cluster_by).write.parquet(f"{staging}/{SEGMENT_PREFIX}{uuid.uuid4().hex}")
         else:
             self._fs.mkdirs(self._Path(staging))
         if base:
@@ -166,19 +166,21 @@ class TableStore:
         if not self._rename(staging, target):
             raise OSError(f"could not install table {name!r} at {target}")
 
-    def write_table(self, name: str, data: DataFrame, overwrite: bool = False) -> bool:
+    def write_table(self, name: str, data: DataFrame, overwrite: bool = False,
+                    cluster_by: tuple[str, ...] = ()) -> bool:
         """Create ``name`` from ``data`` unless it exists; replace it with ``overwrite``.
 
         Returns True when the table was written. An existing table is left
         untouched unless ``overwrite``. ``data`` must be a DataFrame: its
         schema is the table's declared schema, so an empty DataFrame gives a
-        typed empty table.
+        typed empty table. ``cluster_by`` sorts rows within each written file
+        (see ``append_rows``).
         """
         if not isinstance(data, DataFrame):
             raise TypeError("write_table needs a DataFrame with a schema")
         if self.exists(name) and not overwrite:
             return False
-        staging = self._new_table_folder(name, data.schema, data, None)
+        staging = self._new_table_folder(name, data.schema, data, None, cluster_by)
         self._install(name, staging, overwrite)
         return True
 
@@ -200,9 +202,14 @@ class TableStore:
         self._install(name, self._new_table_folder(name, schema, None, list(paths)), False)
         return True
 
-    def append_rows(self, name: str, rows: DataFrame, segment: str | None = None) -> str | None:
+    def append_rows(self, name: str, rows: DataFrame, segment: str | None = None,
+                    cluster_by: tuple[str, ...] = ()) -> str | None:
         """Append ``rows`` as one all-or-nothing segment; duplicates are kept.
 
+        ``cluster_by`` sorts rows within each written file (no shuffle), so
+        Parquet row groups cover narrow ranges of those columns and range
+        filters on them skip most of the file.
+
         Column names, order and types must equal the table's, else
         ``SchemaMismatchError`` is raised and the table is unchanged. With a
         ``segment`` id that is already committed the call does nothing and
@@ -220,7 +227,7 @@ class TableStore:
             log.info("segment %s of %s already committed; skipping", seg, name)
             return None
         pending = f"{self.path(name)}/_pending-{seg}-{uuid.uuid4().hex}"
-        rows.write.parquet(pending)
+        _clustered(rows, cluster_by).write.parquet(pending)
         if not self._rename(pending, target):
             if self._exists(target):
                 log.info("segment %s of %s committed concurrently", seg, name)
@@ -235,3 +242,7 @@ class TableStore:
         if not self._rename(self.path(name), dst):
             raise OSError(f"could not archive table {name!r}")
         return dst
+
+
+def _clustered(df: DataFrame, cluster_by: tuple[str, ...]) -> DataFrame:
+    return df.sortWithinPartitions(*cluster_by) if cluster_by else df

@@ -23,7 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from factorframe.operators.panel import load_returns
 from factorframe.plans.strategies import strategy_book
 from factorframe.schemas import BAR_SCHEMA, LANDED_BAR_SCHEMA
-from factorframe.sources.ingest import bounded_to_batch, core_table, new_bars, universe_symbols
+from factorframe.sources.ingest import (
+    BAR_CLUSTER,
+    bounded_to_batch,
+    core_table,
+    new_bars,
+    universe_symbols,
+)
 from factorframe.sources.landed import normalize_bars
 from factorframe.sources.store import TableStore
 
@@ -76,7 +82,7 @@ def ingest_bar_stream(spark: SparkSession, store: TableStore, source: str, unive
             return
         rows = normalize_bars(batch.join(symbols, "symbol", "left_semi"))
         fresh = new_bars(rows, bounded_to_batch(stored, rows)).select(*BAR_SCHEMA.names)
-        committed = store.append_rows(table, fresh, segment=segment)
+        committed = store.append_rows(table, fresh, segment=segment, cluster_by=BAR_CLUSTER)
         count = 0
         if committed is not None:
             count = store.read_table(table, BAR_SCHEMA, segments=[committed], include_base=False).count()

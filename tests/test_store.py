@@ -114,3 +114,15 @@ def test_daily_and_monthly_cleans_are_kept_apart(spark, store):
     assert prices.clean_prices(store, raw.limit(0), "daily").count() == daily.count()
     with pytest.raises(ValueError):
         prices.clean_prices(store, raw, "weekly")
+
+
+def test_clustered_append_keeps_rows_and_sorts_each_file(spark, store, tmp_path):
+    import pyarrow.parquet as pq
+
+    store.write_table("t", spark.createDataFrame([], ABC))
+    rows = spark.createDataFrame([(3, 1, 1), (1, 2, 2), (2, 3, 3), (1, 4, 4)], ABC).coalesce(1)
+    seg = store.append_rows("t", rows, cluster_by=("a", "b"))
+    assert _rows(store.read_table("t")) == sorted([(3, 1, 1), (1, 2, 2), (2, 3, 3), (1, 4, 4)])
+    files = [f for f in os.listdir(f"{store.path('t')}/seg-{seg}") if f.endswith(".parquet")]
+    a = pq.read_table(f"{store.path('t')}/seg-{seg}/{files[0]}").column("a").to_pylist()
+    assert a == sorted(a)
