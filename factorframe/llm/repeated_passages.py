@@ -187,13 +187,13 @@ def _cutter(min_words: int):
                 counts.append(len(spans)), removed.append(int(gone.sum()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
-                 pa.array(removed, pa.int64())], ["id", "text", "n_words", "n_removed"])
+                 pa.array(removed, pa.int64()), batch.column(4)], ["id", "text", "n_words", "n_removed", "rest"])
 
     return cut
 
 
 def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
-                             min_words: int = 50) -> DataFrame:
+                             min_words: int = 50, carried: list[str] = ()) -> DataFrame:
     """Cut out passages of ``min_words`` or more words that a smaller document also has.
 
     Runs are judged on the texts as given, not on what is left of them, and
@@ -202,10 +202,14 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     passages and otherwise as it was, the number of its words and the number
     cut. A null text stays null and has no words; rows with a null id are
     left as they are; repeated rows with one id are no repeats of each other.
-    Other columns are ignored.
+    Columns named in ``carried`` are passed on, all others left out.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     found = repeated_runs(texts, min_words)
-    return texts.join(found, "id", "left").select("id", "text", "whole", "found").mapInArrow(
-        _cutter(min_words), "id long, text string, n_words long, n_removed long").toDF(
-        id_column, text_column, "n_words", "n_removed")
+    rest = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
+                            F.struct(F.lit(0), *carried).alias("rest"))
+    kind = dict(rest.dtypes)["rest"]
+    cut = rest.join(found, "id", "left").select("id", "text", "whole", "found", "rest").mapInArrow(
+        _cutter(min_words), f"id long, text string, n_words long, n_removed long, rest {kind}")
+    return cut.select(F.col("id").alias(id_column), F.col("text").alias(text_column), "n_words", "n_removed",
+                      *(F.col(f"rest.{c}") for c in carried))

@@ -203,17 +203,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_column: str = "v
     blocks = index.select("vec_id", "vector", "leaf").join(F.broadcast(sizes), "leaf").select(
         "leaf", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"), "vec_id", "vector")
-    asked = visits.join(index.select(F.col("vec_id").alias("query_id"), "vector"), "query_id").join(
+    asked = visits.join(index.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")), "query_id").join(
         F.broadcast(sizes), "leaf").select(
         "leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-        F.pmod(F.xxhash64("query_id"), "chunks").alias("chunk"), "query_id", "vector")
+        F.pmod(F.xxhash64("query_id"), "chunks").alias("chunk"), "query_id", "query")
 
     def compare(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         found = []
         if candidates.num_rows and queries.num_rows:
             ids = candidates["vec_id"].to_numpy()
             matrix = _matrix(candidates["vector"].combine_chunks())
-            asking = zip(queries["query_id"].to_pylist(), _matrix(queries["vector"].combine_chunks()))
+            asking = zip(queries["query_id"].to_pylist(), _matrix(queries["query"].combine_chunks()))
             for query_id, query in asking:
                 near, scores = _closest(ids, matrix, query_id, query, k)
                 found.append((query_id, ids[near], scores, np.zeros(len(near), np.int64)))
