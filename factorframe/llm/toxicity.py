@@ -29,9 +29,11 @@ VOCABULARY = 60_000
 MIN_DOCUMENTS = 4
 
 FOLDS = 3
-STEPS = 80
-STEP_SIZE = 0.5
-PENALTY = 1e-5
+STEPS = 30
+PENALTY = 1e-4
+
+# Past steps from which the curvature is estimated.
+MEMORY = 10
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -56,19 +58,46 @@ class Link:
 
 
 def fit_link(rows: np.ndarray, columns: np.ndarray, earlier: np.ndarray, truth: np.ndarray, size: int) -> Link:
-    """Gradient descent with a step of its own for each weight; rows whose truth is NaN don't count."""
+    """Minimise the penalised log loss by L-BFGS; rows whose truth is NaN don't count."""
     known = ~np.isnan(truth)
-    count = max(known.sum(), 1)
-    link = Link(np.zeros(size), np.zeros(earlier.shape[1]), 0.0)
-    squares = np.full(size + earlier.shape[1] + 1, 1e-12)
+    target, share = np.nan_to_num(truth), known / max(known.sum(), 1)
+
+    def link_of(weights: np.ndarray) -> Link:
+        return Link(weights[:size], weights[size:-1], float(weights[-1]))
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        chance = link_of(weights).probability(rows, columns, earlier)
+        error = (chance - target) * share
+        kept = weights * PENALTY
+        kept[-1] = 0
+        value = -(share * np.log(np.where(target == 1, chance, 1 - chance) + 1e-15)).sum() + kept @ weights / 2
+        return value, np.concatenate([np.bincount(columns, error[rows], size), error @ earlier, [error.sum()]]) + kept
+
+    weights = np.zeros(size + earlier.shape[1] + 1)
+    value, slope = loss(weights)
+    past: list[tuple[np.ndarray, np.ndarray]] = []
     for _ in range(STEPS):
-        error = np.where(known, link.probability(rows, columns, earlier) - np.nan_to_num(truth), 0) / count
-        slope = np.concatenate([np.bincount(columns, error[rows], size) + PENALTY * link.words,
-                                error @ earlier + PENALTY * link.earlier, [error.sum()]])
-        squares += slope**2
-        step = STEP_SIZE * slope / np.sqrt(squares)
-        link = Link(link.words - step[:size], link.earlier - step[size:-1], link.bias - step[-1])
-    return link
+        way, scales = -slope, []
+        for step, turn in reversed(past):
+            scales.append((step @ way) / (step @ turn))
+            way = way - scales[-1] * turn
+        if past:
+            way = way * (past[-1][0] @ past[-1][1]) / (past[-1][1] @ past[-1][1])
+        for (step, turn), scale in zip(past, reversed(scales)):
+            way = way + step * (scale - (turn @ way) / (step @ turn))
+        length = 1.0 if past else 1 / max(np.abs(slope).sum(), 1e-12)
+        while length > 1e-10:
+            next_value, next_slope = loss(weights + length * way)
+            if next_value <= value + 1e-4 * length * (slope @ way):
+                break
+            length /= 2
+        else:
+            break
+        step, turn = length * way, next_slope - slope
+        weights, value, slope = weights + step, next_value, next_slope
+        if step @ turn > 1e-14:
+            past = [*past, (step, turn)][-MEMORY:]
+    return link_of(weights)
 
 
 def best_threshold(probability: np.ndarray, truth: np.ndarray) -> float:
