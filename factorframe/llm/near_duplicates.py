@@ -32,7 +32,7 @@ from factorframe.llm.words import WordHashes, shingle_set, split_words
 TREES = 24
 LEVELS = 8
 MIN_LEVELS = 4
-REGION_SIZE = 1000
+REGION_SIZE = 40
 
 # Candidates whose signatures agree in a smaller share of places than the
 # threshold less this margin (five standard deviations) are not compared.
