@@ -375,6 +375,15 @@ def monthly_momentum_from_daily(spark: SparkSession, data_dir: str) -> DataFrame
     return strategies.momentum_book(pn.with_returns(month_ends), "monthly")
 
 
+def momentum_from_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly momentum book on month-end closes of the stored daily bars, dated by month.
+
+    Tickers whose last trading days of a month differ still share the month.
+    """
+    months = pn.resample_monthly(daily_panel(spark, data_dir)).withColumn("date", F.trunc("date", "month"))
+    return strategies.momentum_book(pn.with_returns(months), "monthly")
+
+
 def decile_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten equal-weighted daily momentum decile portfolios per date."""
     return dc.decile_portfolios(_momentum_signals(spark, data_dir), "mom")
@@ -412,6 +421,12 @@ def backtest_reversal_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategies.backtest(monthly_bars(spark, data_dir), "reversal", "monthly")
 
 
+def backtest_reversal_monthly_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2024 P&L of monthly reversal, signals from 2020 to 2024."""
+    return strategies.backtest(monthly_bars(spark, data_dir), "reversal", "monthly", REVERSAL_PNL_START,
+                               REVERSAL_PNL_END, signal_start=STRATEGY_START, signal_end=STRATEGY_END)
+
+
 def backtest_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """P&L of the user's book of signed weights against stored daily returns."""
     return strategies.backtest_book(custom_weights(spark, data_dir), core_bars(spark, data_dir))
@@ -513,13 +528,11 @@ def ingest_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed daily bars into the stored daily table; the inserted rows."""
     store = store_with_core(spark, data_dir, "ingest_bars_stream")
     universe = ing.load_universe(store, asset_feed(spark, data_dir))
-    return bars_stream.ingest_bar_stream(spark, store, data_dir, universe,
-                                         file_glob="bar_feed.parquet").inserted
+    return bars_stream.ingest_bar_stream(spark, store, table_path(data_dir, "bar_feed"), universe).inserted
 
 
 def reversal_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily reversal book kept current while landed daily bars stream in."""
     store = store_with_core(spark, data_dir, "reversal_daily_stream")
     universe = ing.load_universe(store, asset_feed(spark, data_dir))
-    return bars_stream.reversal_book_stream(spark, store, data_dir, universe,
-                                            file_glob="bar_feed.parquet")
+    return bars_stream.reversal_book_stream(spark, store, table_path(data_dir, "bar_feed"), universe)

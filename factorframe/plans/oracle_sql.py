@@ -320,6 +320,14 @@ WINDOWED_MOMENTUM_DAILY_SQL = MOMENTUM_DAILY
 
 MONTHLY_MOMENTUM_FROM_DAILY_SQL = strategy_book(MONTH_ENDS_FROM_DAILY, "momentum", "monthly")
 
+MOMENTUM_FROM_MONTH_ENDS_SQL = strategy_book(_returns(
+    f"SELECT CAST(date_trunc('month', date) AS DATE) AS date, ticker, close FROM ({_resampled(PANEL)})"),
+    "momentum", "monthly")
+
+BACKTEST_REVERSAL_MONTHLY_RANGE_SQL = _pnl(
+    strategy_book(monthly_panel("2020-01-01", "2024-12-31"), "reversal", "monthly"),
+    monthly_panel("2024-01-01", "2024-12-31"))
+
 CONCAT_PORTFOLIOS_SQL = f"SELECT * FROM ({MOMENTUM_DAILY}) UNION ALL SELECT * FROM ({REVERSAL_DAILY})"
 
 LATEST_MOMENTUM_PORTFOLIO_SQL = _latest(MOMENTUM_MONTHLY)
@@ -449,6 +457,8 @@ def queries() -> dict[str, str]:
         "backtest_momentum_daily": BACKTEST_MOMENTUM_DAILY_SQL,
         "backtest_reversal_monthly": BACKTEST_REVERSAL_MONTHLY_SQL,
         "backtest_custom": BACKTEST_CUSTOM_SQL,
+        "momentum_from_month_ends": MOMENTUM_FROM_MONTH_ENDS_SQL,
+        "backtest_reversal_monthly_range": BACKTEST_REVERSAL_MONTHLY_RANGE_SQL,
         "trailing_windows": TRAILING_WINDOWS_SQL,
         "new_bars": NEW_BARS_SQL,
         "normalize_bars": NORMALIZE_BARS_SQL,

@@ -3,7 +3,8 @@
 Jobs that write (ingest, cached clean tables, stream progress) keep their
 tables under the session's checkpoint folder, ``spark.checkpoint.dir``, which
 on a cluster names shared storage that survives the loss of any executor.
-When a session has none, one is set under the session's warehouse folder.
+A local session that has none gets one under its warehouse folder; on a
+cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -56,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_factorframe_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

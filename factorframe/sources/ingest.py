@@ -38,11 +38,6 @@ INTERVALS = ("daily", "monthly")
 BAR_CLUSTER = ("date", "ticker")
 UNIVERSE_TABLE = "universe"
 
-# Universe sizes up to this many tickers are broadcast to the bar scan; a
-# larger list is joined with a shuffle instead. Exchange listings hold tens of
-# thousands of symbols, far below this bound.
-BROADCAST_UNIVERSE_MAX = 2_000_000
-
 
 def core_table(interval: str) -> str:
     """Name of the stored bar table of an interval."""
@@ -76,12 +71,8 @@ def load_universe(store: TableStore, assets: DataFrame, overwrite: bool = False)
 
 
 def universe_symbols(universe: DataFrame) -> DataFrame:
-    """Distinct tickers of a universe as a one-column ``symbol`` table,
-    marked for broadcast when its size is within ``BROADCAST_UNIVERSE_MAX``."""
-    symbols = universe.select(F.col("ticker").alias("symbol")).where(F.col("symbol").isNotNull()).distinct()
-    if symbols.count() <= BROADCAST_UNIVERSE_MAX:
-        return F.broadcast(symbols)
-    return symbols
+    """Distinct tickers of a universe as a one-column ``symbol`` table."""
+    return universe.select(F.col("ticker").alias("symbol")).where(F.col("symbol").isNotNull()).distinct()
 
 
 def _instant(day: dt.date | str, next_day: bool = False):
@@ -144,7 +135,7 @@ class IngestResult:
     table: str
     inserted: DataFrame
     inserted_count: int
-    segment: str | None
+    segment: str
     archived_stage: str | None
 
 
@@ -167,14 +158,11 @@ def ingest_bars(store: TableStore, landed: DataFrame, universe: DataFrame, inter
     # The append id names this stage instance: a restart that reuses the
     # stage reuses the id, while a later run that stages afresh gets a new one.
     stage_id = store.segments(name)[0]
-    segment = store.append_rows(table, fresh, segment=f"ingest-{name}-{stage_id}",
-                                cluster_by=BAR_CLUSTER)
-    if segment is None:
-        inserted = store.spark.createDataFrame([], BAR_SCHEMA)
-        count = 0
-    else:
-        inserted = store.read_table(table, BAR_SCHEMA, segments=[segment], include_base=False)
-        count = inserted.count()
+    segment = f"ingest-{name}-{stage_id}"
+    # A restarted run may find the rows appended already; they are its rows too.
+    store.append_rows(table, fresh, segment=segment, cluster_by=BAR_CLUSTER)
+    inserted = store.read_table(table, BAR_SCHEMA, segments=[segment], include_base=False)
+    count = inserted.count()
     log.info("inserted %d rows into %s", count, table)
     archived = store.archive(name)
     return IngestResult(table, inserted, count, segment, archived)

@@ -7,8 +7,8 @@ A table is a folder ``<root>/<name>`` holding
   read-only contents (an existing table adopted without copying it);
 * ``seg-<id>/``: one sub-folder of Parquet files per write or append.
 
-Readers list the folder recursively and skip names starting with ``_`` or
-``.``, so a write in progress (``_pending-*``) is invisible. A write becomes
+Readers read the segments by name, so a write in progress (``_pending-*``) is
+invisible. A write becomes
 visible by one directory rename, which is atomic on HDFS and local file
 systems: a job killed part-way leaves only hidden leftovers, never half a
 segment. Appends carry an id; an append whose segment already exists is
@@ -24,6 +24,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -131,15 +132,26 @@ class TableStore:
             raise SchemaMismatchError(f"table {name!r} is stored as {declared.simpleString()}, "
                                       f"not {schema.simpleString()}")
         use = schema or declared
-        paths = list(self._base_paths(name)) if include_base else []
-        if segments is None:
-            paths.append(self.path(name))
-        else:
-            paths += [f"{self.path(name)}/{SEGMENT_PREFIX}{s}" for s in segments]
-        reader = self.spark.read.schema(use).option("recursiveFileLookup", "true")
-        if not paths:
+        own = self.segments(name) if segments is None else segments
+        paths = [f"{self.path(name)}/{SEGMENT_PREFIX}{s}" for s in own]
+        # Adopted paths may be partitioned by some columns, so each is read as
+        # the table it is; its partition columns then come last.
+        parts = [self.spark.read.schema(use).parquet(path).select(*use.names)
+                 for path in (self._base_paths(name) if include_base else [])]
+        if paths:
+            parts.append(self.spark.read.schema(use).parquet(*paths))
+        if not parts:
             return self.spark.createDataFrame([], use)
-        return reader.parquet(*paths)
+        return reduce(DataFrame.union, parts)
+
+    def note(self, name: str) -> list[str] | None:
+        """The lines last saved under ``name`` by ``save_note``, or None."""
+        path = f"{self.root}/_notes/{name}"
+        return self._read_text(path).splitlines() if self._exists(path) else None
+
+    def save_note(self, name: str, lines: list[str]) -> None:
+        """Keep a few lines beside the tables, such as a job's progress."""
+        self._write_text(f"{self.root}/_notes/{name}", "\n".join(lines))
 
     # -- writes ----------------------------------------------------------
     def _new_table_folder(self, name: str, schema: T.StructType, data: DataFrame | None,

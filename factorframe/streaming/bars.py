@@ -53,12 +53,10 @@ def _stream_segments(store: TableStore, table: str, prefix: str) -> list[str]:
 def ingest_bar_stream(spark: SparkSession, store: TableStore, source: str, universe: DataFrame,
                       interval: str = "daily", name: str = "bars", table: str | None = None,
                       max_files_per_trigger: int | None = None,
-                      on_batch: Callable[[int, int], None] | None = None,
-                      file_glob: str | None = None) -> StreamReport:
-    """Run the landed-bar stream of the folder ``source`` until it has consumed every file.
+                      on_batch: Callable[[int, int], None] | None = None) -> StreamReport:
+    """Run the landed-bar stream of ``source`` until it has consumed every file.
 
-    Files arrive in the folder; ``file_glob`` restricts the stream to file
-    names matching it (e.g. one table's files in a shared landing folder).
+    ``source`` is the folder in which files arrive, or a single file.
 
     Progress lives in ``<store>/_streams/<name>``; calling again with the same
     ``name`` resumes where the previous run stopped. ``on_batch(batch_id,
@@ -68,9 +66,11 @@ def ingest_bar_stream(spark: SparkSession, store: TableStore, source: str, unive
     if not store.exists(table):
         store.create_empty(table, BAR_SCHEMA)
     prefix = f"stream-{name}-"
-    # The stored table as of the stream's start: every segment the stream
-    # did not write itself, so restarts see the same snapshot.
-    snapshot = [s for s in store.segments(table) if not s.startswith(prefix)]
+    # The stored table as of the stream's first start; restarts see the same.
+    snapshot = store.note(f"{name}-snapshot")
+    if snapshot is None:
+        snapshot = store.segments(table)
+        store.save_note(f"{name}-snapshot", snapshot)
     stored = store.read_table(table, BAR_SCHEMA, segments=snapshot)
     symbols = universe_symbols(universe)
     report = StreamReport(table, prefix)
@@ -92,10 +92,14 @@ def ingest_bar_stream(spark: SparkSession, store: TableStore, source: str, unive
             on_batch(batch_id, count)
 
     reader = spark.readStream.schema(LANDED_BAR_SCHEMA)
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isFile():
+        # A stream reads folders: take the one that holds the file, and nothing else in it.
+        reader = reader.option("pathGlobFilter", path.getName())
+        source = path.getParent().toString()
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     query = (
         reader.parquet(source)
         .writeStream.foreachBatch(process)
@@ -117,7 +121,7 @@ BOOK_TABLE = "book_reversal_daily"
 
 def reversal_book_stream(spark: SparkSession, store: TableStore, source: str, universe: DataFrame,
                          name: str = "reversal", max_files_per_trigger: int | None = None,
-                         file_glob: str | None = None, refresh_every: int | None = None) -> DataFrame:
+                         refresh_every: int | None = None) -> DataFrame:
     """Stream landed daily bars in and keep the daily reversal book current.
 
     The book is recomputed from the stored daily table and stored as
@@ -132,9 +136,11 @@ def reversal_book_stream(spark: SparkSession, store: TableStore, source: str, un
     pending = {"batches": 0}
 
     def refresh() -> None:
-        bars = store.read_table(table, BAR_SCHEMA)
+        segments = store.segments(table)
+        bars = store.read_table(table, BAR_SCHEMA, segments=segments)
         store.write_table(BOOK_TABLE, strategy_book(load_returns(bars), "reversal", "daily"),
                           overwrite=True)
+        store.save_note(BOOK_TABLE, segments)
         pending["batches"] = 0
 
     def after_batch(batch_id: int, inserted: int) -> None:
@@ -144,8 +150,9 @@ def reversal_book_stream(spark: SparkSession, store: TableStore, source: str, un
             refresh()
 
     ingest_bar_stream(spark, store, source, universe, "daily", name=name,
-                      max_files_per_trigger=max_files_per_trigger, on_batch=after_batch,
-                      file_glob=file_glob)
-    if pending["batches"] or not store.exists(BOOK_TABLE):
+                      max_files_per_trigger=max_files_per_trigger, on_batch=after_batch)
+    # The note says which segments the book was built from, so a run that was
+    # stopped before its refresh is caught up by the next one.
+    if not store.exists(BOOK_TABLE) or store.note(BOOK_TABLE) != store.segments(table):
         refresh()
     return store.read_table(BOOK_TABLE)

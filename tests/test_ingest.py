@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 import uuid
 
 import pytest
@@ -97,12 +98,12 @@ def test_stream_resumes_exactly_once_and_equals_batch_ingest(spark, tmp_path, sf
         src.rename(landing / f"arrival-{i}.parquet")
 
     land(0)
-    first = ingest_bar_stream(spark, store, str(landing), universe, file_glob="arrival-*.parquet")
+    first = ingest_bar_stream(spark, store, str(landing / "arrival-*.parquet"), universe)
     assert len(first.batches) == 1
     for i in (1, 2):
         parts[i].coalesce(1).write.parquet(str(landing / f"part{i}"))
         land(i)
-    final = ingest_bar_stream(spark, store, str(landing), universe, file_glob="arrival-*.parquet",
+    final = ingest_bar_stream(spark, store, str(landing / "arrival-*.parquet"), universe,
                               max_files_per_trigger=1)
     assert len(final.batches) == 2
     expected = duckdb_result(sf001, oracle_sql.queries()["ingest_bars_stream"])
@@ -129,9 +130,58 @@ def test_streamed_book_equals_the_book_of_the_refreshed_table(spark, tmp_path, s
         src.rename(landing / f"arrival-{i}.parquet")
     store = jobs.store_with_core(spark, sf001, "stream-book-test")
     universe = ing.load_universe(store, jobs.asset_feed(spark, sf001))
-    book = reversal_book_stream(spark, store, str(landing), universe, file_glob="arrival-*.parquet",
+    book = reversal_book_stream(spark, store, str(landing / "arrival-*.parquet"), universe,
                                 max_files_per_trigger=1, refresh_every=1)
     expected = strategies.strategy_book(load_returns(store.read_table("bars_daily", BAR_SCHEMA)),
                                         "reversal", "daily")
     assert_same_rows(spark_result(book), spark_result(expected))
     assert_same_rows(spark_result(book), duckdb_result(sf001, oracle_sql.queries()["reversal_daily_stream"]))
+
+
+def as_folders(spark, data_dir, target):
+    """The tables of ``data_dir``, with the landed bars as a folder of several files."""
+    target.mkdir()
+    for path in pathlib.Path(data_dir).glob("*.parquet"):
+        if path.name != "bar_feed.parquet":
+            (target / path.name).symlink_to(path)
+    jobs.bar_feed(spark, data_dir).repartition(3).write.parquet(str(target / "bar_feed.parquet"))
+    return str(target)
+
+
+def test_streams_read_a_landed_table_stored_as_a_folder(spark, tmp_path, sf001):
+    folder = as_folders(spark, sf001, tmp_path / "tables")
+    expected = duckdb_result(sf001, oracle_sql.queries()["ingest_bars_stream"])
+    assert len(expected) > 0
+    assert_same_rows(spark_result(jobs.ingest_bars_stream(spark, folder)), expected)
+
+
+def test_retry_after_the_append_reports_the_stored_rows(spark, sf001, monkeypatch):
+    store = jobs.store_with_core(spark, sf001, "retry-test")
+    universe = ing.load_universe(store, jobs.asset_feed(spark, sf001))
+    landed = jobs.bar_feed(spark, sf001)
+
+    def stop(name):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(store, "archive", stop)
+        ing.ingest_bars(store, landed, universe, "daily")
+    stored = store.read_table("bars_daily").count()
+    retried = ing.ingest_bars(store, landed, universe, "daily")
+    assert retried.inserted_count == retried.inserted.count() > 0
+    assert store.read_table("bars_daily").count() == stored
+    assert ing.ingest_bars(store, landed, universe, "daily").inserted_count == 0
+
+
+def test_book_is_caught_up_after_a_stop_before_its_refresh(spark, tmp_path, sf001):
+    from factorframe.streaming.bars import reversal_book_stream
+
+    landing = tmp_path / "landing"
+    jobs.bar_feed(spark, sf001).coalesce(1).write.parquet(str(landing))
+    store = jobs.store_with_core(spark, sf001, "stopped-book-test")
+    universe = ing.load_universe(store, jobs.asset_feed(spark, sf001))
+    (tmp_path / "empty").mkdir()
+    reversal_book_stream(spark, store, str(tmp_path / "empty"), universe, name="earlier")
+    ingest_bar_stream(spark, store, str(landing), universe, name="reversal")  # commits rows, refreshes no book
+    book = reversal_book_stream(spark, store, str(landing), universe)
+    assert_same_rows(spark_result(book), duckdb_result(sf001, oracle_sql.queries()["reversal_daily_stream"]))

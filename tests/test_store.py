@@ -97,7 +97,7 @@ def test_archive_moves_the_table(spark, store):
     store.write_table("t", spark.createDataFrame(ROWS, ABC))
     path = store.archive("t")
     assert not store.exists("t") and "_archive" in path
-    assert T.StructType.fromJson is not None
+    assert _rows(spark.read.parquet(f"{path}/seg-*")) == _rows(spark.createDataFrame(ROWS, ABC))
 
 
 def test_daily_and_monthly_cleans_are_kept_apart(spark, store):
@@ -126,3 +126,11 @@ def test_clustered_append_keeps_rows_and_sorts_each_file(spark, store, tmp_path)
     files = [f for f in os.listdir(f"{store.path('t')}/seg-{seg}") if f.endswith(".parquet")]
     a = pq.read_table(f"{store.path('t')}/seg-{seg}/{files[0]}").column("a").to_pylist()
     assert a == sorted(a)
+
+
+def test_adopted_table_partitioned_by_a_column_is_read_whole(spark, store, tmp_path):
+    rows = spark.createDataFrame([(1, 5, 2), (2, 5, 3), (3, 6, 4)], ABC)
+    rows.write.partitionBy("b").parquet(str(tmp_path / "by_b"))
+    store.adopt("t", [str(tmp_path / "by_b")], rows.schema)
+    store.append_rows("t", spark.createDataFrame([(9, 9, 9)], ABC))
+    assert _rows(store.read_table("t")) == [(1, 5, 2), (2, 5, 3), (3, 6, 4), (9, 9, 9)]
