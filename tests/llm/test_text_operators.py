@@ -95,7 +95,8 @@ def test_packing_places_every_token_once_without_gaps(docs):
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
         ends = sequence.length.cumsum()
         assert sequence.offset.tolist() == [0, *ends[:-1]] and ends.iloc[-1] <= capacity
-    assert pieces.sequence_id.nunique() <= pieces.length.sum() / capacity + 2
+    # Best fit leaves no two sequences that would fit into one.
+    assert pieces.sequence_id.nunique() < 2 * pieces.length.sum() / capacity + 1
 
 
 def test_bin_completion_reaches_the_optimum_best_fit_misses():
