@@ -12,7 +12,7 @@ def _outward(links: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to its smallest neighbour (or itself)."""
     both = links.union(links.select("v", "u")).toDF("u", "v")
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.where("v > u").join(least, "u").select(F.col("m").alias("u"), "v").where("u < v").distinct()
+    return both.where("v > u").join(least, "u").select(F.col("m").alias("u"), "v").where("u < v")
 
 
 def _inward(links: DataFrame) -> DataFrame:

@@ -2,15 +2,16 @@
 
 Each document's set of word shingles gets TREES signatures of LEVELS small
 hashes. A tree is the list of all documents sorted by one signature, so
-documents that share a long prefix stand together. A region is a run of
-documents with a common prefix: MIN_LEVELS hashes long, and longer where so
-many documents share that prefix that the region would exceed REGION_SIZE.
+documents that share a long prefix stand together. A region is a run of at
+most REGION_SIZE neighbours that share MIN_LEVELS hashes or more: the denser
+the documents, the deeper the prefix that a region's members have in common.
 
 Documents with equal sets form a class, which the smallest id represents.
-Neighbours within a region are compared first. Then, where a region still
-holds documents of several components, all pairs across components are
-compared, so no link depends on standing next to each other. Every link is
-confirmed on the full shingle sets.
+First, each region gives the links of its maximum spanning tree, by the share
+of equal places in whole signatures. Then, where a region still holds
+documents of several components, all pairs across components whose signatures
+are alike are compared, so no link depends on the choice of a tree. Every
+link is confirmed on the full shingle sets.
 
 At similarity 0.8, two documents share the shortest prefix in no tree with
 probability (1 - 0.8**4)**24, about 3 in a million.
@@ -22,7 +23,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorframe.llm.components import connected_components
@@ -35,8 +37,11 @@ MIN_LEVELS = 4
 REGION_SIZE = 40
 
 # Candidates whose signatures agree in a smaller share of places than the
-# threshold less this margin (five standard deviations) are not compared.
-SIGNATURE_MARGIN = 0.14
+# threshold less this margin (four standard deviations) are not compared.
+SIGNATURE_MARGIN = 0.115
+
+# Rows of a tree that a task holds at once; a longer run of neighbours is cut there.
+TREE_ROWS = 500_000
 
 _BINS = TREES * LEVELS
 _PROBES = np.random.default_rng(7).integers(0, _BINS, (256, _BINS))
@@ -94,38 +99,97 @@ def _shingle_sets(shingle_words: int, lower: bool):
     return sets
 
 
+def _whole_runs(batches: Iterator[pa.RecordBatch], starts, limit: int) -> Iterator[list[np.ndarray]]:
+    """The columns of sorted batches, cut where a run starts or after ``limit`` rows."""
+    held = None
+    for batch in batches:
+        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        held = columns if held is None else [np.concatenate(both) for both in zip(held, columns)]
+        last = np.flatnonzero(starts(held))[-1:]
+        end = int(last[0]) if len(last) and last[0] else len(held[0]) if len(held[0]) >= limit else 0
+        if end:
+            yield [column[:end] for column in held]
+            held = [column[end:] for column in held]
+    if held is not None and len(held[0]):
+        yield held
+
+
+def _prefix_starts(columns: list[np.ndarray]) -> np.ndarray:
+    """Rows that share fewer than MIN_LEVELS hashes with the row before."""
+    tree, key = columns[0], columns[1] >> (8 * (LEVELS - MIN_LEVELS))
+    return np.append(True, (tree[1:] != tree[:-1]) | (key[1:] != key[:-1]))[:len(tree)]
+
+
+def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    region = TaskContext.get().partitionId() << 40
+    for columns in _whole_runs(batches, _prefix_starts, TREE_ROWS):
+        starts = _prefix_starts(columns)
+        firsts = np.flatnonzero(starts)
+        place = np.arange(len(starts)) - np.repeat(firsts, np.diff(np.append(firsts, len(starts))))
+        number = np.cumsum(place % REGION_SIZE == 0)
+        several = np.bincount(number)[number] > 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(region + number[several], pa.int64()), pa.array(columns[2][several], pa.int64())],
+            ["region", "id"])
+        region += len(starts)
+
+
 def _regions(classes: DataFrame) -> DataFrame:
-    """(region, key, id) of every document that shares a region with another."""
+    """(region, id) of every document that shares a region with another."""
     keys = [F.conv(F.hex(F.substring("signature", 1 + tree * LEVELS, LEVELS)), 16, -10).cast("long")
             for tree in range(TREES)]
-    placed = classes.select("id", F.posexplode(F.array(*keys)).alias("tree", "key"))
-    regions = None
-    for levels in range(MIN_LEVELS, LEVELS + 1, 2):
-        prefix = F.shiftright("key", 8 * (LEVELS - levels))
-        placed = placed.withColumn("prefix", prefix)
-        sizes = placed.groupBy("tree", "prefix").agg(F.count("*").alias("size")).where("size > 1")
-        shared = placed.join(sizes, ["tree", "prefix"])
-        small = shared.where(F.col("size") <= REGION_SIZE) if levels < LEVELS else shared
-        # Equal full signatures beyond the size: parts by id, each with neighbours of its own.
-        part = F.when(F.col("size") > REGION_SIZE, F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / REGION_SIZE)))
-        found = small.select(F.xxhash64("tree", F.lit(levels), "prefix", F.coalesce(part, F.lit(0))).alias("region"),
-                             "key", "id")
-        regions = found if regions is None else regions.union(found)
-        placed = shared.where(F.col("size") > REGION_SIZE).select("id", "tree", "key")
-    return regions
-
-
-def _alike(least: float):
-    """Keep pairs whose signatures agree in at least that share of places."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, _BINS)
-                               for k in (2, 3))
-                yield batch.select([0, 1]).filter(pa.array((left == right).mean(axis=1) >= least))
+    trees = classes.select(F.posexplode(F.array(*keys)).alias("tree", "key"), "id")
+    return trees.repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id").mapInArrow(
+        _cut_regions, "region long, id long")
+
+
+def _spanning_tree(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links of the maximum spanning tree of a full matrix of likeness."""
+    size = len(alike)
+    best, origin = alike[0].copy(), np.zeros(size, np.int64)
+    best[0] = -1
+    left, right = np.zeros(size - 1, np.int64), np.zeros(size - 1, np.int64)
+    reached = np.arange(size) == 0
+    for k in range(size - 1):
+        node = int(best.argmax())
+        left[k], right[k] = origin[node], node
+        reached[node] = True
+        closer = (alike[node] > best) & ~reached
+        best[closer], origin[closer] = alike[node][closer], node
+        best[node] = -1
+    return left, right
+
+
+def _candidates(least: float, across: bool):
+    """Pairs of a region whose signatures agree in at least that share of places.
+
+    Those of its spanning tree, or all ``across`` components.
+    """
 
-    return check
+    def new_region(columns: list[np.ndarray]) -> np.ndarray:
+        return np.append(True, columns[0][1:] != columns[0][:-1])[:len(columns[0])]
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _whole_runs(batches, new_region, TREE_ROWS):
+            ids, components = columns[1], columns[2]
+            signatures = np.frombuffer(b"".join(columns[3]), np.uint8).reshape(-1, _BINS)
+            edges = np.append(np.flatnonzero(new_region(columns)), len(ids))
+            found = []
+            for start, end in zip(edges[:-1], edges[1:]):
+                own = signatures[start:end]
+                alike = (own[:, None] == own[None]).mean(axis=2)
+                if across:
+                    part = components[start:end]
+                    left, right = np.nonzero(np.triu((part[:, None] != part[None]) & (alike >= least)))
+                else:
+                    left, right = _spanning_tree(alike)
+                    close = alike[left, right] >= least
+                    left, right = left[close], right[close]
+                found.append(np.stack([ids[start + left], ids[start + right]]))
+            both = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(both[0], pa.int64()), pa.array(both[1], pa.int64())], ["a", "b"])
+
+    return pairs
 
 
 def _confirmed(percent: int):
@@ -164,36 +228,31 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     sketches = written(texts.mapInArrow(_sketches(shingle_words, lower),
                                         "id long, n_shingles long, set_mark binary, signature binary"), "sketches")
     usable = sketches.where("id is not null and set_mark is not null")
-    leaders = usable.groupBy("set_mark").agg(F.min("id").alias("class_id"))
-    classes = written(usable.join(leaders, "set_mark").where("id = class_id").select("id", "signature").distinct(),
-                      "classes")
+    leaders = written(usable.groupBy("set_mark").agg(F.min("id").alias("class_id"),
+                                                     F.min_by("signature", "id").alias("signature")), "classes")
+    classes = leaders.select(F.col("class_id").alias("id"), "signature").dropDuplicates(["id"])
     regions = written(_regions(classes), "regions")
 
     members = regions.select("id").distinct()
     sets = written(texts.join(members, "id", "left_semi").mapInArrow(
         _shingle_sets(shingle_words, lower), "id long, shingles binary"), "shingles").dropDuplicates(["id"])
 
-    def links(pairs: DataFrame) -> DataFrame:
-        alike = _with_both(pairs.distinct(), classes, "signature").mapInArrow(
-            _alike(percent / 100 - SIGNATURE_MARGIN), "a long, b long")
-        return written(_with_both(alike, sets, "shingles").mapInArrow(_confirmed(percent), "a long, b long"), "links")
+    def links(placed: DataFrame, across: bool) -> DataFrame:
+        pairs = placed.join(classes, "id").select("region", "id", "component", "signature").repartition(
+            "region").sortWithinPartitions("region").mapInArrow(
+            _candidates(percent / 100 - SIGNATURE_MARGIN, across), "a long, b long").distinct()
+        return written(_with_both(pairs, sets, "shingles").mapInArrow(_confirmed(percent), "a long, b long"), "links")
 
-    beside = Window.partitionBy("region").orderBy("key", "id")
-    near = links(regions.select(F.lag("id").over(beside).alias("before"), "id").where("before is not null")
-                 .select(F.least("before", "id").alias("a"), F.greatest("before", "id").alias("b")))
+    near = links(regions.withColumn("component", F.col("id")), across=False)
     grown = written(connected_components(near), "components")
-
     placed = regions.join(grown, F.col("id") == F.col("node"), "left").select(
         "region", "id", F.coalesce("component", "id").alias("component"))
     several = placed.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("region")
-    open_regions = placed.join(several, "region", "left_semi")
-    left, right = (open_regions.select("region", F.col("id").alias(end), F.col("component").alias(f"component_{end}"))
-                   for end in "ab")
-    across = links(left.join(right, "region").where("a < b and component_a != component_b").select("a", "b"))
-    components = connected_components(near.union(across))
+    more = links(placed.join(several, "region", "left_semi"), across=True)
+    components = connected_components(grown.toDF("a", "b").union(more))
 
-    classed = sketches.join(leaders, "set_mark", "left")
+    classed = sketches.join(leaders.select("set_mark", "class_id"), "set_mark", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "class_id", "id"))
     return classed.join(components, F.col("class_id") == F.col("node"), "left").select(
         F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
