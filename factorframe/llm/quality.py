@@ -157,12 +157,12 @@ def judge_documents(documents: DataFrame, id_column: str = "doc_id", text_column
 def keep_good_documents(documents: DataFrame, text_column: str = "text", host_column: str = "source") -> DataFrame:
     """The rows of ``documents`` that judge_documents keeps, with all their columns.
 
-    Texts are measured once for the rates of hosts and once more for the
-    verdicts, so they are neither stored nor shuffled.
+    Texts are measured once. Until the rates of hosts are known, only rows
+    that some host could vouch for are stored whole.
     """
     rows = documents.select(F.struct(*documents.columns).alias("row"), F.col(host_column).alias("host"),
                             F.col(text_column).alias("text"))
-    failed = written(_failing(measured(rows.select("host", "text")), "host").select("host", "failed"), "hosts")
-    rates = host_rates(failed).select("host", F.col("rate").alias("host_rate"))
-    judged = _failing(measured(rows), "row", "host").join(rates, "host", "left")
-    return judged.where(_kept()).select("row.*")
+    hopeful = ~F.col("base_failed") & (F.col("soft_failures") <= TOLERATED)
+    judged = written(_failing(measured(rows), "row", "host").withColumn("row", F.when(hopeful, F.col("row"))), "quality")
+    rates = host_rates(judged.select("host", "failed")).select("host", F.col("rate").alias("host_rate"))
+    return judged.join(rates, "host", "left").where(_kept()).select("row.*")
