@@ -34,6 +34,12 @@ def job_names() -> list[str]:
     return sorted(names)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``, in any store that Spark reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="factorframe", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
@@ -49,7 +55,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("JOB, DATA_DIR and OUTPUT are required")
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
-    spark = configure(SparkSession.builder.appName(f"factorframe-{args.job}").getOrCreate())
+    spark = SparkSession.builder.appName(f"factorframe-{args.job}").getOrCreate()
+    configure(spark, input_bytes=folder_bytes(spark, args.data_dir))
     result = getattr(jobs, args.job)(spark, args.data_dir)
     result.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.output)
     return 0

@@ -13,6 +13,8 @@ window partition grows with the size of the data set.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ DateLike = dt.date | str | None
 
 _KEY = ("ticker", "date")
 
+# Columns whose nulls one long can mark.
+_MASK_BITS = 62
+
 
 def _date_lit(d: DateLike) -> Column:
     return F.lit(d).cast("date") if isinstance(d, str) else F.lit(d)
@@ -61,10 +66,9 @@ def unique_bars(df: DataFrame, key: tuple[str, ...] = _KEY) -> DataFrame:
     (NaN equals NaN, null equals null) keeps that row; a key with two or more
     distinct rows is ambiguous and removed entirely.
 
-    One hash aggregate per key keeps, for every value column, its smallest
-    and largest value and its count of non-nulls: the rows agree exactly when
-    each column is null in all or none of them and its smallest value equals
-    its largest. All of these are algebraic, so each map task combines its
+    One hash aggregate per key keeps the smallest and largest value of every
+    column, and of a number whose bits say which columns are null: the rows
+    agree exactly when all of these pairs are equal. Each map task combines its
     own copies before the shuffle; a bar re-sent thousands of times costs one
     shuffled row per task rather than one per copy.
     """
@@ -72,14 +76,15 @@ def unique_bars(df: DataFrame, key: tuple[str, ...] = _KEY) -> DataFrame:
     keyed = df.where(_all_not_null(key)) if key else df
     if not values:
         return keyed.dropDuplicates(list(key))
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(values):
-        aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}"), F.count(c).alias(f"_n{i}")]
-    grouped = keyed.groupBy(*key).agg(*aggs)
-    agree = F.lit(True)
-    for i, _ in enumerate(values):
-        n, rows = F.col(f"_n{i}"), F.col("_rows")
-        agree = agree & ((n == 0) | ((n == rows) & F.col(f"_lo{i}").eqNullSafe(F.col(f"_hi{i}"))))
+    compared = {f"{i}": F.col(c) for i, c in enumerate(values)}
+    for k in range(0, len(values), _MASK_BITS):
+        bits = [F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+                for i, c in enumerate(values[k:k + _MASK_BITS])]
+        compared[f"nulls{k}"] = reduce(Column.bitwiseOR, bits)
+    grouped = keyed.groupBy(*key).agg(*[
+        pick(column).alias(f"{end}{name}") for name, column in compared.items()
+        for pick, end in ((F.min, "_lo"), (F.max, "_hi"))])
+    agree = reduce(and_, (F.col(f"_lo{name}").eqNullSafe(F.col(f"_hi{name}")) for name in compared))
     return grouped.where(agree).select(*key, *[F.col(f"_lo{i}").alias(c) for i, c in enumerate(values)])
 
 

@@ -34,7 +34,7 @@ LOOKBACK = {
 }
 SIGNAL_COLUMN = {"momentum": "mom", "reversal": "rev"}
 
-_EXACT = "decimal(38,18)"
+EXACT_SUM = "decimal(38,18)"
 _DIFF = "decimal(36,18)"
 
 
@@ -69,10 +69,10 @@ def lagged_signals(panel: DataFrame, lookbacks: Mapping[str, int],
 
     wt = Window.partitionBy("ticker").orderBy("date")
     running = wt.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    zero = F.lit(0).cast(_EXACT)
+    zero = F.lit(0).cast(EXACT_SUM)
     # A non-finite log return (from an overflowing price ratio) has no exact
     # value: it counts as undefined, so its windows get no signal.
-    exact = F.col("logret").try_cast(_EXACT)
+    exact = F.col("logret").try_cast(EXACT_SUM)
     rows = rows.withColumns({
         "_s": F.sum(F.coalesce(exact, zero)).over(running),
         "_n": F.count(exact).over(running),

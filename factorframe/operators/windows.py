@@ -7,10 +7,8 @@ the built-in strategies compute the same books in one pass and never use it.
 
 Window contents are bounded by N dates times the universe, never by the
 length of history, which is what makes a grouped pandas map over one window
-safe. ``windowed_book`` reproduces the built-in books window by window with
-built-in aggregates only: on a panel already partitioned by ticker (as the
-returns window leaves it) the per-(window, ticker) aggregate needs no
-shuffle and its partial aggregation absorbs the N-fold expansion in memory.
+safe. ``windowed_book`` reproduces the built-in books window by window without
+that multiplication: each window is a frame over one ticker's rows.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +32,7 @@ from factorframe.operators.deciles import (
     long_short,
 )
 from factorframe.operators.panel import trading_calendar
-from factorframe.operators.signals import SIGNAL_COLUMN, lookback
+from factorframe.operators.signals import EXACT_SUM, SIGNAL_COLUMN, lookback
 
 # Functions of this module run in Python workers; ship them by value so
 # executors need not have the package installed.
@@ -167,35 +165,18 @@ def windowed_signals(panel: DataFrame, kind: str, interval: str) -> DataFrame:
     In each window of L + 1 dates, rows with a null return are dropped; a
     ticker has a signal at the window's end when it has a row on all L + 1
     dates and all L log returns before the end are defined. The signal is
-    their sum.
+    their sum, taken afresh for each window over a frame of calendar dates.
 
-    The sum is a double so that the aggregate keeps fixed-width buffers and
-    runs as a hash aggregate (a decimal buffer would force a sort of the
-    expanded rows). The panel arrives partitioned by ticker and sorted by
-    date, so each (window, ticker) is summed in date order inside one task:
-    equal return series give bit-equal signals and ties rank together.
+    ``panel`` has one row per ticker and date. Sums are exact decimals, so
+    equal returns in another order give equal signals and rank together.
     """
     n_back = lookback(kind, interval)
-    n = n_back + 1
-    col = SIGNAL_COLUMN[kind]
-    cal = trading_calendar(panel)
-    # Rows without a return are dropped in every window, so drop them before
-    # the n-fold expansion; the calendar still counts their dates.
-    rows = panel.where(F.col("ret").isNotNull()).select("ticker", "date", "ret").join(cal, "date")
-    ends = F.filter(F.sequence(F.col("date_idx"), F.col("date_idx") + (n - 1)), lambda e: e >= n)
-    tagged = rows.withColumn("_end", F.explode(ends))
-    before_end = F.col("date_idx") < F.col("_end")
-    logret = log_return("ret")
-    agg = tagged.groupBy("_end", "ticker").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count(F.when(before_end, logret)).alias("_defined"),
-        F.sum(F.when(before_end, logret)).alias("_sum"),
-    )
-    ok = (F.col("_rows") == n) & (F.col("_defined") == n_back)
-    # Window ends are numbered; only the aggregated rows are mapped back to
-    # dates (ends past the last date find no calendar row and drop out).
-    end_dates = cal.select(F.col("date_idx").alias("_end"), F.col("date").alias(WINDOW_END))
-    return agg.where(ok).join(end_dates, "_end").select(WINDOW_END, "ticker", F.col("_sum").alias(col))
+    rows = panel.where(F.col("ret").isNotNull()).select("ticker", "date", "ret").join(trading_calendar(panel), "date")
+    before_end = Window.partitionBy("ticker").orderBy("date_idx").rangeBetween(-n_back, -1)
+    exact = log_return("ret").try_cast(EXACT_SUM)
+    summed = rows.withColumns({"_sum": F.sum(exact).over(before_end), "_defined": F.count(exact).over(before_end)})
+    return summed.where(F.col("_defined") == n_back).select(
+        F.col("date").alias(WINDOW_END), "ticker", F.col("_sum").cast("double").alias(SIGNAL_COLUMN[kind]))
 
 
 def windowed_book(panel: DataFrame, kind: str, interval: str) -> DataFrame:

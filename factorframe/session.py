@@ -29,9 +29,12 @@ RECOMMENDED_CONF = {
 }
 
 
-# Target bytes of one shuffle partition of the largest stage when sizing from
-# the input; AQE coalesces smaller ones at run time.
-SHUFFLE_PARTITION_BYTES = 200 * 1024 * 1024
+# Target bytes of one shuffle partition when sizing from the input; AQE
+# coalesces smaller ones at run time. Beyond MANY_PARTITIONS they grow to the
+# larger size first, because the driver tracks every map task against each.
+SHUFFLE_PARTITION_BYTES = 200 * 1024**2
+LARGE_PARTITION_BYTES = 2 * 1024**3
+MANY_PARTITIONS = 20_000
 
 
 def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
@@ -40,13 +43,14 @@ def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSessi
     With ``input_bytes``, the size of the bar history a job reads, the
     initial shuffle partition count is set so that the largest shuffle (the
     (ticker, date) cleaning aggregate, about the size of its input) gets
-    partitions of about 200 MB, never fewer than the session already has.
+    partitions of 200 MB to 2 GB, never fewer than the session already has.
     """
     for key, value in {**RECOMMENDED_CONF, **REQUIRED_CONF}.items():
         spark.conf.set(key, value)
     if input_bytes:
         current = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        wanted = -(-int(input_bytes) // SHUFFLE_PARTITION_BYTES)
+        wanted = max(min(-(-int(input_bytes) // SHUFFLE_PARTITION_BYTES), MANY_PARTITIONS),
+                     -(-int(input_bytes) // LARGE_PARTITION_BYTES))
         spark.conf.set("spark.sql.shuffle.partitions", str(max(current, wanted)))
     return spark
 

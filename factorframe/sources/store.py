@@ -1,6 +1,7 @@
 """Named Parquet tables under one root folder, with all-or-nothing changes.
 
-A table is a folder ``<root>/<name>`` holding
+A table is a folder ``<root>/<name>`` of versions, numbered ``v000001`` and so
+on; the last one counts. A version holds
 
 * ``_schema.json``: the declared schema, so empty tables keep their types;
 * ``_base``: optional list of Parquet paths that form the table's initial,
@@ -12,11 +13,13 @@ invisible. A write becomes
 visible by one directory rename, which is atomic on HDFS and local file
 systems: a job killed part-way leaves only hidden leftovers, never half a
 segment. Appends carry an id; an append whose segment already exists is
-skipped, which makes retried and restarted jobs idempotent.
+skipped, which makes retried and restarted jobs idempotent. Overwriting a table
+adds a version in the same way, so readers find the old table or the new one.
 
 The store uses the Hadoop FileSystem of the path, so the same code runs on a
-laptop folder or on cluster storage. It never deletes anything: replaced and
-archived tables are moved aside.
+laptop folder or on cluster storage. Superseded versions stay, and archived
+tables are moved aside; only versions that a store object wrote itself can be
+removed through it.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ log = logging.getLogger(__name__)
 SCHEMA_FILE = "_schema.json"
 BASE_FILE = "_base"
 SEGMENT_PREFIX = "seg-"
+FIRST_VERSION = "v000001"
 
 
 class TableNotFoundError(LookupError):
@@ -55,14 +59,20 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._jvm = jvm
+        self._versions_written: dict[str, list[str]] = {}
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     # -- paths -----------------------------------------------------------
-    def path(self, name: str) -> str:
+    def _folder(self, name: str) -> str:
         if not name or "/" in name or name.startswith(("_", ".")):
             raise ValueError(f"invalid table name {name!r}")
         return f"{self.root}/{name}"
 
+    def path(self, name: str) -> str:
+        """Folder of the table's current version."""
+        folder = self._folder(name)
+        return f"{folder}/{(self._list(folder) or [FIRST_VERSION])[-1]}"
+
     def _exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
@@ -168,15 +178,23 @@ class TableStore:
         return staging
 
     def _install(self, name: str, staging: str, overwrite: bool) -> None:
-        target = self.path(name)
-        if self._exists(target):
-            if not overwrite and self.exists(name):
-                return
-            # Move the old version aside rather than deleting it: it was not
-            # made by this call.
-            self._rename(target, f"{self.root}/_replaced/{name}-{uuid.uuid4().hex}")
-        if not self._rename(staging, target):
-            raise OSError(f"could not install table {name!r} at {target}")
+        folder = self._folder(name)
+        versions = self._list(folder)
+        if versions and not overwrite:
+            return
+        version = f"v{int(versions[-1][1:]) + 1:06d}" if versions else FIRST_VERSION
+        if not self._rename(staging, f"{folder}/{version}"):
+            raise OSError(f"could not install version {version} of table {name!r}")
+        self._versions_written.setdefault(name, []).append(f"{folder}/{version}")
+
+    def remove_superseded(self, name: str) -> None:
+        """Delete the versions this object wrote, except the last two.
+
+        The one before the last stays for readers that have just opened it.
+        """
+        written = self._versions_written.get(name, [])
+        while len(written) > 2:
+            self._fs.delete(self._Path(written.pop(0)), True)
 
     def write_table(self, name: str, data: DataFrame, overwrite: bool = False,
                     cluster_by: tuple[str, ...] = ()) -> bool:
@@ -250,10 +268,12 @@ class TableStore:
     def archive(self, name: str) -> str:
         """Move a table under ``_archive`` with a unique suffix; returns its new path."""
         self._require(name)
+        version = self.path(name).rsplit("/", 1)[1]
         dst = f"{self.root}/_archive/{name}-{uuid.uuid4().hex}"
-        if not self._rename(self.path(name), dst):
+        if not self._rename(self._folder(name), dst):
             raise OSError(f"could not archive table {name!r}")
-        return dst
+        self._versions_written.pop(name, None)
+        return f"{dst}/{version}"
 
 
 def _clustered(df: DataFrame, cluster_by: tuple[str, ...]) -> DataFrame:

@@ -140,6 +140,7 @@ def reversal_book_stream(spark: SparkSession, store: TableStore, source: str, un
         bars = store.read_table(table, BAR_SCHEMA, segments=segments)
         store.write_table(BOOK_TABLE, strategy_book(load_returns(bars), "reversal", "daily"),
                           overwrite=True)
+        store.remove_superseded(BOOK_TABLE)
         store.save_note(BOOK_TABLE, segments)
         pending["batches"] = 0
 

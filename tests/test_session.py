@@ -8,11 +8,12 @@ from factorframe.session import checkpoint_root, configure, job_store
 def test_configure_pins_utc_and_sizes_shuffles(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
-        configure(spark, input_bytes=100 * 1024**4)
+        counts = []
+        for size in (1, 100 * 1024**3, 10 * 1024**4, 100 * 1024**4, 1):
+            configure(spark, input_bytes=size)
+            counts.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
         assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
-        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 524288
-        configure(spark, input_bytes=1)
-        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 524288
+        assert counts == [int(before), 512, 20_000, 51_200, 51_200]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 

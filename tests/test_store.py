@@ -11,26 +11,32 @@ from pyspark.sql import types as T
 from factorframe.schemas import BAR_SCHEMA
 from factorframe.sources.store import SchemaMismatchError, TableNotFoundError
 
-ROWS = [(1, 2, 3), (2, 3, 4), (3, 4, 5)]
-ABC = "a long, b long, c long"
+# A repeated row, a null and a NaN, as stored bars have them.
+TRADES = "ticker string, volume long, close double"
+ROWS = [("KLMN", 1200, 10.5), ("KLMN", 1200, 10.5), ("QRST", None, 11.25), ("WXYZ", 40, float("nan"))]
+EXTRA = ("NEWT", 75, 3.5)
+
+
+def _shown(rows):
+    return sorted(repr(tuple(row)) for row in rows)
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return _shown(df.collect())
 
 
 def test_write_then_read_round_trip(spark, store):
-    assert store.write_table("t", spark.createDataFrame(ROWS, ABC))
-    assert _rows(store.read_table("t")) == ROWS
-    assert store.read_table("t").schema.simpleString() == "struct<a:bigint,b:bigint,c:bigint>"
+    assert store.write_table("t", spark.createDataFrame(ROWS, TRADES))
+    assert _rows(store.read_table("t")) == _shown(ROWS)
+    assert store.read_table("t").schema.simpleString() == "struct<ticker:string,volume:bigint,close:double>"
 
 
 def test_existing_table_is_left_alone_unless_overwrite(spark, store):
-    store.write_table("t", spark.createDataFrame(ROWS, ABC))
-    assert not store.write_table("t", spark.createDataFrame([(9, 9, 9)], ABC))
-    assert _rows(store.read_table("t")) == ROWS
-    assert store.write_table("t", spark.createDataFrame([(9, 9, 9)], ABC), overwrite=True)
-    assert _rows(store.read_table("t")) == [(9, 9, 9)]
+    store.write_table("t", spark.createDataFrame(ROWS, TRADES))
+    assert not store.write_table("t", spark.createDataFrame([EXTRA], TRADES))
+    assert _rows(store.read_table("t")) == _shown(ROWS)
+    assert store.write_table("t", spark.createDataFrame([EXTRA], TRADES), overwrite=True)
+    assert _rows(store.read_table("t")) == _shown([EXTRA])
 
 
 def test_empty_data_gives_a_typed_empty_table(spark, store):
@@ -52,34 +58,33 @@ def test_data_without_schema_is_an_error(store):
 
 
 def test_append_keeps_duplicates(spark, store):
-    store.write_table("t", spark.createDataFrame(ROWS, ABC))
-    store.append_rows("t", spark.createDataFrame(ROWS[:1] * 2, ABC))
-    assert _rows(store.read_table("t")) == sorted(ROWS + ROWS[:1] * 2)
+    store.write_table("t", spark.createDataFrame(ROWS, TRADES))
+    store.append_rows("t", spark.createDataFrame(ROWS[:1] * 2, TRADES))
+    assert _rows(store.read_table("t")) == _shown(ROWS + ROWS[:1] * 2)
 
 
-@pytest.mark.parametrize("ddl", ["a long, c long, b long", "a long, b long, c int",
-                                 "a long, b long", "a long, b long, d long"])
+@pytest.mark.parametrize("ddl", ["ticker string, close double, volume long", "ticker string, volume int, close double",
+                                 "ticker string, volume long", "ticker string, volume long, price double"])
 def test_append_rejects_other_schemas_and_leaves_table_unchanged(spark, store, ddl):
-    store.write_table("t", spark.createDataFrame(ROWS, ABC))
-    n = len(ddl.split(","))
-    bad = spark.createDataFrame([tuple(range(n))], ddl)
+    store.write_table("t", spark.createDataFrame(ROWS, TRADES))
+    bad = spark.createDataFrame([], ddl)
     with pytest.raises(SchemaMismatchError):
         store.append_rows("t", bad)
-    assert _rows(store.read_table("t")) == ROWS
+    assert _rows(store.read_table("t")) == _shown(ROWS)
 
 
 def test_append_with_a_committed_segment_id_is_skipped(spark, store):
-    store.write_table("t", spark.createDataFrame(ROWS, ABC))
-    assert store.append_rows("t", spark.createDataFrame([(7, 7, 7)], ABC), segment="x") == "x"
-    assert store.append_rows("t", spark.createDataFrame([(7, 7, 7)], ABC), segment="x") is None
-    assert _rows(store.read_table("t")).count((7, 7, 7)) == 1
+    store.write_table("t", spark.createDataFrame(ROWS, TRADES))
+    assert store.append_rows("t", spark.createDataFrame([EXTRA], TRADES), segment="x") == "x"
+    assert store.append_rows("t", spark.createDataFrame([EXTRA], TRADES), segment="x") is None
+    assert _rows(store.read_table("t")).count(repr(EXTRA)) == 1
 
 
 def test_unfinished_writes_are_invisible(spark, store):
-    store.write_table("t", spark.createDataFrame(ROWS, ABC))
+    store.write_table("t", spark.createDataFrame(ROWS, TRADES))
     # A crashed append leaves a hidden pending folder with rows in it.
-    spark.createDataFrame([(8, 8, 8)], ABC).write.parquet(f"{store.path('t')}/_pending-crashed")
-    assert _rows(store.read_table("t")) == ROWS
+    spark.createDataFrame([EXTRA], TRADES).write.parquet(f"{store.path('t')}/_pending-crashed")
+    assert _rows(store.read_table("t")) == _shown(ROWS)
 
 
 def test_adopted_files_are_read_in_place(spark, store, tmp_path):
@@ -94,10 +99,10 @@ def test_adopted_files_are_read_in_place(spark, store, tmp_path):
 
 
 def test_archive_moves_the_table(spark, store):
-    store.write_table("t", spark.createDataFrame(ROWS, ABC))
+    store.write_table("t", spark.createDataFrame(ROWS, TRADES))
     path = store.archive("t")
     assert not store.exists("t") and "_archive" in path
-    assert _rows(spark.read.parquet(f"{path}/seg-*")) == _rows(spark.createDataFrame(ROWS, ABC))
+    assert _rows(spark.read.parquet(f"{path}/seg-*")) == _rows(spark.createDataFrame(ROWS, TRADES))
 
 
 def test_daily_and_monthly_cleans_are_kept_apart(spark, store):
@@ -119,18 +124,46 @@ def test_daily_and_monthly_cleans_are_kept_apart(spark, store):
 def test_clustered_append_keeps_rows_and_sorts_each_file(spark, store, tmp_path):
     import pyarrow.parquet as pq
 
-    store.write_table("t", spark.createDataFrame([], ABC))
-    rows = spark.createDataFrame([(3, 1, 1), (1, 2, 2), (2, 3, 3), (1, 4, 4)], ABC).coalesce(1)
-    seg = store.append_rows("t", rows, cluster_by=("a", "b"))
-    assert _rows(store.read_table("t")) == sorted([(3, 1, 1), (1, 2, 2), (2, 3, 3), (1, 4, 4)])
+    store.write_table("t", spark.createDataFrame([], TRADES))
+    given = [("C", 1, 1.0), ("A", 2, 2.0), ("B", 3, 3.0), ("A", 4, 4.0)]
+    seg = store.append_rows("t", spark.createDataFrame(given, TRADES).coalesce(1), cluster_by=("ticker", "volume"))
+    assert _rows(store.read_table("t")) == _shown(given)
     files = [f for f in os.listdir(f"{store.path('t')}/seg-{seg}") if f.endswith(".parquet")]
-    a = pq.read_table(f"{store.path('t')}/seg-{seg}/{files[0]}").column("a").to_pylist()
-    assert a == sorted(a)
+    assert pq.read_table(f"{store.path('t')}/seg-{seg}/{files[0]}").column("volume").to_pylist() == [2, 4, 3, 1]
 
 
 def test_adopted_table_partitioned_by_a_column_is_read_whole(spark, store, tmp_path):
-    rows = spark.createDataFrame([(1, 5, 2), (2, 5, 3), (3, 6, 4)], ABC)
-    rows.write.partitionBy("b").parquet(str(tmp_path / "by_b"))
-    store.adopt("t", [str(tmp_path / "by_b")], rows.schema)
-    store.append_rows("t", spark.createDataFrame([(9, 9, 9)], ABC))
-    assert _rows(store.read_table("t")) == [(1, 5, 2), (2, 5, 3), (3, 6, 4), (9, 9, 9)]
+    given = [("A", 5, 2.0), ("B", 5, 3.0), ("C", 6, 4.0)]
+    rows = spark.createDataFrame(given, TRADES)
+    rows.write.partitionBy("volume").parquet(str(tmp_path / "by_volume"))
+    store.adopt("t", [str(tmp_path / "by_volume")], rows.schema)
+    store.append_rows("t", spark.createDataFrame([EXTRA], TRADES))
+    assert _rows(store.read_table("t")) == _shown([*given, EXTRA])
+
+
+@pytest.mark.parametrize("step", ["_write_text", "_rename"])
+def test_overwrite_stopped_part_way_leaves_the_old_table(spark, store, monkeypatch, step):
+    store.write_table("t", spark.createDataFrame(ROWS, TRADES))
+    before = store.read_table("t")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(store, step, stop)
+        store.write_table("t", spark.createDataFrame([EXTRA], TRADES), overwrite=True)
+    assert _rows(store.read_table("t")) == _shown(ROWS)
+    store.write_table("t", spark.createDataFrame([EXTRA], TRADES), overwrite=True)
+    assert _rows(store.read_table("t")) == _shown([EXTRA])
+    assert _rows(before) == _shown(ROWS)
+
+
+def test_superseded_versions_of_one_run_do_not_pile_up(spark, store):
+    store.write_table("t", spark.createDataFrame(ROWS, TRADES))
+    later = type(store)(spark, store.root)
+    for _ in range(4):
+        later.write_table("t", spark.createDataFrame([EXTRA], TRADES), overwrite=True)
+        later.remove_superseded("t")
+    # The first version is another run's, which this one must not delete.
+    assert sorted(os.listdir(f"{store.root}/t")) == ["v000001", "v000004", "v000005"]
+    assert _rows(store.read_table("t")) == _shown([EXTRA])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import random
@@ -41,6 +42,20 @@ def test_window_by_window_book_equals_one_pass_book(spark, sf001):
         assert_same_rows(spark_result(got), spark_result(strategies.strategy_book(panel, kind, "daily")))
 
 
+def test_equal_returns_in_another_order_tie_in_both_books(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=k) for k in range(26)]
+    steps = [0.013 * (k % 7) - 0.031 for k in range(22)]
+    rows = []
+    for t in range(30):
+        # Tickers come in pairs: the second has the first one's returns in reverse.
+        own = [x + 0.001 * (t // 2) for x in steps][::-1 if t % 2 else 1]
+        rows += [(f"T{t:02d}", day, own[k % 22]) for k, day in enumerate(days)]
+    panel = spark.createDataFrame(rows, "ticker string, date date, ret double")
+    book = spark_result(strategies.strategy_book(panel, "reversal", "daily"))
+    assert len(book)
+    assert_same_rows(spark_result(wn.windowed_book(panel, "reversal", "daily")), book)
+
+
 def test_books_have_legs_of_plus_and_minus_one(spark, sf001):
     book = jobs.reversal_daily(spark, sf001)
     legs = book.groupBy("date").agg(
