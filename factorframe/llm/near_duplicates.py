@@ -2,16 +2,20 @@
 
 Each document's set of word shingles gets TREES signatures of LEVELS small
 hashes. A tree is the list of all documents sorted by one signature, so
-documents that share a long prefix stand together. A region is a run of at
-most REGION_SIZE neighbours that share MIN_LEVELS hashes or more: the denser
-the documents, the deeper the prefix that a region's members have in common.
+documents that share a long prefix stand together. A run is all documents of
+a tree that share MIN_LEVELS hashes or more, and a region is at most
+REGION_SIZE neighbours of a run: the denser the documents, the deeper the
+prefix that a region's members have in common.
 
 Documents with equal sets form a class, which the smallest id represents.
 First, each region gives the links of its maximum spanning tree, by the share
-of equal places in whole signatures. Then, where a region still holds
-documents of several components, all pairs across components whose signatures
-are alike are compared, so no link depends on the choice of a tree. Every
-link is confirmed on the full shingle sets.
+of equal places in whole signatures. Then, where a run still holds documents
+of several components, all its pairs across components are compared, so no
+link depends on the choice of a tree or region. A run of one region compares
+those whose signatures are alike. A longer one is dealt into blocks, and each
+two blocks that are not of one component are compared in a task of their own:
+an original links with thousands of copies that are not alike among
+themselves. Every link is confirmed on the full shingle sets.
 
 At similarity 0.8, two documents share the shortest prefix in no tree with
 probability (1 - 0.8**4)**24, about 3 in a million.
@@ -40,9 +44,13 @@ REGION_SIZE = 40
 # threshold less this margin (four standard deviations) are not compared.
 SIGNATURE_MARGIN = 0.115
 
-# Rows of a tree that a task holds at once; a longer run of neighbours is cut there.
+# Rows of a tree that a task holds at once; a longer run of neighbours has several regions.
 TREE_ROWS = 500_000
 
+# Most documents and, but for the last one's, most shingles in a block of a long run.
+BLOCK_ROWS = 512
+BLOCK_SHINGLES = 1 << 20
+
 _BINS = TREES * LEVELS
 _PROBES = np.random.default_rng(7).integers(0, _BINS, (256, _BINS))
 
@@ -125,22 +133,25 @@ def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for columns in _whole_runs(batches, _prefix_starts, TREE_ROWS):
         starts = _prefix_starts(columns)
         firsts = np.flatnonzero(starts)
-        place = np.arange(len(starts)) - np.repeat(firsts, np.diff(np.append(firsts, len(starts))))
+        lengths = np.diff(np.append(firsts, len(starts)))
+        place = np.arange(len(starts)) - np.repeat(firsts, lengths)
         number = np.cumsum(place % REGION_SIZE == 0)
-        several = np.bincount(number)[number] > 1
+        several = np.repeat(lengths > 1, lengths)
+        several[[0, -1]] = True  # Their runs may go on in another task.
+        run = (columns[0].astype(np.int64) << 32) | ((columns[1] >> (8 * (LEVELS - MIN_LEVELS))) & 0xFFFFFFFF)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(region + number[several], pa.int64()), pa.array(columns[2][several], pa.int64())],
-            ["region", "id"])
+            [pa.array(run[several], pa.int64()), pa.array(region + number[several], pa.int64()),
+             pa.array(columns[2][several], pa.int64())], ["run", "region", "id"])
         region += len(starts)
 
 
 def _regions(classes: DataFrame) -> DataFrame:
-    """(region, id) of every document that shares a region with another."""
+    """(run, region, id) of every document that shares a run with another, and of a few that don't."""
     keys = [F.conv(F.hex(F.substring("signature", 1 + tree * LEVELS, LEVELS)), 16, -10).cast("long")
             for tree in range(TREES)]
     trees = classes.select(F.posexplode(F.array(*keys)).alias("tree", "key"), "id")
     return trees.repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id").mapInArrow(
-        _cut_regions, "region long, id long")
+        _cut_regions, "run long, region long, id long")
 
 
 def _spanning_tree(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,14 +177,11 @@ def _candidates(least: float, across: bool):
     Those of its spanning tree, or all ``across`` components.
     """
 
-    def new_region(columns: list[np.ndarray]) -> np.ndarray:
-        return np.append(True, columns[0][1:] != columns[0][:-1])[:len(columns[0])]
-
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in _whole_runs(batches, new_region, TREE_ROWS):
+        for columns in _whole_runs(batches, _new_key, TREE_ROWS):
             ids, components = columns[1], columns[2]
             signatures = np.frombuffer(b"".join(columns[3]), np.uint8).reshape(-1, _BINS)
-            edges = np.append(np.flatnonzero(new_region(columns)), len(ids))
+            edges = np.append(np.flatnonzero(_new_key(columns)), len(ids))
             found = []
             for start, end in zip(edges[:-1], edges[1:]):
                 own = signatures[start:end]
@@ -207,6 +215,118 @@ def _confirmed(percent: int):
     return check
 
 
+def _new_key(columns: list[np.ndarray], keys: int = 1) -> np.ndarray:
+    """Rows that differ from the row before in one of the first columns."""
+    changed = np.any([column[1:] != column[:-1] for column in columns[:keys]], axis=0)
+    return np.append(True, changed)[:len(columns[0])]
+
+
+def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block = TaskContext.get().partitionId() << 40
+    for columns in _whole_runs(batches, _new_key, TREE_ROWS):
+        starts = _new_key(columns)
+        weights = np.maximum(columns[3], BLOCK_SHINGLES // BLOCK_ROWS)
+        before = np.cumsum(weights) - weights
+        firsts = np.flatnonzero(starts)
+        before -= np.repeat(before[firsts], np.diff(np.append(firsts, len(starts))))
+        number = np.cumsum(starts | _new_key([before // BLOCK_SHINGLES]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column, pa.int64()) for column in (columns[0], block + number, *columns[1:3])],
+            ["run", "block", "component", "id"])
+        block += len(starts)
+
+
+def _in_common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of each set on the left with each on the right."""
+    if left is right:
+        shared, counts = np.unique(np.concatenate(left), return_counts=True)
+        shared = shared[counts > 1]
+    else:
+        shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        values, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+        place = np.searchsorted(shared, values)
+        found = np.flatnonzero(np.append(shared, 0)[place] == values)
+        found = found[place[found] < len(shared)]
+        found = found[np.argsort(place[found], kind="stable")]
+        return rows[found], place[found]
+
+    def marks(size: int, rows: np.ndarray, place: np.ndarray, at: int, width: int) -> np.ndarray:
+        low, high = np.searchsorted(place, [at, at + width])
+        table = np.zeros((size, width), np.float32)
+        table[rows[low:high], place[low:high] - at] = 1
+        return table
+
+    common = np.zeros((len(left), len(right)), np.int64)
+    own, other = places(left), places(right)
+    for at in range(0, len(shared), 4096):
+        width = min(4096, len(shared) - at)
+        common += (marks(len(left), *own, at, width) @ marks(len(right), *other, at, width).T).astype(np.int64)
+    return common
+
+
+def _joining(close: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[list[int], list[int]]:
+    """Of the close pairs, as few as join all components that they join."""
+    names, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
+    left, right, joined = numbers[:len(left)], numbers[len(left):], np.arange(len(names))
+    rows, others = [], []
+    for row in np.flatnonzero(close.any(axis=1)):
+        near = np.flatnonzero(close[row])
+        found, first = np.unique(joined[right[near]], return_index=True)
+        own = joined[left[row]]
+        new = near[first[found != own]]
+        if len(new):
+            rows += [row] * len(new)
+            others += new.tolist()
+            joined[np.isin(joined, found)] = own
+    return rows, others
+
+
+def _block_links(percent: int):
+    """Links across components between the two blocks of each pair, by their full sets."""
+
+    def new_pair(columns: list[np.ndarray]) -> np.ndarray:
+        return _new_key(columns, 2)
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _whole_runs(batches, new_pair, TREE_ROWS):
+            edges = np.append(np.flatnonzero(new_pair(columns)), len(columns[0]))
+            for start, end in zip(edges[:-1], edges[1:]):
+                first, second, block, ids, components, packed = (column[start:end] for column in columns)
+                sets = [np.frombuffer(own, np.uint64) for own in packed]
+                cut = int(np.searchsorted(block, first[0], "right"))
+                one, other = slice(0, cut), slice(0 if first[0] == second[0] else cut, None)
+                left = sets[one]
+                right = left if first[0] == second[0] else sets[other]
+                if not left or not right:
+                    continue
+                common = _in_common(left, right)
+                sizes = np.array([len(own) for own in sets])
+                close = 100 * common >= percent * (sizes[one][:, None] + sizes[other][None] - common)
+                close &= components[one][:, None] != components[other][None]
+                rows, others = _joining(close, components[one], components[other])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[one][rows], pa.int64()), pa.array(ids[other][others], pa.int64())], ["a", "b"])
+
+    return links
+
+
+def _links_of_long_runs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links across components in runs of several regions, given as (run, component, id, n_shingles)."""
+    blocks = written(placed.select("run", "component", "id", "n_shingles").repartitionByRange(
+        "run", "component", "id").sortWithinPartitions("run", "component", "id").mapInArrow(
+        _cut_blocks, "run long, block long, component long, id long"), "blocks")
+    spans = blocks.groupBy("run", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    pairs = spans.toDF("run", "first", "low", "high").join(spans.toDF("run", "second", "low_2", "high_2"), "run").where(
+        "first <= second and least(low, low_2) < greatest(high, high_2)")
+    dealt = pairs.select("first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
+    compared = dealt.join(blocks, "block").join(sets, "id").select(
+        "first", "second", "block", "id", "component", "shingles")
+    return written(compared.repartition("first", "second").sortWithinPartitions("first", "second", "block").mapInArrow(
+        _block_links(percent), "a long, b long").distinct(), "links")
+
+
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     left, right = (table.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}")) for end in "ab")
     return pairs.join(left, "a").join(right, "b").select("a", "b", f"{column}_a", f"{column}_b")
@@ -229,8 +349,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                                         "id long, n_shingles long, set_mark binary, signature binary"), "sketches")
     usable = sketches.where("id is not null and set_mark is not null")
     leaders = written(usable.groupBy("set_mark").agg(F.min("id").alias("class_id"),
-                                                     F.min_by("signature", "id").alias("signature")), "classes")
-    classes = leaders.select(F.col("class_id").alias("id"), "signature").dropDuplicates(["id"])
+                                                     F.min_by("signature", "id").alias("signature"),
+                                                     F.min("n_shingles").alias("n_shingles")), "classes")
+    classes = leaders.select(F.col("class_id").alias("id"), "signature", "n_shingles").dropDuplicates(["id"])
     regions = written(_regions(classes), "regions")
 
     members = regions.select("id").distinct()
@@ -246,10 +367,13 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     near = links(regions.withColumn("component", F.col("id")), across=False)
     grown = written(connected_components(near), "components")
     placed = regions.join(grown, F.col("id") == F.col("node"), "left").select(
-        "region", "id", F.coalesce("component", "id").alias("component"))
-    several = placed.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("region")
-    more = links(placed.join(several, "region", "left_semi"), across=True)
+        "run", "region", "id", F.coalesce("component", "id").alias("component"))
+    several = placed.groupBy("run").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        (F.min("region") < F.max("region")).alias("long")).where("low < high").select("run", "long")
+    apart = written(placed.join(several, "run"), "runs")
+    more = links(apart.where("not long"), across=True).union(
+        _links_of_long_runs(apart.where("long").join(classes, "id"), sets, percent))
     components = connected_components(grown.toDF("a", "b").union(more))
 
     classed = sketches.join(leaders.select("set_mark", "class_id"), "set_mark", "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 import re
 import sys
 import zlib
@@ -55,6 +56,18 @@ def test_near_duplicates_equal_pairwise_comparison(docs):
         k: (len(shingles[k]), v, k == v) for k, v in group.items()}
 
 
+def test_an_original_links_copies_that_are_not_alike_among_themselves(spark):
+    # Made-up copies: each changes five words of its own, which leaves 183 of 213 shingles in common.
+    rng, words = random.Random(1), [f"w{k}" for k in range(200)]
+    rows = [(0, " ".join(words))]
+    for copy in range(1, 1301):
+        edited = {4 * place: f"e{copy}x{place}" for place in rng.sample(range(1, 49), 5)}
+        rows.append((copy, " ".join(edited.get(k, word) for k, word in enumerate(words))))
+    copies = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(copies, shingle_words=3, percent=85)
+    assert [row.doc_id for row in found.where("kept").collect()] == [0]
+
+
 @pytest.mark.parametrize("length", [13, 50])
 def test_repeated_passages_equal_a_table_of_all_runs(docs, length):
     first, expected = {}, {}
