@@ -1,8 +1,8 @@
 """Find licenses in whole texts with ordered signature rules, in SQL functions only.
 
-A text is scanned only if it has one of MARKERS. Its lower-case words are then
-matched against the rules whose keyword it contains. Where detections overlap, one that lies within another of the same
-or higher priority is suppressed: "gnu general public license version 3"
+The lower-case words of every text are matched against the rules whose keyword
+they contain. Where detections overlap, one that lies within another of the
+same or higher priority is suppressed: "gnu general public license version 3"
 hides "general public license", a notice hides the names within it.
 """
 
@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import json
 import string
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +22,6 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 # Words are runs of ASCII letters and digits and of any other non-ASCII character.
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# A text with none of these mentions no license.
-MARKERS = ("licen", "gpl", "apache", "permission", "redistribution", "reserved", "public domain", "free software",
-           "creative commons", "cc0", "cc by", "cc-by")
-
 _RULE = "array<struct<label:string,keyword:string,pattern:string,priority:int,certainty:double>>"
 
 
@@ -105,9 +99,8 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     empty text has no words and no labels. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    marked = reduce(or_, (F.contains(F.lower(text), F.lit(marker)) for marker in MARKERS))
     lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    words = F.when(marked, F.trim(F.regexp_replace(lower, _BETWEEN, " ")))
+    words = F.trim(F.regexp_replace(lower, _BETWEEN, " "))
     phrases = F.lit(f"(?<![^ ])(?:{'|'.join(PHRASES)})(?![^ ])")
     label = F.create_map(*(F.lit(x) for pair in PHRASES.items() for x in pair))
 

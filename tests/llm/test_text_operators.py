@@ -155,6 +155,15 @@ def test_licenses_are_labelled_and_contained_names_suppressed(spark):
     assert (found[2].n_words, found[2].first_word) == (0, None)
 
 
+def test_licenses_are_found_without_the_word_license(spark):
+    texts = {"Distributed under BSD-3-Clause": "bsd-3-clause", "MPL 2.0": "mpl-2.0", "EPL-2.0": "epl-2.0",
+             "CDDL 1.0": "cddl-1.0", "EUPL 1.2": "eupl-1.2", "OFL 1.1": "ofl-1.1", "WTFPL": "wtfpl",
+             "This is in the public\n# domain.": "public-domain",
+             "This product includes software developed by the OpenSSL Project": "openssl"}
+    found = licenses.scan_licenses(spark.createDataFrame([(text, text) for text in texts], "doc_id string, text string"))
+    assert {row.doc_id: row.labels for row in found.collect()} == texts
+
+
 def test_mixing_repeats_small_sources_up_to_the_limit(docs):
     mixed = mixing.mix_sources(docs, max_epochs=2.0).toPandas()
     assert set(mixed.doc_id) == set(texts_of(docs))
