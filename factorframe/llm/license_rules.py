@@ -4,7 +4,8 @@ A version such as 2.0 is two words there: "2 0". Each line of a table below is
 
     label | keyword | pattern
 
-and a rule is tried only on texts in which words begin with its keyword. ``{v}`` stands
+and a rule is tried only on texts in which words begin with its keyword, so
+everything that its pattern matches has to contain the keyword. ``{v}`` stands
 for every version of the family, written into the label as well.
 """
 
@@ -38,19 +39,22 @@ epl-1.0 | eclipse public license | made available under the terms of the eclipse
 epl-2.0 | eclipse public license | made available under the terms of the eclipse public license (?:v )?2 0
 cddl | development and distribution | subject to the terms of the common development and distribution license
 unlicense | public domain | this is free and unencumbered software released into the public domain
-cc0-1.0 | public domain | to the extent possible under law .{1,120}? waived all copyright and related or neighboring rights
+cc0-1.0 | to the extent possible under law | to the extent possible under law .{1,120}? waived all copyright and related or neighboring rights
 public-domain | public domain | (?:released|placed|dedicated|is) (?:in|into|to) the public domain
 zlib | altered source versions | altered source versions must be plainly marked as such and must not be misrepresented
 boost-1.0 | boost software license | distributed under the boost software license version 1 0
 wtfpl | what the fuck | do what the fuck you want to public license
-artistic | artistic license | same terms as perl itself|licensed under the artistic license
+artistic | same terms as perl | same terms as perl itself
+artistic | artistic license | licensed under the artistic license
 ofl-1.1 | open font license | licensed under the sil open font license version 1 1
 cc | creative commons | (?:licensed|released|available) under (?:a|the) creative commons
 gfdl | free documentation license | permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license
-python-2.0 | python software foundation | psf license agreement|python software foundation license version 2
+python-2.0 | psf license agreement | psf license agreement
+python-2.0 | python software foundation | python software foundation license version 2
 postgresql | without a written agreement | permission to use copy modify and distribute this software .{1,90}? without a written agreement is hereby granted
-openssl | openssl toolkit | this product includes software developed by the openssl project
-proprietary | all rights reserved | proprietary and confidential|unauthorized copying of this .{1,40}? is strictly prohibited
+openssl | openssl project | this product includes software developed by the openssl project
+proprietary | proprietary and confidential | proprietary and confidential
+proprietary | unauthorized copying | unauthorized copying of this .{1,40}? is strictly prohibited
 proprietary | all rights reserved | all rights reserved (?:no part of this|do not (?:copy|distribute))
 """
 
@@ -105,7 +109,8 @@ VERSIONED_NAMES = """
 # Names without a version.
 NAMES = """
 mit | mit licen | mit licen[sc]e
-mit | license mit | licen[sc]e mit
+mit | license mit | license mit
+mit | licence mit | licence mit
 mit | expat | expat licen[sc]e
 apache | apache | apache (?:software )?licen[sc]e
 gpl | general public license | (?:gnu )?general public license

@@ -18,6 +18,7 @@ sys.path.insert(0, os.path.dirname(__file__))
 from texts import documents
 
 from factorframe.llm import (
+    license_rules,
     licenses,
     mixing,
     near_duplicates,
@@ -164,6 +165,30 @@ def test_licenses_are_found_without_the_word_license(spark):
     assert {row.doc_id: row.labels for row in found.collect()} == texts
 
 
+def phrases(pattern: str) -> set[str]:
+    """Texts that a rule's pattern matches: each alternative, with and without its optional parts."""
+    if group := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
+        choices = group[1].split("|") + [""] * bool(group[2])
+    elif group := re.search(r"\.\{\d+,\d+\}\?", pattern):
+        choices = ["some words"]
+    elif group := re.search(r"\[(\w+)\]", pattern):
+        choices = list(group[1])
+    elif group := re.search(r"(.)\?", pattern):
+        choices = [group[1], ""]
+    else:
+        return {pattern}
+    return set().union(*(phrases(pattern[:group.start()] + choice + pattern[group.end():]) for choice in choices))
+
+
+def test_every_license_rule_fires_on_its_own_phrase_alone(spark):
+    rows = [(rule["label"], text) for rule in license_rules.license_rules()
+            for text in phrases(rule["pattern"].removeprefix("(?<![^ ])").removesuffix("(?![^ ])"))]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "label string, text string").select(
+        F.struct("label", "text").alias("doc_id"), "text")).collect()
+    assert len(found) == len(rows) > 300
+    assert [row.doc_id for row in found if row.doc_id.label not in row.labels.split(",")] == []
+
+
 def test_mixing_repeats_small_sources_up_to_the_limit(docs):
     mixed = mixing.mix_sources(docs, max_epochs=2.0).toPandas()
     assert set(mixed.doc_id) == set(texts_of(docs))
