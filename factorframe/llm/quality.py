@@ -2,9 +2,10 @@
 
 Each document is measured on its whole text. BASE_RULES reject a document by
 themselves. SOFT_RULES are weaker signs, which a document of a trusted host is
-allowed to show. A host is trusted if few of its documents fail any rule. Its
-failure rate is shrunk towards the rate of all hosts by a beta prior fitted to
-them, so a host of few documents is not judged by one of them.
+allowed to show. A host is trusted if far fewer of its documents fail any rule
+than is usual, and none of its documents is kept if far fewer pass. Its failure
+rate is shrunk towards the mean of all hosts by a beta prior fitted to them, so
+a host of few documents is not judged by one of them.
 """
 
 from __future__ import annotations
@@ -28,9 +29,12 @@ SOFT_RULES = {
     "word_length": "word_chars < 3 * n_words or word_chars > 12 * n_words",
 }
 
-# Soft rules that a document may fail if its host's shrunk failure rate is below TRUSTED_RATE.
+# Soft rules that a document of a trusted host may fail.
 TOLERATED = 1
-TRUSTED_RATE = 0.05
+
+# A host is trusted if its failure rate is below this share of the mean of all
+# hosts, and rejected if its pass rate is below this share of theirs.
+FAR_FEWER = 0.5
 
 _SPACE = " \t\n\x0b\f\r"
 _SPACES = r"[\x20\x09-\x0D]+"
@@ -105,7 +109,9 @@ def _failures(rules: dict[str, str]) -> Column:
 
 
 def host_rates(judged: DataFrame) -> DataFrame:
-    """Shrunk failure rate of each host from (host, failed) of its documents.
+    """Shrunk failure rate of each host from (host, failed) of its documents, and its verdict.
+
+    ``allowed`` is how many soft rules its documents may fail, -1 if none is kept.
 
     The beta prior has the mean of all hosts' rates and a strength fitted to
     their variance by the method of moments. Documents without a host have
@@ -121,8 +127,9 @@ def host_rates(judged: DataFrame) -> DataFrame:
     strength = F.greatest(F.col("mean") * (1 - F.col("mean")) / spread - 1, F.lit(1.0))
     prior = moments.select("mean", strength.alias("strength")).first()
     mean, strength = (prior["mean"] or 0.0, prior["strength"] or 1.0)
-    return hosts.select("host", "documents", "failures",
-                        ((F.col("failures") + mean * strength) / (F.col("documents") + strength)).alias("rate"))
+    shrunk = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
+    allowed = F.when(shrunk < FAR_FEWER * mean, TOLERATED).when(1 - shrunk < FAR_FEWER * (1 - mean), -1).otherwise(0)
+    return hosts.select("host", "documents", "failures", shrunk.alias("rate"), allowed.alias("allowed"))
 
 
 def _failing(rows: DataFrame, *columns: str) -> DataFrame:
@@ -133,8 +140,7 @@ def _failing(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _kept() -> Column:
-    allowed = F.when(F.col("host_rate") < TRUSTED_RATE, TOLERATED).otherwise(0)
-    return ~F.col("base_failed") & (F.col("soft_failures") <= allowed)
+    return ~F.col("base_failed") & (F.col("soft_failures") <= F.coalesce("allowed", F.lit(0)))
 
 
 def judge_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -148,7 +154,7 @@ def judge_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     """
     texts = documents.select(F.col(id_column), F.col(host_column).alias("host"), F.col(text_column).alias("text"))
     judged = written(_failing(measured(texts), id_column, "host"), "quality")
-    rates = host_rates(judged).select("host", F.col("rate").alias("host_rate"))
+    rates = host_rates(judged).select("host", F.col("rate").alias("host_rate"), "allowed")
     return judged.join(rates, "host", "left").select(
         id_column, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "soft_failures", "host_rate", _kept().alias("kept"))
@@ -164,5 +170,5 @@ def keep_good_documents(documents: DataFrame, text_column: str = "text", host_co
                             F.col(text_column).alias("text"))
     hopeful = ~F.col("base_failed") & (F.col("soft_failures") <= TOLERATED)
     judged = written(_failing(measured(rows), "row", "host").withColumn("row", F.when(hopeful, F.col("row"))), "quality")
-    rates = host_rates(judged.select("host", "failed")).select("host", F.col("rate").alias("host_rate"))
+    rates = host_rates(judged.select("host", "failed")).select("host", "allowed")
     return judged.join(rates, "host", "left").where(_kept()).select("row.*")

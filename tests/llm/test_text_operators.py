@@ -144,6 +144,18 @@ def test_host_rates_are_shrunk_towards_the_mean(spark):
     assert rates["tiny"] < 1 and rates["b"] > 0 and abs(rates["a"] - 0.5) < 0.05
 
 
+def test_good_and_bad_hosts_change_the_verdict_on_a_document(spark):
+    good = " ".join(f"word{k}" for k in range(60))
+    soft = good + " #" * 7
+    texts = {"good": [soft] + [good] * 99, "bad": [good] + ["short"] * 99,
+             **{f"usual{k}": [soft] * 20 + [good] * 80 for k in range(8)}}
+    rows = [(f"{host} {k}", host, text) for host, own in texts.items() for k, text in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id string, source string, text string")
+    kept = {row.doc_id for row in quality.judge_documents(docs).where("kept").collect()}
+    assert {"good 0", "good 1", "usual0 99"} <= kept and not {"bad 0", "usual0 0"} & kept
+    assert {row.doc_id for row in quality.keep_good_documents(docs).collect()} == kept
+
+
 def test_licenses_are_labelled_and_contained_names_suppressed(spark):
     rows = [(1, "MIT License, the GNU General Public License, version 3. or Apache License"), (2, None), (3, ""),
             (4, "Licensed under the Apache License, Version 2.0"), (5, "permit licenses of mit"),
