@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorframe.llm import (
+    conversation_trie,
     licenses,
     mixing,
     near_duplicates,
     packing,
     quality,
+    quality_model,
     repeated_passages,
     scratch,
     token_rollup,
     toxicity,
+    transform_clusters,
     vector_search,
     warc,
 )
@@ -83,3 +86,33 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     left = repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"), min_words=13)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+# Documents scored at least this high are predicted to be of good quality.
+GOOD_SCORE = 0.3
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality; a fifth of the labels is held out of the fit."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    scored = quality_model.fit_quality(documents, labels.where(~held_out)).score(documents)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, among 40."""
+    return transform_clusters.cluster_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def conversation_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What conversations share from their first turn on: one row per distinct beginning.
+
+    ``ends_sha256`` identifies the conversations that end there, so that two
+    versions of a corpus can be compared node by node.
+    """
+    trie = conversation_trie.build_trie(turns, conversations)
+    return trie.nodes.join(trie.end_fingerprints(), "digest", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
