@@ -31,6 +31,7 @@ from factorframe.schemas import BAR_SCHEMA, BOOK_SCHEMA
 from factorframe.session import job_store
 from factorframe.sources import ingest as ing
 from factorframe.sources import landed as ld
+from factorframe.sources import redownload as rd
 from factorframe.sources.store import TableStore
 from factorframe.streaming import bars as bars_stream
 
@@ -454,6 +455,15 @@ def ingest_bars_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.ingest_bars(store, month_bar_feed(spark, data_dir), universe, "monthly").inserted
 
 
+def redownload_bars_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily table after replacing its bars by the vendor's final ones."""
+    store = job_store(spark, "redownload_bars_daily")
+    bars = f"{store.root}/daily_by_month"
+    rd.create_monthly_table(bars, core_bars(spark, data_dir))
+    rd.redownload_bars(store, bars, bar_feed(spark, data_dir), ing.load_universe(store, asset_feed(spark, data_dir)))
+    return rd.read_monthly_table(spark, bars).drop("month")
+
+
 def momentum_monthly_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly momentum book on the monthly table after ingesting."""
     store = job_store(spark, "momentum_monthly_ingested")

@@ -411,6 +411,18 @@ BACKTEST_REVERSAL_SQL = _pnl(
     strategy_book(_refreshed_panel("2020-01-01", "2024-12-31"), "reversal", "daily"),
     _refreshed_panel("2024-01-01", "2024-12-31"))
 
+# A NaN sorts above all numbers in DuckDB, so it is told apart first.
+FINAL_BARS = f"""
+SELECT * FROM ({_normalized(f"({STAGED_BARS})")})
+QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY {', '.join(
+    f"CASE WHEN {c} IS NULL THEN 0 WHEN isnan({c}) THEN 1 ELSE 2 END DESC, {c} DESC NULLS LAST"
+    for c in ("volume", "trade_count", "vwap", "close", "high", "low", "open"))}) = 1"""
+
+REDOWNLOAD_BARS_DAILY_SQL = f"""
+SELECT * FROM ({FINAL_BARS}) UNION ALL
+SELECT * FROM ({STORED_DAILY}) c
+WHERE NOT EXISTS (SELECT 1 FROM ({FINAL_BARS}) b WHERE c.date = b.date AND c.ticker = b.ticker)"""
+
 CLEAN_PRICES_DAILY_SQL = _clean_daily("price_history")
 
 CLEAN_PRICES_MONTHLY_SQL = CLEAN_MONTHLY
@@ -473,6 +485,7 @@ def queries() -> dict[str, str]:
         "append_rows": APPEND_ROWS_SQL,
         "stage_bars": STAGE_BARS_SQL,
         "ingest_bars_daily": INGEST_BARS_DAILY_SQL,
+        "redownload_bars_daily": REDOWNLOAD_BARS_DAILY_SQL,
         "ingest_bars_rerun": INGEST_BARS_RERUN_SQL,
         "ingest_bars_stream": INGEST_BARS_STREAM_SQL,
         "ingest_bars_monthly": INGEST_BARS_MONTHLY_SQL,
