@@ -94,3 +94,24 @@ def _accumulate(per_date: DataFrame) -> DataFrame:
     return out.select(
         "date", "weighted_ret_mean", "portfolio_ret", "portfolio_logret", "cumprod", "cumsum"
     )
+
+
+def performance(returns: DataFrame, strategies: tuple[str, ...]) -> DataFrame:
+    """Return, risk and drawdown of each strategy from its returns per date (strategy, date, portfolio_ret).
+
+    Columns: strategy, n_dates, total_ret, mean_ret, sd_ret (of a sample),
+    sharpe (their quotient, not annualised) and max_drawdown, the greatest
+    fall from the highest wealth so far, the starting one included. Every
+    name in ``strategies`` has a row; without dates all but n_dates is null.
+    """
+    through = Window.partitionBy("strategy").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wealth = returns.withColumn("wealth", F.product(1 + F.col("portfolio_ret")).over(through))
+    peak = F.greatest(F.lit(1.0), F.max("wealth").over(through))
+    found = wealth.withColumn("drawdown", 1 - F.col("wealth") / peak).groupBy("strategy").agg(
+        F.count(F.lit(1)).alias("n_dates"), (F.max_by("wealth", "date") - 1).alias("total_ret"),
+        F.mean("portfolio_ret").alias("mean_ret"), F.stddev_samp("portfolio_ret").alias("sd_ret"),
+        F.max("drawdown").alias("max_drawdown"))
+    every = returns.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, strategies))).alias("strategy"))
+    return every.join(F.broadcast(found), "strategy", "left").select(
+        "strategy", F.coalesce("n_dates", F.lit(0).cast("long")).alias("n_dates"), "total_ret", "mean_ret", "sd_ret",
+        F.try_divide("mean_ret", "sd_ret").alias("sharpe"), "max_drawdown")

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from factorframe.operators import backtest as bt
 from factorframe.operators import deciles as dc
 from factorframe.operators import panel as pn
+from factorframe.operators import rebalancing as rb
 from factorframe.operators import signals as sg
 from factorframe.operators import windows as wn
-from factorframe.plans import prices, strategies, user_functions
+from factorframe.plans import prices, strategies, studies, user_functions
 from factorframe.schemas import BAR_SCHEMA, BOOK_SCHEMA
 from factorframe.session import job_store
 from factorframe.sources import ingest as ing
@@ -278,7 +279,8 @@ def assign_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equal_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal weight within each daily reversal decile per date."""
-    return dc.equal_weights(_reversal_deciles(spark, data_dir)).select("date", "ticker", "bin", "weight")
+    deciles = strategies.strategy_deciles(daily_panel(spark, data_dir), "reversal", "daily")
+    return deciles.select("date", "ticker", "bin", "weight")
 
 
 def compound_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,7 +303,7 @@ def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_short(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily reversal book from its deciles: long the bottom, short the top."""
-    weighted = dc.equal_weights(_reversal_deciles(spark, data_dir))
+    weighted = strategies.strategy_deciles(daily_panel(spark, data_dir), "reversal", "daily")
     return dc.long_short(weighted, *dc.STRATEGY_LEGS["reversal"])
 
 
@@ -398,7 +400,7 @@ def decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     panel = daily_panel(spark, data_dir)
     signals = strategies.strategy_signals(panel, "momentum", "daily", keep=("ret",))
-    held = dc.equal_weights(dc.assign_deciles(signals, "mom"))
+    held = dc.decile_portfolios(signals, "mom")
     return held.groupBy("date", "bin").agg(
         F.count(F.lit(1)).alias("n_held"),
         F.coalesce(F.sum(F.col("weight") * F.col("ret")), F.lit(0.0)).alias("bin_ret"),
@@ -433,7 +435,53 @@ def backtest_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategies.backtest_book(custom_weights(spark, data_dir), core_bars(spark, data_dir))
 
 
+# -- studies ------------------------------------------------------------
+def signal_decay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well both daily signals rank the returns of the following month, by days ahead."""
+    return studies.signal_decay(daily_panel(spark, data_dir))
+
+
+def momentum_grid_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return of monthly momentum for every pair of 11 lookbacks and 4 holding periods."""
+    return studies.momentum_grid(monthly_panel(spark, data_dir))
+
+
+def rebalance_trades_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades at each rebalance of the monthly momentum book, closing ones included."""
+    return rb.rebalance_trades(momentum_monthly(spark, data_dir))
+
+
+def backtest_after_costs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P&L of both daily strategies after trading costs, with their turnover."""
+    positions = strategies.stacked_books(daily_panel(spark, data_dir), ("momentum", "reversal"), "daily", keep=("ret",))
+    return rb.returns_after_costs(positions.withColumn("strategy", F.concat("strategy", F.lit("_daily"))), ("strategy",))
+
+
+def strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, risk and drawdown of the four built-in strategies after ingesting the landed bars."""
+    store = store_with_core(spark, data_dir, "strategy_report")
+    universe = ing.load_universe(store, asset_feed(spark, data_dir))
+    returns = []
+    for interval, landed in (("daily", bar_feed), ("monthly", month_bar_feed)):
+        ing.ingest_bars(store, landed(spark, data_dir), universe, interval)
+        panel = pn.load_returns(store.read_table(ing.core_table(interval), BAR_SCHEMA))
+        positions = strategies.stacked_books(panel, ("momentum", "reversal"), interval, keep=("ret",))
+        returns.append(positions.groupBy(F.concat("strategy", F.lit(f"_{interval}")).alias("strategy"), "date").agg(
+            F.coalesce(F.sum(F.col("weight") * F.col("ret")), F.lit(0.0)).alias("portfolio_ret")))
+    return bt.performance(returns[0].unionByName(returns[1]),
+                          ("momentum_daily", "reversal_daily", "momentum_monthly", "reversal_monthly"))
+
+
 # -- ingestion ----------------------------------------------------------
+def bar_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, which landed bars of the universe are stored, missing or changed."""
+    store = job_store(spark, "bar_coverage_daily")
+    symbols = ing.universe_symbols(ing.load_universe(store, asset_feed(spark, data_dir)))
+    landed = ld.normalize_bars(bar_feed(spark, data_dir).join(symbols, "symbol", "left_semi"))
+    stored = core_bars(spark, data_dir).join(symbols.withColumnRenamed("symbol", "ticker"), "ticker", "left_semi")
+    return ing.bar_coverage(landed, stored)
+
+
 def load_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tradable universe, written once to a store and read back."""
     store = job_store(spark, "load_universe")

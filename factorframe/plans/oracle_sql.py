@@ -411,6 +411,107 @@ BACKTEST_REVERSAL_SQL = _pnl(
     strategy_book(_refreshed_panel("2020-01-01", "2024-12-31"), "reversal", "daily"),
     _refreshed_panel("2024-01-01", "2024-12-31"))
 
+# Mean ranks, so that equal values don't depend on their order.
+SIGNAL_DECAY_DAILY_SQL = f"""
+WITH cal AS ({TRADING_CALENDAR_SQL}),
+s AS (SELECT ticker, date_idx, ret, mom, rev FROM ({SIGNAL_PANEL_DAILY_SQL}) JOIN cal USING (date)),
+v AS (SELECT ticker, date_idx, 'mom' AS signal, mom AS v FROM s WHERE mom IS NOT NULL
+      UNION ALL SELECT ticker, date_idx, 'rev', rev FROM s WHERE rev IS NOT NULL),
+p AS (SELECT v.signal, v.date_idx, s.date_idx - v.date_idx AS horizon, v.v, s.ret
+      FROM v JOIN s ON s.ticker = v.ticker AND s.date_idx BETWEEN v.date_idx AND v.date_idx + 21),
+r AS (SELECT signal, date_idx, horizon,
+             rank() OVER (PARTITION BY signal, date_idx, horizon ORDER BY v)
+             + (count(*) OVER (PARTITION BY signal, date_idx, horizon, v) - 1) / 2 AS x,
+             rank() OVER (PARTITION BY signal, date_idx, horizon ORDER BY ret)
+             + (count(*) OVER (PARTITION BY signal, date_idx, horizon, ret) - 1) / 2 AS y FROM p),
+d AS (SELECT signal, horizon, corr(x, y) AS ic FROM r GROUP BY signal, horizon, date_idx
+      HAVING count(*) >= 11 AND min(x) < max(x) AND min(y) < max(y))
+SELECT n.signal, CAST(h.h AS INTEGER) AS horizon, count(ic) AS n_dates, avg(ic) AS mean_ic
+FROM (VALUES ('mom'), ('rev')) n(signal) CROSS JOIN range(22) h(h)
+LEFT JOIN d ON d.signal = n.signal AND d.horizon = h.h GROUP BY n.signal, h.h"""
+
+
+def _momentum_grid_returns() -> str:
+    """Every book is formed on its own and joined to the returns of the dates on which it is held."""
+    books = " UNION ALL ".join(
+        f"SELECT {n} AS lookback, * FROM ({_book(_deciles(_windowed_signal(MONTHLY, n, 'mom'), 'mom', 11), 9, 0)})"
+        for n in range(1, 12))
+    return f"""
+WITH p AS ({MONTHLY}),
+cal AS (SELECT date, row_number() OVER (ORDER BY date) AS idx FROM (SELECT DISTINCT date FROM p)),
+b AS (SELECT lookback, idx AS formed, ticker, weight FROM ({books}) JOIN cal USING (date)),
+held AS (SELECT b.lookback, b.formed, cal.idx, cal.date, sum(coalesce(b.weight * p.ret, 0)) AS earned
+         FROM b JOIN cal ON cal.idx BETWEEN b.formed AND b.formed + 11
+         LEFT JOIN p ON p.date = cal.date AND p.ticker = b.ticker GROUP BY ALL)
+SELECT lookback, h.h AS holding, date, avg(earned) AS portfolio_ret
+FROM held JOIN (VALUES (1), (3), (6), (12)) h(h) ON held.idx - held.formed < h.h GROUP BY ALL"""
+
+
+MOMENTUM_GRID_RETURNS = _momentum_grid_returns()
+
+MOMENTUM_GRID_MONTHLY_SQL = f"""
+SELECT l.l::INTEGER AS lookback, h.h AS holding, count(g.date) AS n_dates, avg(portfolio_ret) AS mean_ret,
+       CASE WHEN count(g.date) > 0 THEN product(1 + portfolio_ret) - 1 END AS total_ret
+FROM range(1, 12) l(l) CROSS JOIN (VALUES (1), (3), (6), (12)) h(h)
+LEFT JOIN ({MOMENTUM_GRID_RETURNS}) g ON g.lookback = l.l AND g.holding = h.h GROUP BY ALL"""
+
+REBALANCE_TRADES_MONTHLY_SQL = f"""
+WITH b AS ({MOMENTUM_MONTHLY}),
+d AS (SELECT date, lag(date) OVER (ORDER BY date) AS last FROM (SELECT DISTINCT date FROM b)),
+t AS (SELECT d.date, b.ticker, 0.0 AS old_weight, b.weight AS new_weight FROM d JOIN b ON b.date = d.date
+      UNION ALL SELECT d.date, b.ticker, b.weight, 0.0 FROM d JOIN b ON b.date = d.last)
+SELECT date, ticker, sum(old_weight) AS old_weight, sum(new_weight) AS new_weight,
+       sum(new_weight) - sum(old_weight) AS trade
+FROM t GROUP BY date, ticker HAVING sum(new_weight) <> sum(old_weight)"""
+
+BACKTEST_AFTER_COSTS_DAILY_SQL = f"""
+WITH p AS ({PANEL}),
+b AS (SELECT 'momentum_daily' AS strategy, * FROM ({MOMENTUM_DAILY})
+      UNION ALL SELECT 'reversal_daily', * FROM ({REVERSAL_DAILY})),
+q AS (SELECT b.*, p.ret, sum(b.weight * p.ret) OVER (PARTITION BY strategy, b.date) AS portfolio_ret
+      FROM b JOIN p ON p.date = b.date AND p.ticker = b.ticker),
+d AS (SELECT strategy, date, lag(date) OVER (PARTITION BY strategy ORDER BY date) AS last
+      FROM (SELECT DISTINCT strategy, date FROM q)),
+t AS (SELECT d.strategy, d.date, q.ticker, q.weight AS change FROM d JOIN q ON q.strategy = d.strategy AND q.date = d.date
+      UNION ALL SELECT d.strategy, d.date, q.ticker,
+                       CASE WHEN portfolio_ret > -1 THEN -q.weight * (1 + ret) / (1 + portfolio_ret) ELSE 0 END
+      FROM d JOIN q ON q.strategy = d.strategy AND q.date = d.last),
+n AS (SELECT strategy, date, sum(abs(change)) AS turnover
+      FROM (SELECT strategy, date, ticker, sum(change) AS change FROM t GROUP BY ALL) GROUP BY ALL),
+r AS (SELECT n.strategy, n.date, turnover, portfolio_ret, portfolio_ret - 0.001 * turnover AS net_ret
+      FROM n JOIN (SELECT DISTINCT strategy, date, first(portfolio_ret) OVER (PARTITION BY strategy, date) AS portfolio_ret
+                   FROM q) USING (strategy, date))
+SELECT *, product(1 + net_ret) OVER (PARTITION BY strategy ORDER BY date) - 1 AS net_cumprod FROM r"""
+
+BAR_COVERAGE_DAILY_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM ({_normalized(f"({STAGED_BARS})")})),
+s AS (SELECT DISTINCT * FROM ({STORED_DAILY}) WHERE ticker IN (SELECT ticker FROM ({UNIVERSE}))),
+same AS (SELECT DISTINCT ticker, date FROM (SELECT * FROM l INTERSECT SELECT * FROM s)),
+k AS (SELECT coalesce(a.ticker, b.ticker) AS ticker, coalesce(a.date, b.date) AS date,
+             a.date IS NOT NULL AS landed, b.date IS NOT NULL AS stored
+      FROM (SELECT DISTINCT ticker, date FROM l) a
+      FULL JOIN (SELECT DISTINCT ticker, date FROM s) b ON a.ticker = b.ticker AND a.date = b.date)
+SELECT k.date, count(*) FILTER (WHERE landed) AS n_landed, count(*) FILTER (WHERE stored) AS n_stored,
+       count(*) FILTER (WHERE landed AND NOT stored) AS n_missing,
+       count(*) FILTER (WHERE landed AND stored AND same.date IS NULL) AS n_changed
+FROM k LEFT JOIN same ON same.ticker = k.ticker AND same.date = k.date GROUP BY k.date"""
+
+
+def _performance(name: str, book: str, panel: str) -> str:
+    return f"""
+SELECT '{name}' AS strategy, count(*) AS n_dates, last(w ORDER BY date) - 1 AS total_ret, avg(r) AS mean_ret,
+       stddev_samp(r) AS sd_ret, CASE WHEN stddev_samp(r) <> 0 THEN avg(r) / stddev_samp(r) END AS sharpe,
+       max(1 - w / greatest(1, peak)) AS max_drawdown
+FROM (SELECT *, max(w) OVER (ORDER BY date) AS peak
+      FROM (SELECT date, portfolio_ret AS r, 1 + cumprod AS w FROM ({_pnl(book, panel)})))"""
+
+
+INGESTED_MONTHLY = _returns(_unique(INSERTED_MONTHLY))
+
+STRATEGY_REPORT_SQL = " UNION ALL ".join(
+    _performance(f"{kind}_{interval}", strategy_book(panel, kind, interval), panel)
+    for interval, panel in (("daily", REFRESHED), ("monthly", INGESTED_MONTHLY)) for kind in ("momentum", "reversal"))
+
 # A NaN sorts above all numbers in DuckDB, so it is told apart first.
 FINAL_BARS = f"""
 SELECT * FROM ({_normalized(f"({STAGED_BARS})")})
@@ -485,6 +586,12 @@ def queries() -> dict[str, str]:
         "append_rows": APPEND_ROWS_SQL,
         "stage_bars": STAGE_BARS_SQL,
         "ingest_bars_daily": INGEST_BARS_DAILY_SQL,
+        "signal_decay_daily": SIGNAL_DECAY_DAILY_SQL,
+        "momentum_grid_monthly": MOMENTUM_GRID_MONTHLY_SQL,
+        "rebalance_trades_monthly": REBALANCE_TRADES_MONTHLY_SQL,
+        "backtest_after_costs_daily": BACKTEST_AFTER_COSTS_DAILY_SQL,
+        "bar_coverage_daily": BAR_COVERAGE_DAILY_SQL,
+        "strategy_report": STRATEGY_REPORT_SQL,
         "redownload_bars_daily": REDOWNLOAD_BARS_DAILY_SQL,
         "ingest_bars_rerun": INGEST_BARS_RERUN_SQL,
         "ingest_bars_stream": INGEST_BARS_STREAM_SQL,

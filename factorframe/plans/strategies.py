@@ -7,8 +7,8 @@ signed weights:
     -> long one extreme decile, short the other
 
 Spark plans this as one job with two shuffles: the panel by ticker for the
-per-ticker running sums, then the signals by date for the cross-sectional
-ranks. The trading calendar is a side branch of one row per date, small
+per-ticker running sums, then the signals by date and size for the
+cross-sectional ranks. The trading calendar is a side branch of one row per date, small
 enough for the adaptive planner to broadcast into the panel.
 """
 
@@ -23,10 +23,9 @@ from factorframe.operators.backtest import pnl, pnl_of_positions
 from factorframe.operators.deciles import (
     MIN_BREADTH,
     STRATEGY_LEGS,
-    assign_deciles,
     concat_portfolios,
-    equal_weights,
-    long_short,
+    decile_portfolios,
+    long_short_deciles,
 )
 from factorframe.operators.signals import SIGNAL_COLUMN, lagged_signals, lookback
 from factorframe.operators.panel import filter_date_range, load_returns, with_returns_from
@@ -53,8 +52,7 @@ def strategy_deciles(panel: DataFrame, kind: str, interval: str,
     """Gated, binned and weighted signals: date, ticker, signal, bin, weight, *keep."""
     col = SIGNAL_COLUMN[kind]
     signals = strategy_signals(panel, kind, interval, keep)
-    binned = assign_deciles(signals, col, "date", min_count=min_breadth)
-    return equal_weights(binned, "date").select("date", "ticker", col, "bin", "weight", *keep)
+    return decile_portfolios(signals, col, "date", min_breadth).select("date", "ticker", col, "bin", "weight", *keep)
 
 
 def strategy_book(panel: DataFrame, kind: str, interval: str,
@@ -68,12 +66,13 @@ def strategy_book(panel: DataFrame, kind: str, interval: str,
     if kind not in LEGS:
         raise ValueError(f"unknown strategy {kind!r}; expected one of {sorted(LEGS)}")
     long_bin, short_bin = LEGS[kind]
-    deciles = strategy_deciles(panel, kind, interval, min_breadth, keep)
-    return long_short(deciles, long_bin, short_bin, keep=keep)
+    signals = strategy_signals(panel, kind, interval, keep)
+    return long_short_deciles(signals, SIGNAL_COLUMN[kind], long_bin, short_bin, min_count=min_breadth, keep=keep)
 
 
-def stacked_books(panel: DataFrame, kinds: tuple[str, ...], interval: str) -> DataFrame:
-    """Books of several strategies from one pass: strategy, date, ticker, weight.
+def stacked_books(panel: DataFrame, kinds: tuple[str, ...], interval: str,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Books of several strategies from one pass: strategy, date, ticker, weight, *keep.
 
     The signals share one per-ticker pass (one set of running sums); each
     row then carries one (strategy, signal) pair per strategy, and the
@@ -88,15 +87,13 @@ def stacked_books(panel: DataFrame, kinds: tuple[str, ...], interval: str) -> Da
                          consecutive_dates=True)
     pairs = F.array(*[F.struct(F.lit(k).alias("strategy"), F.col(SIGNAL_COLUMN[k]).alias("signal"))
                       for k in kinds])
-    stacked = sig.select("date", "ticker", F.inline(pairs)).where(F.col("signal").isNotNull())
-    grouped = stacked.withColumn("_group", F.struct("strategy", "date"))
-    binned = assign_deciles(grouped, "signal", "_group", min_count=MIN_BREADTH)
-    weighted = equal_weights(binned, "_group")
+    stacked = sig.select("date", "ticker", *keep, F.inline(pairs)).where(F.col("signal").isNotNull())
+    grouped = stacked.select(F.struct("strategy", "date").alias("_group"), "ticker", "signal", *keep)
     long_bin = F.coalesce(*[F.when(F.col("_group.strategy") == k, F.lit(LEGS[k][0])) for k in kinds])
     short_bin = F.coalesce(*[F.when(F.col("_group.strategy") == k, F.lit(LEGS[k][1])) for k in kinds])
-    book = long_short(weighted, long_bin, short_bin, by="_group")
+    book = long_short_deciles(grouped, "signal", long_bin, short_bin, by="_group", keep=keep)
     return book.select(F.col("_group.strategy").alias("strategy"), F.col("_group.date").alias("date"),
-                       "ticker", "weight")
+                       "ticker", "weight", *keep)
 
 
 def strategy_positions(panel: DataFrame, kind: str, interval: str) -> DataFrame:

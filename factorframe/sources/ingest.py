@@ -128,6 +128,26 @@ def bounded_to_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return filter_date_range(stored, lo, hi)
 
 
+def bar_coverage(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per date, how stored bars compare with landed ones: date, n_landed, n_stored, n_missing, n_changed.
+
+    Both have the stored form. Keys are distinct (ticker, date) pairs: landed,
+    stored, landed but not stored, and in both without a landed row that
+    equals a stored one in every value (null equals null, NaN equals NaN).
+    Rows are dealt out by key once; both comparisons happen there.
+    """
+    rows = landed.select(*BAR_SCHEMA.names, F.lit(1).alias("is_landed"), F.lit(0).alias("is_stored")).unionAll(
+        stored.select(*BAR_SCHEMA.names, F.lit(0), F.lit(1)))
+    dealt = rows.where(F.col("ticker").isNotNull() & F.col("date").isNotNull()).repartition("ticker", "date")
+    distinct = dealt.groupBy(*BAR_SCHEMA.names).agg(F.max("is_landed").alias("landed"), F.max("is_stored").alias("stored"))
+    keys = distinct.groupBy("ticker", "date").agg(F.max("landed").alias("landed"), F.max("stored").alias("stored"),
+                                                  F.max(F.col("landed") * F.col("stored")).alias("same"))
+    return keys.groupBy("date").agg(
+        F.sum("landed").alias("n_landed"), F.sum("stored").alias("n_stored"),
+        F.sum(F.col("landed") * (1 - F.col("stored"))).alias("n_missing"),
+        F.sum(F.col("landed") * F.col("stored") * (1 - F.col("same"))).alias("n_changed"))
+
+
 @dataclass
 class IngestResult:
     """Outcome of one ingest run."""
