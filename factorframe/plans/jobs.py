@@ -27,7 +27,7 @@ from factorframe.operators import panel as pn
 from factorframe.operators import rebalancing as rb
 from factorframe.operators import signals as sg
 from factorframe.operators import windows as wn
-from factorframe.plans import prices, strategies, studies, user_functions
+from factorframe.plans import prices, recent, strategies, studies, user_functions
 from factorframe.schemas import BAR_SCHEMA, BOOK_SCHEMA
 from factorframe.session import job_store
 from factorframe.sources import ingest as ing
@@ -319,12 +319,12 @@ def concat_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_momentum_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdings of the monthly momentum book on its last date."""
-    return dc.latest_portfolio(momentum_monthly(spark, data_dir))
+    return recent.latest_book(monthly_bars(spark, data_dir), "momentum", "monthly")
 
 
 def latest_reversal_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdings of the daily reversal book on its last date."""
-    return dc.latest_portfolio(reversal_daily(spark, data_dir))
+    return recent.latest_book(core_bars(spark, data_dir), "reversal", "daily")
 
 
 # -- user callables over trailing windows ---------------------------------
@@ -536,7 +536,7 @@ def backtest_momentum_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_and_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest landed daily bars, then the latest daily reversal holdings."""
     bars = refreshed_daily_bars(spark, data_dir, "refresh_and_rebalance")
-    return dc.latest_portfolio(strategies.reversal_book(pn.load_returns(bars), "daily"))
+    return recent.latest_book(bars, "reversal", "daily")
 
 
 def backtest_momentum_refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
