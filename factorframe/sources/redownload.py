@@ -18,12 +18,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from factorframe.functions.columns import nan_to_null
 from factorframe.schemas import BAR_SCHEMA, PRICE_FIELDS
 from factorframe.sources.ingest import stage_bars, stage_name
 from factorframe.sources.landed import normalize_bars
+from factorframe.sources.months import read_months, with_month, write_months
 from factorframe.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -33,24 +33,17 @@ KEY = ("ticker", "date")
 # What makes one copy of a day's bar more final than another, most telling first.
 FINAL_BAR_ORDER = ("volume", "trade_count", "vwap", "close", "high", "low", "open")
 
-_MONTHLY_SCHEMA = T.StructType([*BAR_SCHEMA.fields, T.StructField("month", T.DateType())])
 _NULL, _NAN, _NUMBER = 0, 1, 2
 
 
 def create_monthly_table(path: str, bars: DataFrame) -> None:
     """Write ``bars`` to a new table with one folder per month of ``date``."""
-    _write_months(bars.withColumn("month", F.trunc("date", "month")), path, "errorifexists")
+    write_months(with_month(bars), path)
 
 
 def read_monthly_table(spark: SparkSession, path: str) -> DataFrame:
     """The table's bars; ``month``, the first day of each bar's month, comes last."""
-    return spark.read.schema(_MONTHLY_SCHEMA).parquet(path)
-
-
-def _write_months(bars: DataFrame, path: str, mode: str) -> None:
-    # Months are dealt out whole where they are small and split where they are large.
-    bars.hint("rebalance", F.col("month")).sortWithinPartitions("month", "date", "ticker").write.mode(mode).option(
-        "partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    return read_months(spark, path, BAR_SCHEMA)
 
 
 def _comparable(column: str) -> Column:
@@ -111,15 +104,14 @@ def redownload_bars(store: TableStore, table_path: str, landed: DataFrame, unive
         first, last = batch.agg(F.min("date"), F.max("date")).first()
         within = stored.where(F.col("month").between(F.trunc(F.lit(first), "month"), F.lit(last))
                               & F.col("date").between(F.lit(first), F.lit(last)))
-        store.write_table(changes_table, changed_bars(final_bars(batch), within).withColumn(
-            "month", F.trunc("date", "month")))
+        store.write_table(changes_table, with_month(changed_bars(final_bars(batch), within)))
     changes = store.read_table(changes_table)
     if not store.exists(months_table):
         # One row per calendar month.
         months = [row.month for row in changes.select("month").distinct().collect()]
         kept = stored.where(F.col("month").isin(months)).join(changes.select(*KEY), list(KEY), "left_anti")
-        store.write_table(months_table, kept.select(*_MONTHLY_SCHEMA.names).unionByName(changes.drop("change")))
-    _write_months(store.read_table(months_table), table_path, "overwrite")
+        store.write_table(months_table, kept.unionByName(changes.drop("change")))
+    write_months(store.read_table(months_table), table_path, replace=True)
     counts = {row.change: row["count"] for row in changes.groupBy("change").count().collect()}
     result = RedownloadResult(counts.get("replaced", 0), counts.get("added", 0), store.archive(stage))
     store.archive(changes_table)

@@ -17,9 +17,8 @@ skipped, which makes retried and restarted jobs idempotent. Overwriting a table
 adds a version in the same way, so readers find the old table or the new one.
 
 The store uses the Hadoop FileSystem of the path, so the same code runs on a
-laptop folder or on cluster storage. Superseded versions stay, and archived
-tables are moved aside; only versions that a store object wrote itself can be
-removed through it.
+laptop folder or on cluster storage. It deletes nothing: superseded versions
+stay, and archived tables are moved aside.
 """
 
 from __future__ import annotations
@@ -59,7 +58,6 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._jvm = jvm
-        self._versions_written: dict[str, list[str]] = {}
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     # -- paths -----------------------------------------------------------
@@ -156,12 +154,16 @@ class TableStore:
 
     def note(self, name: str) -> list[str] | None:
         """The lines last saved under ``name`` by ``save_note``, or None."""
-        path = f"{self.root}/_notes/{name}"
-        return self._read_text(path).splitlines() if self._exists(path) else None
+        folder = f"{self.root}/_notes/{name}"
+        saved = self._list(folder)
+        return self._read_text(f"{folder}/{saved[-1]}").splitlines() if saved else None
 
     def save_note(self, name: str, lines: list[str]) -> None:
-        """Keep a few lines beside the tables, such as a job's progress."""
-        self._write_text(f"{self.root}/_notes/{name}", "\n".join(lines))
+        """Keep a few lines beside the tables, such as a job's progress; they appear whole or not at all."""
+        folder, aside = f"{self.root}/_notes/{name}", f"{self.root}/_pending/{name}-{uuid.uuid4().hex}"
+        self._write_text(aside, "\n".join(lines))
+        if not self._rename(aside, f"{folder}/{len(self._list(folder)):09d}"):
+            raise OSError(f"could not save note {name!r}")
 
     # -- writes ----------------------------------------------------------
     def _new_table_folder(self, name: str, schema: T.StructType, data: DataFrame | None,
@@ -183,18 +185,10 @@ class TableStore:
         if versions and not overwrite:
             return
         version = f"v{int(versions[-1][1:]) + 1:06d}" if versions else FIRST_VERSION
-        if not self._rename(staging, f"{folder}/{version}"):
+        moved = self._rename(staging, f"{folder}/{version}")
+        # Onto a version that another writer has just installed, a rename moves the folder into it.
+        if not moved or self._exists(f"{folder}/{version}/{staging.rsplit('/', 1)[1]}"):
             raise OSError(f"could not install version {version} of table {name!r}")
-        self._versions_written.setdefault(name, []).append(f"{folder}/{version}")
-
-    def remove_superseded(self, name: str) -> None:
-        """Delete the versions this object wrote, except the last two.
-
-        The one before the last stays for readers that have just opened it.
-        """
-        written = self._versions_written.get(name, [])
-        while len(written) > 2:
-            self._fs.delete(self._Path(written.pop(0)), True)
 
     def write_table(self, name: str, data: DataFrame, overwrite: bool = False,
                     cluster_by: tuple[str, ...] = ()) -> bool:
@@ -272,7 +266,6 @@ class TableStore:
         dst = f"{self.root}/_archive/{name}-{uuid.uuid4().hex}"
         if not self._rename(self._folder(name), dst):
             raise OSError(f"could not archive table {name!r}")
-        self._versions_written.pop(name, None)
         return f"{dst}/{version}"
 
 

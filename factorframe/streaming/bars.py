@@ -14,15 +14,18 @@ skipped, so no row is lost or stored twice, however arrivals are grouped.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from factorframe.operators.panel import load_returns
+from factorframe.operators.panel import filter_date_range, load_returns
+from factorframe.plans.recent import book_since
 from factorframe.plans.strategies import strategy_book
-from factorframe.schemas import BAR_SCHEMA, LANDED_BAR_SCHEMA
+from factorframe.schemas import BAR_SCHEMA, BOOK_SCHEMA, LANDED_BAR_SCHEMA
 from factorframe.sources.ingest import (
     BAR_CLUSTER,
     bounded_to_batch,
@@ -31,6 +34,7 @@ from factorframe.sources.ingest import (
     universe_symbols,
 )
 from factorframe.sources.landed import normalize_bars
+from factorframe.sources.months import read_months, with_month, write_months
 from factorframe.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -119,28 +123,42 @@ def ingest_bar_stream(spark: SparkSession, store: TableStore, source: str, unive
 BOOK_TABLE = "book_reversal_daily"
 
 
+def _arrived_since(store: TableStore, table: str, known: list[str]) -> dt.date | None:
+    """The earliest date of rows in segments that are not ``known``."""
+    fresh = [segment for segment in store.segments(table) if segment not in set(known)]
+    rows = store.read_table(table, BAR_SCHEMA, segments=fresh, include_base=False)
+    return rows.agg(F.min("date")).first()[0]
+
+
 def reversal_book_stream(spark: SparkSession, store: TableStore, source: str, universe: DataFrame,
                          name: str = "reversal", max_files_per_trigger: int | None = None,
                          refresh_every: int | None = None) -> DataFrame:
     """Stream landed daily bars in and keep the daily reversal book current.
 
-    The book is recomputed from the stored daily table and stored as
-    ``book_reversal_daily`` when the run has consumed the files available,
-    and, with ``refresh_every``, also after every that many micro-batches
-    that inserted rows. A book depends on every earlier bar of a ticker
-    (carried closes, the calendar), so each refresh reads the stored table;
-    refreshing per run rather than per micro-batch bounds that cost to one
-    pass however the arrivals are grouped. Returns the final book.
+    The book is stored by month. It is brought up to date when the run has
+    consumed the files available and, with ``refresh_every``, also after every
+    that many micro-batches that inserted rows. A bar can only change the book
+    from its own date on, so a refresh recomputes the months from the earliest
+    new bar on, late ones included, from the bars of their look-back
+    (``book_since``). Only the first one reads all of history. Returns the
+    final book.
     """
-    table = core_table("daily")
+    table, path = core_table("daily"), f"{store.root}/{BOOK_TABLE}"
     pending = {"batches": 0}
 
     def refresh() -> None:
-        segments = store.segments(table)
+        segments, known = store.segments(table), store.note(BOOK_TABLE)
         bars = store.read_table(table, BAR_SCHEMA, segments=segments)
-        store.write_table(BOOK_TABLE, strategy_book(load_returns(bars), "reversal", "daily"),
-                          overwrite=True)
-        store.remove_superseded(BOOK_TABLE)
+        since = None if known is None else _arrived_since(store, table, known)
+        if known is None:
+            book = strategy_book(load_returns(bars), "reversal", "daily")
+        elif since is not None:
+            book = book_since(bars, "reversal", "daily", since.replace(day=1))
+        if known is None or since is not None:
+            # A row without a ticker stands for every month, so that one that has lost its positions is replaced too.
+            span = filter_date_range(bars, since and since.replace(day=1)).select(F.trunc("date", "month").alias("date"))
+            write_months(with_month(book.unionByName(span.distinct(), allowMissingColumns=True)), path, replace=True)
+        # The note says which segments the book was built from: a run stopped before this line is caught up by the next.
         store.save_note(BOOK_TABLE, segments)
         pending["batches"] = 0
 
@@ -152,8 +170,6 @@ def reversal_book_stream(spark: SparkSession, store: TableStore, source: str, un
 
     ingest_bar_stream(spark, store, source, universe, "daily", name=name,
                       max_files_per_trigger=max_files_per_trigger, on_batch=after_batch)
-    # The note says which segments the book was built from, so a run that was
-    # stopped before its refresh is caught up by the next one.
-    if not store.exists(BOOK_TABLE) or store.note(BOOK_TABLE) != store.segments(table):
+    if store.note(BOOK_TABLE) != store.segments(table):
         refresh()
-    return store.read_table(BOOK_TABLE)
+    return read_months(spark, path, BOOK_SCHEMA).where("ticker is not null").drop("month")

@@ -185,3 +185,27 @@ def test_book_is_caught_up_after_a_stop_before_its_refresh(spark, tmp_path, sf00
     ingest_bar_stream(spark, store, str(landing), universe, name="reversal")  # commits rows, refreshes no book
     book = reversal_book_stream(spark, store, str(landing), universe)
     assert_same_rows(spark_result(book), duckdb_result(sf001, oracle_sql.queries()["reversal_daily_stream"]))
+
+
+def test_a_refresh_recomputes_only_months_that_late_bars_can_change(spark, store, tmp_path, sf001):
+    from factorframe.operators.panel import load_returns
+    from factorframe.plans import strategies
+    from factorframe.streaming.bars import BOOK_TABLE, reversal_book_stream
+
+    landing, bars = tmp_path / "landing", jobs.bar_feed(spark, sf001)
+    universe = ing.load_universe(store, jobs.asset_feed(spark, sf001))
+
+    def arrive(rows):
+        rows.coalesce(1).write.mode("append").parquet(str(landing))
+        book = reversal_book_stream(spark, store, str(landing), universe)
+        return book, {str(p): p.stat().st_mtime_ns for p in pathlib.Path(store.root, BOOK_TABLE).rglob("part-*")}
+
+    # The bars of one ticker's last months come late, after everything else.
+    late = bars.where("timestamp >= '2024-10-05' and symbol < 'F'")
+    _, before = arrive(bars.exceptAll(late))
+    book, after = arrive(late)
+    assert late.count() > 0 and after != before
+    kept = {f for f in before if f.split("month=")[1] < "2024-10"}
+    assert kept and {f: before[f] for f in kept} == {f: t for f, t in after.items() if f.split("month=")[1] < "2024-10"}
+    expected = strategies.strategy_book(load_returns(store.read_table("bars_daily", BAR_SCHEMA)), "reversal", "daily")
+    assert_same_rows(spark_result(book), spark_result(expected))

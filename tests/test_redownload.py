@@ -61,18 +61,18 @@ def test_final_bars_replace_all_copies_and_other_rows_stay(spark, store, table):
 
 
 def test_a_run_stopped_while_months_are_replaced_is_finished(spark, store, table, monkeypatch):
-    universe, write = _universe(spark, ["A", "B"]), rd._write_months
+    universe, write = _universe(spark, ["A", "B"]), rd.write_months
 
-    def stop_halfway(bars, path, mode):
+    def stop_halfway(bars, path, replace):
         # As a stopped commit leaves it: the old month is gone, the new one not yet there.
-        write(bars.where("ticker = 'A' AND day(date) = 3"), path, mode)
+        write(bars.where("ticker = 'A' AND day(date) = 3"), path, replace)
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(rd, "_write_months", stop_halfway)
+    monkeypatch.setattr(rd, "write_months", stop_halfway)
     with pytest.raises(KeyboardInterrupt):
         rd.redownload_bars(store, table, landed(spark, BATCH), universe)
     assert contents(spark, table) != EXPECTED
-    monkeypatch.setattr(rd, "_write_months", write)
+    monkeypatch.setattr(rd, "write_months", write)
     result = rd.redownload_bars(store, table, landed(spark, BATCH), universe)
     assert (result.replaced, result.added) == (1, 1)
     assert contents(spark, table) == EXPECTED

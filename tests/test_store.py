@@ -158,12 +158,19 @@ def test_overwrite_stopped_part_way_leaves_the_old_table(spark, store, monkeypat
     assert _rows(before) == _shown(ROWS)
 
 
-def test_superseded_versions_of_one_run_do_not_pile_up(spark, store):
+def test_notes_are_replaced_whole(store):
+    assert store.note("progress") is None
+    for lines in (["a", "b"], [], ["c"]):
+        store.save_note("progress", lines)
+        assert store.note("progress") == lines
+
+
+def test_a_version_installed_meanwhile_is_not_overwritten(spark, store, monkeypatch):
     store.write_table("t", spark.createDataFrame(ROWS, TRADES))
-    later = type(store)(spark, store.root)
-    for _ in range(4):
-        later.write_table("t", spark.createDataFrame([EXTRA], TRADES), overwrite=True)
-        later.remove_superseded("t")
-    # The first version is another run's, which this one must not delete.
-    assert sorted(os.listdir(f"{store.root}/t")) == ["v000001", "v000004", "v000005"]
+    seen = store._list(f"{store.root}/t")
+    store.write_table("t", spark.createDataFrame([EXTRA], TRADES), overwrite=True)
+    late = type(store)(spark, store.root)
+    monkeypatch.setattr(late, "_list", lambda path: seen)  # as read before the other writer was done
+    with pytest.raises(OSError):
+        late.write_table("t", spark.createDataFrame(ROWS, TRADES), overwrite=True)
     assert _rows(store.read_table("t")) == _shown([EXTRA])
