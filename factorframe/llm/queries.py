@@ -72,7 +72,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch.new_folder(spark, "archives")
     warc.write_archives(_table(spark, data_dir, "pages"), path)
     scratch.remove_at_exit(spark, path)
-    return warc.read_archives(spark, path).drop("payload", "url")
+    return warc.read_archives(spark, path).drop("payload", "url", "record_id")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

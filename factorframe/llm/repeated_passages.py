@@ -10,7 +10,8 @@ hash. Two documents that share a run of that length share its seed, so
    words around it is looked up among the runs of the other documents;
 3. matching runs that overlap or touch merge into maximal passages.
 
-Seeds and runs travel as packed arrays, dealt out by hash. Before that, each
+Seeds and runs travel as packed arrays, dealt out by hash, and so do the
+answers on their way back to groups of documents. Before that, each
 task settles what its own documents already answer: a seed found in several
 of them is shared, and only the first document with a run has to ask about
 it. So however many documents share a passage, each task sends it once.
@@ -23,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ SEED_WORDS = 5
 GROUP_CHARS = 48_000_000
 
 _PACKED = "part int, settled boolean, keys binary, ids binary, places binary"
+_PACKS = pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("keys", pa.binary()), ("ids", pa.binary()),
+                    ("places", pa.binary())])
 _WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
 
@@ -92,26 +96,36 @@ def _packer(entries: Callable, judge: Callable, parts: int):
             known, asked = judge(keys, ids)
             rows = (_pack(keys[known], ids[known], places[known], parts, True)
                     + _pack(keys[asked], ids[asked], places[asked], parts, False))
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                ("part", pa.int32()), ("settled", pa.bool_()), ("keys", pa.binary()), ("ids", pa.binary()),
-                ("places", pa.binary())]))
+            yield pa.RecordBatch.from_pylist(rows, _PACKS)
 
     return pack
 
 
-def _answers(judge: Callable, column: str):
-    """The settled entries of a group and those its documents settle together, by document."""
+def _joined(group: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(group[column].to_pylist()), kind)
 
-    def answer(group: pa.Table) -> pa.Table:
-        def joined(name, kind, settled):
-            rows = group.filter(pa.array([x == settled for x in group["settled"].to_pylist()], pa.bool_()))
-            return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
 
-        keys, ids, places = (joined(n, k, False) for n, k in (("keys", np.uint64), ("ids", np.int64), ("places", np.int32)))
+def _answers(judge: Callable, parts: int):
+    """The settled entries of a group and those that its documents settle together, packed by document."""
+
+    def answer(group: pa.Table) -> pa.Table:
+        is_settled = group["settled"].combine_chunks()
+        entries = {settled: [_joined(group.filter(mask), name, kind) for name, kind in (
+            ("keys", np.uint64), ("ids", np.int64), ("places", np.int32))]
+            for settled, mask in ((True, is_settled), (False, pc.invert(is_settled)))}
+        keys, ids, places = entries[False]
         won = judge(keys, ids)[0] if len(keys) else np.zeros(0, np.int64)
-        values = (keys[won], joined("keys", np.uint64, True)) if column == "keys" else (
-            places[won], joined("places", np.int32, True))
-        ids, values = np.concatenate([ids[won], joined("ids", np.int64, True)]), np.concatenate(values)
+        found = [np.concatenate([one[won], other]) for one, other in zip((keys, ids, places), entries[True])]
+        return pa.Table.from_pylist(_pack(*found, parts, True), _PACKS)
+
+    return answer
+
+
+def _by_document(column: str, kind: type):
+    """One row per document with all that was found of it."""
+
+    def gather(group: pa.Table) -> pa.Table:
+        ids, values = _joined(group, "ids", np.int64), _joined(group, column, kind)
         order = np.argsort(ids, kind="stable")
         ids, values = ids[order], values[order]
         starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, np.int64)
@@ -119,7 +133,7 @@ def _answers(judge: Callable, column: str):
         return pa.table({"id": pa.array(ids[starts], pa.int64()),
                          "found": pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())})
 
-    return answer
+    return gather
 
 
 def repeated_runs(documents: DataFrame, min_words: int) -> DataFrame:
@@ -127,7 +141,7 @@ def repeated_runs(documents: DataFrame, min_words: int) -> DataFrame:
 
     ``documents`` has the columns id and text. Returns one row per document
     with such runs: id, whole (a smaller document has the same text) and
-    found, a list of packed 32-bit word positions at which runs start.
+    found, the packed 32-bit word positions at which runs start.
     """
     if min_words < SEED_WORDS:
         raise ValueError(f"min_words must be at least {SEED_WORDS}")
@@ -143,19 +157,20 @@ def repeated_runs(documents: DataFrame, min_words: int) -> DataFrame:
 
     def run_entries(table, doc_id, text, shared):
         hashes = table.of(split_words(text))
-        wanted = np.frombuffer(b"".join(shared), np.uint64)
+        wanted = np.frombuffer(shared, np.uint64)
         places = np.flatnonzero(np.isin(seeds(hashes, min_words), wanted))
         return phrase_hashes(hashes, min_words)[places], np.full(len(places), doc_id, np.int64), places.astype(np.int32)
 
-    def exchange(rows, entries, judge, column):
-        return rows.mapInArrow(_packer(entries, judge, parts), _PACKED).groupBy("part").applyInArrow(
-            _answers(judge, column), "id long, found binary").groupBy("id").agg(F.collect_list("found").alias("found"))
+    def exchange(rows, entries, judge, column, kind):
+        packed = rows.mapInArrow(_packer(entries, judge, parts), _PACKED)
+        answers = packed.groupBy("part").applyInArrow(_answers(judge, parts), _PACKED)
+        return answers.groupBy("part").applyInArrow(_by_document(column, kind), "id long, found binary")
 
-    shared = exchange(usable.select("id", "text"), seed_entries, _shared, "keys").join(copies, "id", "left_anti")
+    shared = exchange(usable.select("id", "text"), seed_entries, _shared, "keys", np.uint64).join(copies, "id", "left_anti")
     seeded = usable.join(shared, "id").select("id", "text", "found")
-    runs = exchange(seeded, run_entries, _later, "places")
+    runs = exchange(seeded, run_entries, _later, "places", np.int32)
     return runs.select("id", F.lit(False).alias("whole"), "found").union(
-        copies.select("id", F.lit(True), F.array().cast("array<binary>")))
+        copies.select("id", F.lit(True), F.lit(b"")))
 
 
 def _cutter(min_words: int):
@@ -173,7 +188,7 @@ def _cutter(min_words: int):
                 if whole:
                     covered[0] = len(spans) >= min_words
                 else:
-                    starts = np.unique(np.frombuffer(b"".join(found.as_py()), np.int32))
+                    starts = np.unique(np.frombuffer(found.as_py(), np.int32))
                     covered[starts] += 1
                     np.subtract.at(covered, starts + min_words, 1)
                 gone = np.cumsum(covered)[:-1] > 0

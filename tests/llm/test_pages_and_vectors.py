@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import gzip
+import subprocess
 
 import numpy as np
 import pytest
@@ -25,7 +26,31 @@ def test_archives_return_every_page(spark, tmp_path):
     assert {k: (row.record_type, row.refers_to) for k, row in found.items()} == {
         1: ("revisit", 2), 2: ("response", None), 3: ("revisit", 4), 4: ("response", None), 5: ("response", None),
         None: ("response", None)}
-    assert sum(gzip.open(f).read().count(b"WARC/1.1\r\n") for f in glob.glob(f"{path}/part-*")) == len(rows)
+    archives = sorted(glob.glob(f"{path}/part-*"))
+    assert sum(gzip.open(f).read().count(b"WARC/1.1\r\n") for f in archives) == len(rows)
+    unpacked = [subprocess.run(["gzip", "-dc"], stdin=open(f, "rb"), capture_output=True) for f in archives]
+    assert not any(run.stderr for run in unpacked)
+    assert sum(run.stdout.count(b"WARC/1.1\r\n") for run in unpacked) == len(rows)
+
+
+def test_archives_are_cut_to_size_and_copies_keep_their_own_page(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 3000)
+    rows = [(k, "u", f"<p>{k % 7}</p>") for k in range(100)] + [(3, "u", "<p>other</p>")]
+    path = str(tmp_path / "archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    found = warc.read_archives(spark, path).collect()
+    assert len(glob.glob(f"{path}/part-*")) > 5 and len(found) == len(rows)
+    assert {(r.page_id, r.refers_to) for r in found if r.record_type == "revisit"} == {
+        (k, 98 + k % 7 - 7 * (k % 7 > 1)) for k in range(93)}
+
+
+def test_records_of_other_writers_are_read():
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nhello"  # a made-up response
+    head = ("WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:92283950-ef2f-4d72-b224-f54c6ec90bb0>\r\n"
+            f"WARC-Payload-Digest: sha1:{warc.digest_of(b'hello')}\r\n"
+            f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(http)}\r\n\r\n").encode()
+    found = warc.parse_record(head + http + b"\r\n\r\n")
+    assert found["content"] == b"hello" and warc._page_id(found["headers"]["warc-record-id"]) is None
 
 
 def test_damaged_records_are_errors():
