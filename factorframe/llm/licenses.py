@@ -118,7 +118,7 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     labels = F.array_union(base_labels, F.coalesce(F.transform("found", lambda x: x["label"]), none))
     starts = F.transform("base", lambda place: place["start"].cast("long"))
     return kept.select(
-        id_column, "n_words", F.coalesce(F.size("base"), F.lit(0)).cast("long").alias("n_base"),
+        id_column, "n_words", F.when(F.col("base").isNotNull(), F.size("base")).otherwise(0).cast("long").alias("n_base"),
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         F.array_join(F.sort_array(base_labels), ",").alias("base_labels"),
         F.array_join(F.sort_array(labels), ",").alias("labels"),

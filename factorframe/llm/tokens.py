@@ -20,6 +20,9 @@ from tokenizers import Tokenizer
 # Distinct words whose ids one task keeps; beyond it the table starts anew.
 WORD_TABLE = 300_000
 
+# Longer words, such as whole texts without spaces, are encoded each time.
+KEPT_CHARACTERS = 64
+
 _WORD_END = "</w>"
 _LATIN = regex.compile(r"[!-~¡-¬®-ÿ]*")
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -49,14 +52,16 @@ class WordTokens(dict):
         self.special = special
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORD_TABLE:
-            self.clear()
         if _LATIN.fullmatch(word) and not any(token in word for token in self.special):
             ids = [i for piece in _PIECES.findall(word.lower())
                    for i in self.ranks._core_bpe.encode_single_piece(piece.encode() + b"\xff")]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        value = self[word] = np.array(ids, "<u4").tobytes()
+        value = np.array(ids, "<u4").tobytes()
+        if len(word) <= KEPT_CHARACTERS:
+            if len(self) >= WORD_TABLE:
+                self.clear()
+            self[word] = value
         return value
 
     def packed(self, text: str | None) -> bytes:

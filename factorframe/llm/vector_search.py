@@ -59,13 +59,17 @@ class Tree:
                 open_nodes += self.children[node]
         return at
 
-    def visits(self, vector: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves, best bin first."""
-        queue, leaves = [(0.0, 0)], []
-        while queue and len(leaves) < most:
+    def visits(self, vector: np.ndarray, most: int, sizes: dict[int, int] | None = None, wanted: int = 0) -> list[int]:
+        """The first ``most`` leaves, best bin first, and further ones until they hold ``wanted`` vectors.
+
+        ``sizes`` has the number of vectors filed under each leaf.
+        """
+        queue, leaves, held = [(0.0, 0)], [], 0
+        while queue and (len(leaves) < most or held < wanted):
             _, node = heapq.heappop(queue)
             if not self.children[node]:
                 leaves.append(node)
+                held += (sizes or {}).get(node, 0)
             for child in self.children[node]:
                 heapq.heappush(queue, (float(((vector - self.centres[child]) ** 2).sum()), child))
         return leaves
@@ -187,11 +191,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_column: str = "v
                                     if dict(rows.dtypes)["vector"] == "array<double>" else
                                     "vec_id long, vector array<float>, is_query boolean, leaf long"), "vectors")
     most = _calibrated_visits(index, tree, k, recall)
+    # One number for each leaf. A query's own vector is no neighbour.
+    filed, wanted = {row.leaf: row["count"] for row in index.groupBy("leaf").count().collect()}, k + 1
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                leaves = [tree.visits(query, most) for query in _matrix(batch.column(1))]
+                leaves = [tree.visits(query, most, filed, wanted) for query in _matrix(batch.column(1))]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(leaves, pa.list_(pa.int64()))],
                                                  ["query_id", "leaves"])
 

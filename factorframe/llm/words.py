@@ -11,8 +11,10 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-# Distinct words whose hashes one task keeps; beyond it the table starts anew.
+# Distinct words whose hashes one task keeps; beyond it the table starts anew. Longer words, such as
+# whole texts without spaces, are hashed each time.
 WORD_TABLE = 400_000
+KEPT_BYTES = 64
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -23,9 +25,11 @@ class WordHashes(dict):
     """64-bit hash of each word (bytes), computed on first use."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORD_TABLE:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
+        value = xxhash.xxh64_intdigest(word)
+        if len(word) <= KEPT_BYTES:
+            if len(self) >= WORD_TABLE:
+                self.clear()
+            self[word] = value
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:

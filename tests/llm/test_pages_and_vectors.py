@@ -80,3 +80,12 @@ def test_neighbours_against_brute_force(spark):
         hits += len({vec_id for _, vec_id, _ in own} & set(expected.tolist()))
     assert hits >= 0.9 * 150
     assert vector_search.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_queries_among_outliers_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(4)
+    crowd, far = rng.normal(size=(3000, 8)), rng.normal(size=(60, 8)) * 300
+    rows = [(k, v) for k, v in enumerate([*far.tolist(), *crowd.tolist()])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest_neighbours(table, F.col("vec_id") < 60).groupBy("query_id").count().collect()
+    assert [row["count"] for row in found] == [10] * 60

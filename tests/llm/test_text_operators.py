@@ -28,6 +28,7 @@ from factorframe.llm import (
     token_rollup,
     tokens,
     toxicity,
+    words,
 )
 
 
@@ -205,9 +206,11 @@ def test_mixing_repeats_small_sources_up_to_the_limit(docs):
     mixed = mixing.mix_sources(docs, max_epochs=2.0).toPandas()
     assert set(mixed.doc_id) == set(texts_of(docs))
     assert mixed.groupby("doc_id").size().max() <= 2
-    words = {k: len(v.split()) for k, v in texts_of(docs).items()}
-    budget = mixing.mix_sources(docs, budget_words=1000.0, entropy=1.2).toPandas()
-    assert 1000 <= budget.doc_id.map(words).sum() <= 1000 + 5 * 300
+    tokens = {k: -(-len(v.encode()) // 4) for k, v in texts_of(docs).items()}
+    budget = mixing.mix_sources(docs, budget_tokens=1000.0, entropy=1.2).toPandas()
+    assert 1000 <= budget.doc_id.map(tokens).sum() <= 1000 + 5 * max(tokens.values())
+    again = mixing.mix_sources(mixing.mix_sources(docs), max_epochs=1.0)
+    assert again.columns.count("mix_epoch") == 1 and again.select("doc_id").distinct().count() == len(tokens)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
@@ -234,3 +237,41 @@ def test_toxicity_chain_on_held_out_documents(spark, docs):
     scored = chain.score(labelled).collect()
     assert all(row.flagged == (row.doc_id % 3 == 0) for row in scored if row.doc_id >= 300)
     assert chain.score(docs).count() == docs.count()
+
+
+def test_sources_without_spaces_weigh_as_much_as_their_tokens(spark):
+    # Made-up texts: as many bytes with spaces as without.
+    rows = [(k, "spaced" if k % 2 else "dense", "ab cd " * 50 if k % 2 else "\u4e2d\u6587" * 50) for k in range(200)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert mixed.count() == 200
+
+
+def test_long_words_are_not_kept():
+    hashes, table = words.WordHashes(), tokens.WordTokens(packing.default_tokenizer())
+    long = "\u4e2d" * 5000
+    assert hashes.of([long.encode(), b"a"]).tolist() == [hashes[long.encode()], hashes[b"a"]] and set(hashes) == {b"a"}
+    assert table.packed(f"{long} a") == table.packed(long) + table.packed("a") and long not in table
+
+
+def test_license_counts_without_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        found = licenses.scan_licenses(spark.createDataFrame([(1, "no notice"), (2, None)], "doc_id int, text string"))
+        assert [row.n_base for row in found.collect()] == [0, 0]
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_pipeline_stages_keep_other_columns(spark, docs):
+    import corpus_pipeline
+
+    # Columns that stages use names of, and one that they don't know.
+    wide = docs.withColumns({"n_chars": F.length("text"), "n_words": F.lit("w"), "mix_epoch": F.lit("m"),
+                             "kept": F.lit("k"), "others": F.lit("o"), "host": F.lit("h")})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, wide, "")
+        assert out.columns == wide.columns, name
+        if name != "source mix":
+            assert {tuple(r) for r in out.select("n_words", "mix_epoch", "kept", "others", "host").distinct().collect()} <= {
+                ("w", "m", "k", "o", "h")}, name
+        assert stage(spark, wide.limit(0), "").count() == 0
