@@ -25,9 +25,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has; drop documents left without a word."""
-    left = repeated_passages.remove_repeated_passages(docs, min_words=50, carried=["lang", "source"])
-    return left.where("n_words = 0 or n_removed < n_words").withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    left = repeated_passages.remove_repeated_passages(
+        docs.withColumn("others", F.struct(F.lit(0), *others)), min_words=50, carried=["others"])
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return left.where("n_words = 0 or n_removed < n_words").select(
+        "doc_id", "text", n_chars, *(F.col("others")[c].alias(c) for c in others)).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
