@@ -37,6 +37,7 @@ SEED_WORDS = 5
 GROUP_CHARS = 48_000_000
 
 _PACKED = "part int, settled boolean, keys binary, ids binary, places binary"
+_KINDS = {"keys": np.uint64, "ids": np.int64, "places": np.int32}
 _PACKS = pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("keys", pa.binary()), ("ids", pa.binary()),
                     ("places", pa.binary())])
 _WORD = re.compile(rb"[^\x20\x09-\x0d]+")
@@ -53,13 +54,12 @@ def seeds(hashes: np.ndarray, min_words: int) -> np.ndarray:
     return phrases
 
 
-def _pack(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, parts: int, settled: bool) -> list[dict]:
+def _pack(entries: dict[str, np.ndarray], parts: int, settled: bool) -> list[dict]:
     """Rows of packed entries: open ones by their key, settled ones by document."""
-    part = (ids.astype(np.uint64) if settled else keys >> np.uint64(20)) % np.uint64(parts)
+    part = (entries["ids"].astype(np.uint64) if settled else entries["keys"] >> np.uint64(20)) % np.uint64(parts)
     order = np.argsort(part, kind="stable")
     edges = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-    return [{"part": k, "settled": settled, "keys": keys[own].tobytes(), "ids": ids[own].tobytes(),
-             "places": places[own].tobytes()}
+    return [{"part": k, "settled": settled, **{name: values[own].tobytes() for name, values in entries.items()}}
             for k in range(parts) if len(own := order[edges[k]:edges[k + 1]])]
 
 
@@ -85,47 +85,45 @@ def _later(keys, ids):
     return order[ids[order] > first], order[ids[order] == first]
 
 
-def _packer(entries: Callable, judge: Callable, parts: int):
+def _packer(entries: Callable, judge: Callable, column: str, parts: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordHashes()
         for batch in batches:
             found = [x for row in zip(*batch.columns) if len((x := entries(table, *(v.as_py() for v in row)))[0])]
             if not found:
                 continue
-            keys, ids, places = (np.concatenate([x[k] for x in found]) for k in range(3))
-            known, asked = judge(keys, ids)
-            rows = (_pack(keys[known], ids[known], places[known], parts, True)
-                    + _pack(keys[asked], ids[asked], places[asked], parts, False))
+            columns = {name: np.concatenate([x[k] for x in found]) for k, name in enumerate(_KINDS)}
+            known, asked = judge(columns["keys"], columns["ids"])
+            rows = (_pack({name: columns[name][known] for name in ("ids", column)}, parts, True)
+                    + _pack({name: columns[name][asked] for name in {"keys", "ids", column}}, parts, False))
             yield pa.RecordBatch.from_pylist(rows, _PACKS)
 
     return pack
 
 
-def _joined(group: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(group[column].to_pylist()), kind)
+def _joined(group: pa.Table, name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(x for x in group[name].to_pylist() if x), _KINDS[name])
 
 
-def _answers(judge: Callable, parts: int):
-    """The settled entries of a group and those that its documents settle together, packed by document."""
+def _answers(judge: Callable, column: str, parts: int):
+    """What is settled in a group and what its documents settle together, packed by document."""
 
     def answer(group: pa.Table) -> pa.Table:
         is_settled = group["settled"].combine_chunks()
-        entries = {settled: [_joined(group.filter(mask), name, kind) for name, kind in (
-            ("keys", np.uint64), ("ids", np.int64), ("places", np.int32))]
-            for settled, mask in ((True, is_settled), (False, pc.invert(is_settled)))}
-        keys, ids, places = entries[False]
-        won = judge(keys, ids)[0] if len(keys) else np.zeros(0, np.int64)
-        found = [np.concatenate([one[won], other]) for one, other in zip((keys, ids, places), entries[True])]
-        return pa.Table.from_pylist(_pack(*found, parts, True), _PACKS)
+        settled, asked = group.filter(is_settled), group.filter(pc.invert(is_settled)).combine_chunks()
+        keys = _joined(asked, "keys") if asked.num_rows else np.zeros(0, np.uint64)
+        won = judge(keys, _joined(asked, "ids"))[0] if len(keys) else np.zeros(0, np.int64)
+        found = {name: np.concatenate([_joined(asked, name)[won], _joined(settled, name)]) for name in ("ids", column)}
+        return pa.Table.from_pylist(_pack(found, parts, True), _PACKS)
 
     return answer
 
 
-def _by_document(column: str, kind: type):
+def _by_document(column: str):
     """One row per document with all that was found of it."""
 
     def gather(group: pa.Table) -> pa.Table:
-        ids, values = _joined(group, "ids", np.int64), _joined(group, column, kind)
+        ids, values = _joined(group, "ids"), _joined(group, column)
         order = np.argsort(ids, kind="stable")
         ids, values = ids[order], values[order]
         starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, np.int64)
@@ -161,14 +159,14 @@ def repeated_runs(documents: DataFrame, min_words: int) -> DataFrame:
         places = np.flatnonzero(np.isin(seeds(hashes, min_words), wanted))
         return phrase_hashes(hashes, min_words)[places], np.full(len(places), doc_id, np.int64), places.astype(np.int32)
 
-    def exchange(rows, entries, judge, column, kind):
-        packed = rows.mapInArrow(_packer(entries, judge, parts), _PACKED)
-        answers = packed.groupBy("part").applyInArrow(_answers(judge, parts), _PACKED)
-        return answers.groupBy("part").applyInArrow(_by_document(column, kind), "id long, found binary")
+    def exchange(rows, entries, judge, column):
+        packed = rows.mapInArrow(_packer(entries, judge, column, parts), _PACKED)
+        answers = packed.groupBy("part").applyInArrow(_answers(judge, column, parts), _PACKED)
+        return answers.groupBy("part").applyInArrow(_by_document(column), "id long, found binary")
 
-    shared = exchange(usable.select("id", "text"), seed_entries, _shared, "keys", np.uint64).join(copies, "id", "left_anti")
+    shared = exchange(usable.select("id", "text"), seed_entries, _shared, "keys").join(copies, "id", "left_anti")
     seeded = usable.join(shared, "id").select("id", "text", "found")
-    runs = exchange(seeded, run_entries, _later, "places", np.int32)
+    runs = exchange(seeded, run_entries, _later, "places")
     return runs.select("id", F.lit(False).alias("whole"), "found").union(
         copies.select("id", F.lit(True), F.lit(b"")))
 
