@@ -36,10 +36,12 @@ SEED_WORDS = 5
 # Characters of text whose seeds or runs are compared in one group.
 GROUP_CHARS = 48_000_000
 
-_PACKED = "part int, settled boolean, keys binary, ids binary, places binary"
-_KINDS = {"keys": np.uint64, "ids": np.int64, "places": np.int32}
+_PACKED = "part int, settled boolean, keys binary, ids binary, places binary, marks binary"
+# Documents are told by marks, half as long as keys, which of their seeds are shared. Where another seed
+# has the same mark, a few more runs are looked up.
+_KINDS = {"keys": np.uint64, "ids": np.int64, "places": np.int32, "marks": np.uint32}
 _PACKS = pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("keys", pa.binary()), ("ids", pa.binary()),
-                    ("places", pa.binary())])
+                    ("places", pa.binary()), ("marks", pa.binary())])
 _WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
 
@@ -92,15 +94,20 @@ def _packer(entries: Callable, judge: Callable, column: str, parts: int):
             found = [x for row in zip(*batch.columns) if len((x := entries(table, *(v.as_py() for v in row)))[0])]
             if not found:
                 continue
-            columns = {name: np.concatenate([x[k] for x in found]) for k, name in enumerate(_KINDS)}
+            columns = {name: np.concatenate([x[k] for x in found]) for k, name in enumerate(("keys", "ids", "places"))}
+            columns["marks"] = _marks(columns["keys"])
             known, asked = judge(columns["keys"], columns["ids"])
             rows = (_pack({name: columns[name][known] for name in ("ids", column)}, parts, True)
-                    + _pack({name: columns[name][asked] for name in {"keys", "ids", column}}, parts, False))
+                    + _pack({name: columns[name][asked] for name in {"keys", "ids", column} - {"marks"}}, parts, False))
             yield pa.RecordBatch.from_pylist(rows, _PACKS)
 
     return pack
 
 
+def _marks(keys: np.ndarray) -> np.ndarray:
+    return keys.astype(np.uint32)
+
+
 def _joined(group: pa.Table, name: str) -> np.ndarray:
     return np.frombuffer(b"".join(x for x in group[name].to_pylist() if x), _KINDS[name])
 
@@ -113,7 +120,9 @@ def _answers(judge: Callable, column: str, parts: int):
         settled, asked = group.filter(is_settled), group.filter(pc.invert(is_settled)).combine_chunks()
         keys = _joined(asked, "keys") if asked.num_rows else np.zeros(0, np.uint64)
         won = judge(keys, _joined(asked, "ids"))[0] if len(keys) else np.zeros(0, np.int64)
-        found = {name: np.concatenate([_joined(asked, name)[won], _joined(settled, name)]) for name in ("ids", column)}
+        values = _marks(keys) if column == "marks" else _joined(asked, column)
+        found = {"ids": np.concatenate([_joined(asked, "ids")[won], _joined(settled, "ids")]),
+                 column: np.concatenate([values[won], _joined(settled, column)])}
         return pa.Table.from_pylist(_pack(found, parts, True), _PACKS)
 
     return answer
@@ -155,8 +164,8 @@ def repeated_runs(documents: DataFrame, min_words: int) -> DataFrame:
 
     def run_entries(table, doc_id, text, shared):
         hashes = table.of(split_words(text))
-        wanted = np.frombuffer(shared, np.uint64)
-        places = np.flatnonzero(np.isin(seeds(hashes, min_words), wanted))
+        wanted = np.frombuffer(shared, np.uint32)
+        places = np.flatnonzero(np.isin(_marks(seeds(hashes, min_words)), wanted))
         return phrase_hashes(hashes, min_words)[places], np.full(len(places), doc_id, np.int64), places.astype(np.int32)
 
     def exchange(rows, entries, judge, column):
@@ -164,7 +173,7 @@ def repeated_runs(documents: DataFrame, min_words: int) -> DataFrame:
         answers = packed.groupBy("part").applyInArrow(_answers(judge, column, parts), _PACKED)
         return answers.groupBy("part").applyInArrow(_by_document(column), "id long, found binary")
 
-    shared = exchange(usable.select("id", "text"), seed_entries, _shared, "keys").join(copies, "id", "left_anti")
+    shared = exchange(usable.select("id", "text"), seed_entries, _shared, "marks").join(copies, "id", "left_anti")
     seeded = usable.join(shared, "id").select("id", "text", "found")
     runs = exchange(seeded, run_entries, _later, "places")
     return runs.select("id", F.lit(False).alias("whole"), "found").union(
