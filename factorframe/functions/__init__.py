@@ -1,7 +1,6 @@
 """Column expressions shared by the operators; all are Spark built-ins."""
 
 from factorframe.functions.columns import (
-    decile_bin,
     joined_attributes,
     log_return,
     nan_to_null,
@@ -10,7 +9,6 @@ from factorframe.functions.columns import (
 )
 
 __all__ = [
-    "decile_bin",
     "joined_attributes",
     "log_return",
     "nan_to_null",

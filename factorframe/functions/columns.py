@@ -43,22 +43,6 @@ def log_return(ret: Column | str) -> Column:
     return F.when(r > -1, F.log1p(r))
 
 
-def decile_bin(rank_below: Column | str, n: Column | str) -> Column:
-    """Decile (0-9) of a value with `rank_below` smaller values among `n`.
-
-    A value takes the first of the ten nearest-rank breakpoints that is at or
-    above it. Breakpoint k (1-10) sits at sorted position
-    floor(((n - 1) * k + 5) / 10), which reduces to
-    max(0, floor((10 r - 6) / (n - 1))). Equal values share the lowest bin,
-    and a bin may be empty. For n = 1 the only value is in bin 0.
-    """
-    r, n = _col(rank_below).cast("long"), _col(n).cast("long")
-    # The quotient of two integers below 2**53 is correctly rounded, so floor()
-    # of the double division is the exact integer floor.
-    raw = F.floor((F.lit(10) * r - F.lit(6)) / (n - 1))
-    return F.when(n <= 1, F.lit(0)).otherwise(F.greatest(F.lit(0), raw)).cast("int")
-
-
 def breakpoint_position(k: Column | str, n: Column | str) -> Column:
     """0-based sorted position of nearest-rank breakpoint k (1-10) among n."""
     k, n = _col(k).cast("long"), _col(n).cast("long")

@@ -446,6 +446,11 @@ def momentum_grid_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.momentum_grid(monthly_panel(spark, data_dir))
 
 
+def walk_forward_momentum_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P&L of monthly momentum whose lookback and holding period are chosen each month from past results."""
+    return studies.walk_forward(studies.momentum_grid_returns(monthly_panel(spark, data_dir)))
+
+
 def rebalance_trades_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades at each rebalance of the monthly momentum book, closing ones included."""
     return rb.rebalance_trades(momentum_monthly(spark, data_dir))

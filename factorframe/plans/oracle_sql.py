@@ -455,6 +455,16 @@ SELECT l.l::INTEGER AS lookback, h.h AS holding, count(g.date) AS n_dates, avg(p
 FROM range(1, 12) l(l) CROSS JOIN (VALUES (1), (3), (6), (12)) h(h)
 LEFT JOIN ({MOMENTUM_GRID_RETURNS}) g ON g.lookback = l.l AND g.holding = h.h GROUP BY ALL"""
 
+WALK_FORWARD_MOMENTUM_MONTHLY_SQL = f"""
+WITH g AS MATERIALIZED ({MOMENTUM_GRID_RETURNS}),
+c AS (SELECT a.lookback, a.holding, a.date, a.portfolio_ret, avg(b.portfolio_ret) AS past_mean
+      FROM g a JOIN g b ON b.lookback = a.lookback AND b.holding = a.holding AND b.date < a.date
+      GROUP BY ALL HAVING count(*) >= 12),
+t AS (SELECT * FROM (SELECT *, max(past_mean) OVER (PARTITION BY date) AS best FROM c) WHERE past_mean > best - 1e-12
+      QUALIFY row_number() OVER (PARTITION BY date ORDER BY lookback, holding) = 1)
+SELECT date, lookback, holding, past_mean, portfolio_ret,
+       product(1 + portfolio_ret) OVER (ORDER BY date) - 1 AS cumprod FROM t"""
+
 REBALANCE_TRADES_MONTHLY_SQL = f"""
 WITH b AS ({MOMENTUM_MONTHLY}),
 d AS (SELECT date, lag(date) OVER (ORDER BY date) AS last FROM (SELECT DISTINCT date FROM b)),
@@ -588,6 +598,7 @@ def queries() -> dict[str, str]:
         "ingest_bars_daily": INGEST_BARS_DAILY_SQL,
         "signal_decay_daily": SIGNAL_DECAY_DAILY_SQL,
         "momentum_grid_monthly": MOMENTUM_GRID_MONTHLY_SQL,
+        "walk_forward_momentum_monthly": WALK_FORWARD_MOMENTUM_MONTHLY_SQL,
         "rebalance_trades_monthly": REBALANCE_TRADES_MONTHLY_SQL,
         "backtest_after_costs_daily": BACKTEST_AFTER_COSTS_DAILY_SQL,
         "bar_coverage_daily": BAR_COVERAGE_DAILY_SQL,

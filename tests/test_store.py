@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import types as T
 
 from factorframe.schemas import BAR_SCHEMA
 from factorframe.sources.store import SchemaMismatchError, TableNotFoundError

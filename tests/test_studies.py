@@ -111,3 +111,16 @@ def test_coverage_compares_whole_bars(spark):
     landed = bars(("A", 0, 1.0), ("A", 0, 2.0), ("B", 0, nan), ("C", 0, 3.0), ("D", 0, 4.0), ("D", 0, 4.0))
     stored = bars(("A", 0, 2.0), ("A", 0, 2.0), ("B", 0, nan), ("C", 0, None), ("E", 1, 1.0))
     assert {tuple(row) for row in bar_coverage(landed, stored).collect()} == {(day(0), 4, 3, 1, 1), (day(1), 0, 1, 0, 0)}
+
+
+def test_walk_forward_knows_only_the_past(spark):
+    # Made-up returns: the second pair is the better one until the last dates.
+    rows = [(n, h, day(k), (0.02 if h == 3 else 0.01) if k < 15 else (-0.5 if h == 3 else 0.5))
+            for n in (1, 2) for h in (1, 3) for k in range(18)]
+    grid = spark.createDataFrame(rows, "lookback int, holding int, date date, portfolio_ret double")
+    found = {r.date: r for r in studies.walk_forward(grid).collect()}
+    assert sorted(found) == [day(k) for k in range(12, 18)]
+    assert [(found[day(k)].lookback, found[day(k)].holding) for k in range(12, 18)] == [(1, 3)] * 4 + [(1, 1)] * 2
+    assert found[day(15)].cumprod == pytest.approx(1.02**3 * 0.5 - 1)
+    earlier = studies.walk_forward(grid.where(F.col("date") < day(15))).collect()
+    assert all(row == found[row.date] for row in earlier) and len(earlier) == 3
