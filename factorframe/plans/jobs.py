@@ -33,6 +33,7 @@ from factorframe.session import job_store
 from factorframe.sources import ingest as ing
 from factorframe.sources import landed as ld
 from factorframe.sources import redownload as rd
+from factorframe.sources import screening as sc
 from factorframe.sources.store import TableStore
 from factorframe.streaming import bars as bars_stream
 
@@ -517,6 +518,13 @@ def redownload_bars_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return rd.read_monthly_table(spark, bars).drop("month")
 
 
+def screen_bars_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed daily bar of the universe with its status, after storing the sound ones."""
+    store = store_with_core(spark, data_dir, "screen_bars_daily")
+    universe = ing.load_universe(store, asset_feed(spark, data_dir))
+    return sc.store_screened_bars(store, bar_feed(spark, data_dir), universe).bars
+
+
 def momentum_monthly_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly momentum book on the monthly table after ingesting."""
     store = job_store(spark, "momentum_monthly_ingested")

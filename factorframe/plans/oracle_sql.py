@@ -523,17 +523,32 @@ STRATEGY_REPORT_SQL = " UNION ALL ".join(
     for interval, panel in (("daily", REFRESHED), ("monthly", INGESTED_MONTHLY)) for kind in ("momentum", "reversal"))
 
 # A NaN sorts above all numbers in DuckDB, so it is told apart first.
+_MOST_FINAL_FIRST = ", ".join(
+    f"CASE WHEN {c} IS NULL THEN 0 WHEN isnan({c}) THEN 1 ELSE 2 END DESC, {c} DESC NULLS LAST"
+    for c in ("volume", "trade_count", "vwap", "close", "high", "low", "open"))
+
 FINAL_BARS = f"""
 SELECT * FROM ({_normalized(f"({STAGED_BARS})")})
-QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY {', '.join(
-    f"CASE WHEN {c} IS NULL THEN 0 WHEN isnan({c}) THEN 1 ELSE 2 END DESC, {c} DESC NULLS LAST"
-    for c in ("volume", "trade_count", "vwap", "close", "high", "low", "open"))}) = 1"""
+QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY {_MOST_FINAL_FIRST}) = 1"""
 
 REDOWNLOAD_BARS_DAILY_SQL = f"""
 SELECT * FROM ({FINAL_BARS}) UNION ALL
 SELECT * FROM ({STORED_DAILY}) c
 WHERE NOT EXISTS (SELECT 1 FROM ({FINAL_BARS}) b WHERE c.date = b.date AND c.ticker = b.ticker)"""
 
+_SOUND = ("coalesce(least(open, high, low, close) > 0 AND NOT (isnan(open) OR isnan(high) OR isnan(low) OR isnan(close)) "
+          "AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL "
+          "AND open BETWEEN low AND high AND close BETWEEN low AND high, FALSE)")
+
+SCREEN_BARS_DAILY_SQL = f"""
+WITH b AS (SELECT *, count(*) AS n_copies, {_SOUND} AS sound FROM ({_normalized(f"({STAGED_BARS})")}) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY ticker, date, sound ORDER BY {_MOST_FINAL_FIRST}) AS place FROM b)
+SELECT ticker, date, {BAR_VALUES}, n_copies,
+       CASE WHEN NOT sound THEN 'broken'
+            WHEN EXISTS (SELECT 1 FROM core_bars c WHERE c.date = r.date AND c.ticker = r.ticker) THEN 'known'
+            WHEN place > 1 THEN 'superseded' ELSE 'stored' END AS status
+FROM r"""
+
 CLEAN_PRICES_DAILY_SQL = _clean_daily("price_history")
 
 CLEAN_PRICES_MONTHLY_SQL = CLEAN_MONTHLY
@@ -546,6 +561,7 @@ CLEAN_WIDE_PRICES_SQL = _clean_daily(UNPIVOTED_PRICES)
 def queries() -> dict[str, str]:
     """Oracle SQL per job name."""
     return {
+        "screen_bars_daily": SCREEN_BARS_DAILY_SQL,
         "load_returns_daily": LOAD_RETURNS_DAILY_SQL,
         "load_returns_monthly": LOAD_RETURNS_MONTHLY_SQL,
         "simple_returns": SIMPLE_RETURNS_SQL,
