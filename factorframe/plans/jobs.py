@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from factorframe.operators import backtest as bt
 from factorframe.operators import deciles as dc
+from factorframe.operators import forecasts, minimum_variance
 from factorframe.operators import panel as pn
+from factorframe.operators import peers
 from factorframe.operators import rebalancing as rb
 from factorframe.operators import signals as sg
 from factorframe.operators import windows as wn
@@ -452,6 +454,27 @@ def walk_forward_momentum_monthly(spark: SparkSession, data_dir: str) -> DataFra
     return studies.walk_forward(studies.momentum_grid_returns(monthly_panel(spark, data_dir)))
 
 
+def momentum_grid_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the 44 settings of monthly momentum beat chance, given that all were tried."""
+    return studies.grid_significance(studies.momentum_grid_returns(monthly_panel(spark, data_dir)))
+
+
+def closest_peers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's ten closest peers by correlation of daily returns."""
+    return peers.closest_peers(daily_panel(spark, data_dir))
+
+
+def forecast_book_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long/short book of next-day returns forecast from the last 22, learned from past dates only."""
+    return forecasts.forecast_book(daily_panel(spark, data_dir))
+
+
+def minimum_variance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's long-only book of least variance, on the stored daily table after ingesting the landed bars."""
+    bars = refreshed_daily_bars(spark, data_dir, "minimum_variance_monthly")
+    return minimum_variance.minimum_variance_books(pn.load_returns(bars))
+
+
 def rebalance_trades_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades at each rebalance of the monthly momentum book, closing ones included."""
     return rb.rebalance_trades(momentum_monthly(spark, data_dir))
