@@ -37,12 +37,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_documents(_table(spark, data_dir, "documents"))
 
 
-def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, after loading every document."""
-    counts = token_rollup.count_tokens(_table(spark, data_dir, "documents"), packing.default_tokenizer())
+def token_totals(spark: SparkSession, versions: list[DataFrame]) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, after loading each version of a corpus in turn.
+
+    Each version is a batch of what it changes on the one before. Every batch
+    is sent twice, as after a lost reply; the second time adds nothing.
+    """
     rollup = token_rollup.TokenRollup(spark, scratch.new_folder(spark, "token-totals"))
-    rollup.commit("documents", counts.withColumn("sign", F.lit(1)))
     scratch.remove_at_exit(spark, rollup.path)
+    before = None
+    for number, version in enumerate(versions):
+        counts = scratch.written(token_rollup.count_tokens(version, packing.default_tokenizer()), "token-counts")
+        signed = token_rollup.changes(counts.limit(0) if before is None else before, counts)
+        for _ in range(2):
+            rollup.commit(f"version {number}", signed)
+        before = counts
     return rollup.totals()
 
 
