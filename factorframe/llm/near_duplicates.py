@@ -1,11 +1,13 @@
 """Near-duplicate documents by an LSH forest of MinHash signatures.
 
-Each document's set of word shingles gets TREES signatures of LEVELS small
+Each document's set of word shingles gets TREES signatures of LEVELS 16-bit
 hashes. A tree is the list of all documents sorted by one signature, so
 documents that share a long prefix stand together. A run is all documents of
 a tree that share MIN_LEVELS hashes or more, and a region is at most
 REGION_SIZE neighbours of a run: the denser the documents, the deeper the
-prefix that a region's members have in common.
+prefix that a region's members have in common. The shortest prefix has 64 bits,
+so unrelated documents share none, however many there are, and only documents
+in a run of several have their shingles stored.
 
 Documents with equal sets form a class, which the smallest id represents.
 First, each region gives the links of its maximum spanning tree, by the share
@@ -56,7 +58,7 @@ _PROBES = np.random.default_rng(7).integers(0, _BINS, (256, _BINS))
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """One byte for each of the TREES * LEVELS bins of a sorted shingle set.
+    """A 16-bit hash for each of the TREES * LEVELS bins of a sorted shingle set.
 
     A bin keeps the smallest hash of its range; an empty one borrows from the
     first filled bin of its own fixed random sequence.
@@ -64,8 +66,8 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     edges = (np.arange(_BINS + 1, dtype=object) * 2**64 // _BINS)[:-1].astype(np.uint64)
     first = np.searchsorted(shingles, edges)
     filled = first < np.append(first[1:], len(shingles))
-    values = np.zeros(_BINS, np.uint8)
-    values[filled] = shingles[first[filled]].astype(np.uint8)
+    values = np.zeros(_BINS, np.uint16)
+    values[filled] = shingles[first[filled]].astype(np.uint16)
     empty = np.flatnonzero(~filled)
     for probe in _PROBES:
         if not len(empty):
@@ -124,8 +126,7 @@ def _whole_runs(batches: Iterator[pa.RecordBatch], starts, limit: int) -> Iterat
 
 def _prefix_starts(columns: list[np.ndarray]) -> np.ndarray:
     """Rows that share fewer than MIN_LEVELS hashes with the row before."""
-    tree, key = columns[0], columns[1] >> (8 * (LEVELS - MIN_LEVELS))
-    return np.append(True, (tree[1:] != tree[:-1]) | (key[1:] != key[:-1]))[:len(tree)]
+    return _new_key(columns, 2)
 
 
 def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,19 +139,24 @@ def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = np.cumsum(place % REGION_SIZE == 0)
         several = np.repeat(lengths > 1, lengths)
         several[[0, -1]] = True  # Their runs may go on in another task.
-        run = (columns[0].astype(np.int64) << 32) | ((columns[1] >> (8 * (LEVELS - MIN_LEVELS))) & 0xFFFFFFFF)
+        run = columns[1] ^ (columns[0].astype(np.int64) << 58)
         yield pa.RecordBatch.from_arrays(
             [pa.array(run[several], pa.int64()), pa.array(region + number[several], pa.int64()),
-             pa.array(columns[2][several], pa.int64())], ["run", "region", "id"])
+             pa.array(columns[3][several], pa.int64())], ["run", "region", "id"])
         region += len(starts)
 
 
 def _regions(classes: DataFrame) -> DataFrame:
     """(run, region, id) of every document that shares a run with another, and of a few that don't."""
-    keys = [F.conv(F.hex(F.substring("signature", 1 + tree * LEVELS, LEVELS)), 16, -10).cast("long")
-            for tree in range(TREES)]
-    trees = classes.select(F.posexplode(F.array(*keys)).alias("tree", "key"), "id")
-    return trees.repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id").mapInArrow(
+    def hashes(level: int, levels: int):
+        return F.conv(F.hex(F.substring("signature", 1 + 2 * level, 2 * levels)), 16, -10).cast("long")
+
+    keys = [F.struct(hashes(first, MIN_LEVELS).alias("prefix"),
+                     hashes(first + MIN_LEVELS, LEVELS - MIN_LEVELS).alias("deeper"))
+            for first in range(0, _BINS, LEVELS)]
+    trees = classes.select(F.posexplode(F.array(*keys)).alias("tree", "key"), "id").select("tree", "key.*", "id")
+    order = ["tree", "prefix", "deeper", "id"]
+    return trees.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         _cut_regions, "run long, region long, id long")
 
 
@@ -180,7 +186,7 @@ def _candidates(least: float, across: bool):
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in _whole_runs(batches, _new_key, TREE_ROWS):
             ids, components = columns[1], columns[2]
-            signatures = np.frombuffer(b"".join(columns[3]), np.uint8).reshape(-1, _BINS)
+            signatures = np.frombuffer(b"".join(columns[3]), np.uint16).reshape(-1, _BINS)
             edges = np.append(np.flatnonzero(_new_key(columns)), len(ids))
             found = []
             for start, end in zip(edges[:-1], edges[1:]):

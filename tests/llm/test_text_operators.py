@@ -70,6 +70,17 @@ def test_an_original_links_copies_that_are_not_alike_among_themselves(spark):
     assert [row.doc_id for row in found.where("kept").collect()] == [0]
 
 
+def test_unrelated_documents_share_no_run(spark):
+    # Made-up signatures of 60,000 unrelated documents: with 32 bits in common, a dozen pairs would meet by chance.
+    hashes = np.random.default_rng(5).integers(0, 256, (60_000, 2 * near_duplicates.TREES * near_duplicates.LEVELS), np.uint8)
+    signatures = spark.createDataFrame([(k, bytearray(row.tobytes())) for k, row in enumerate(hashes)], "id long, signature binary")
+    regions = near_duplicates._regions(signatures)
+    assert regions.groupBy("run").count().where("count > 1").count() == 0
+    twice = signatures.union(signatures.where("id < 10").withColumn("id", F.col("id") + 100_000))
+    alike = near_duplicates._regions(twice).groupBy("run").agg(F.collect_set("id").alias("ids")).where("size(ids) > 1")
+    assert {tuple(sorted(row.ids)) for row in alike.collect()} == {(k, k + 100_000) for k in range(10)}
+
+
 @pytest.mark.parametrize("length", [13, 50])
 def test_repeated_passages_equal_a_table_of_all_runs(docs, length):
     first, expected = {}, {}
