@@ -36,8 +36,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, id_column: str = "doc_id"
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTokens(tokenizer)
         for batch in batches:
-            tokens = [len(table.packed(text.as_py())) // 4 for text in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tokens, pa.int64())],
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(table.counts(batch.column(3)), pa.int64())],
                                              ["doc_id", "source", "lang", "tokens"])
 
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col("source").cast("string"),

@@ -13,6 +13,8 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from tokenizers import Tokenizer
@@ -67,3 +69,12 @@ class WordTokens(dict):
     def packed(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+
+    def counts(self, texts: pa.StringArray) -> np.ndarray:
+        """Number of ids of each text, looked up once for each distinct word of the batch."""
+        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        distinct = words.flatten().dictionary_encode()
+        sizes = np.array([len(self[word]) // 4 for word in distinct.dictionary.to_pylist()], np.int64)
+        before = np.append(0, np.cumsum(sizes[distinct.indices.to_numpy()]))
+        edges = words.offsets.to_numpy() - words.offsets[0].as_py()
+        return before[edges[1:]] - before[edges[:-1]]

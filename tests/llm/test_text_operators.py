@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,9 @@ def test_token_ids_equal_those_of_the_tokenizers_library():
     expected = table.tokenizer.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(table.packed(text), "<u4").tolist() == expected
     assert table.packed(None) == table.packed("") == b""
+    texts = pa.array(["left out", text, None, "", " \n ", "word " * 1000, "\u4e2d" * 5000])[1:]
+    assert table.counts(texts).tolist() == [len(table.packed(t)) // 4 for t in texts.to_pylist()]
+    assert table.counts(texts[:0]).tolist() == []
 
 
 def test_packing_places_every_token_once_without_gaps(docs):
