@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,6 +124,9 @@ class WindowedPanel:
     @property
     def rows(self) -> DataFrame:
         """The windows' current rows: window_end, then the last step's columns."""
+        return self._grouped(WINDOW_END)
+
+    def _grouped(self, *keys: str | Column) -> DataFrame:
         if not self._steps:
             return self._windows
         if self._schema is None:
@@ -131,13 +134,26 @@ class WindowedPanel:
         fields = list(self._schema.fields)
         out_schema = T.StructType([T.StructField(WINDOW_END, T.DateType())] + fields)
         run = _run_steps(list(self._steps), [f.name for f in fields])
-        return self._windows.groupBy(WINDOW_END).applyInPandas(run, out_schema)
+        return self._windows.groupBy(*keys).applyInPandas(run, out_schema)
 
     def apply_signal(self, fn: Callable[[pd.DataFrame], pd.DataFrame],
-                     schema: str | T.StructType) -> WindowedPanel:
-        """Replace each window's rows by ``fn(rows)``."""
+                     schema: str | T.StructType, ticker_groups: int | None = None) -> WindowedPanel:
+        """Replace each window's rows by ``fn(rows)``.
+
+        A window's rows go to one Python worker. If ``fn`` treats each ticker
+        by itself, ``ticker_groups`` deals a window's tickers to that many
+        calls, so that windows over any number of tickers fit in memory.
+        Earlier steps then run first; a ticker's rows always stay together.
+        """
+        if ticker_groups is not None:
+            if ticker_groups < 1:
+                raise ValueError("ticker_groups must be at least 1")
+            self._windows, self._steps = self.rows, []
         self._steps.append(("map", fn))
         self._schema = self._struct(schema)
+        if ticker_groups is not None:
+            group = F.pmod(F.xxhash64("ticker"), F.lit(ticker_groups)).alias("_group")
+            self._windows, self._steps = self._grouped(WINDOW_END, group), []
         return self
 
     def remove_windows(self, min_rows: int = MIN_BREADTH) -> WindowedPanel:

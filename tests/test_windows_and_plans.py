@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from factorframe.operators import deciles as dc
 from factorframe.operators import windows as wn
-from factorframe.plans import jobs, strategies
+from factorframe.plans import jobs, strategies, user_functions
 
 
 def _plan(df) -> str:
@@ -42,6 +42,30 @@ def test_window_by_window_book_equals_one_pass_book(spark, sf001):
         assert_same_rows(spark_result(got), spark_result(strategies.strategy_book(panel, kind, "daily")))
 
 
+def test_signals_by_ticker_run_on_groups_of_a_window(spark):
+    # Made-up returns of 15 tickers over 30 days; three tickers miss one in the middle.
+    rows = [(dt.date(2024, 1, 1) + dt.timedelta(day), f"T{k}", None if k < 3 and day == 15 else (day * 7 + k * k) % 13 / 100)
+            for day in range(30) for k in range(15)]
+    panel = spark.createDataFrame(rows, "date date, ticker string, ret double")
+
+    def signals(groups):
+        windows = wn.WindowedPanel(panel, 23)
+        windows.apply_signal(user_functions.drop_missing_returns, user_functions.RETURNS_DDL)
+        windows.apply_signal(user_functions.reversal_signal, user_functions.SIGNAL_DDL, ticker_groups=groups)
+        windows.apply_signal(user_functions.rows_with_signal, user_functions.SIGNAL_DDL, ticker_groups=groups)
+        return windows
+
+    whole, dealt = spark_result(signals(None).remove_windows().rows), signals(4).remove_windows()
+    assert len(whole) > 50
+    assert_same_rows(spark_result(dealt.rows), whole)
+    books = [spark_result(signals(groups).apply_portfolio(user_functions.decile_portfolio, user_functions.DECILES_DDL))
+             for groups in (None, 1, 4)]
+    assert_same_rows(books[1], books[0])
+    assert_same_rows(books[2], books[0])
+    with pytest.raises(ValueError):
+        signals(0)
+
+
 def test_equal_returns_in_another_order_tie_in_both_books(spark):
     days = [dt.date(2024, 1, 1) + dt.timedelta(days=k) for k in range(26)]
     steps = [0.013 * (k % 7) - 0.031 for k in range(22)]
