@@ -6,9 +6,10 @@ times. That multiplication is the price of running arbitrary per-window code;
 the built-in strategies compute the same books in one pass and never use it.
 
 Window contents are bounded by N dates times the universe, never by the
-length of history, which is what makes a grouped pandas map over one window
-safe. ``windowed_book`` reproduces the built-in books window by window without
-that multiplication: each window is a frame over one ticker's rows.
+length of history. Callables that treat each ticker by itself get a large
+universe in parts, so that no call outgrows a Python worker. ``windowed_book``
+reproduces the built-in books window by window without that multiplication:
+each window is a frame over one ticker's rows.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from __future__ import annotations
 import sys
 
 from collections.abc import Callable, Sequence
+from typing import Literal
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +42,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW_END = "window_end"
 
+# About how many rows of a window one call gets when its tickers are dealt out by size.
+CALL_ROWS = 50_000
+_GROUPS = "_ticker_groups"
+
 
 def trailing_windows(panel: DataFrame, n: int,
                      columns: Sequence[str] = ("date", "ticker", "ret")) -> DataFrame:
@@ -61,26 +67,43 @@ def trailing_windows(panel: DataFrame, n: int,
     return tagged.join(end_cal, "_end_idx").select(WINDOW_END, *columns)
 
 
+def _groups_by_size(panel: DataFrame, n: int) -> DataFrame:
+    """Each window's end, and how many calls of about ``CALL_ROWS`` rows its rows fill."""
+    per_date = panel.where(F.col("date").isNotNull()).groupBy("date").agg(F.count("*").alias("_rows"))
+    # One row per trading date, as in the trading calendar.
+    rows = F.sum("_rows").over(Window.orderBy("date").rowsBetween(1 - n, Window.currentRow))
+    return F.broadcast(per_date.select(F.col("date").alias(WINDOW_END), F.ceil(rows / CALL_ROWS).alias(_GROUPS)))
+
+
 def remove_windows(windows: DataFrame, min_rows: int = MIN_BREADTH) -> DataFrame:
-    """Drop every window that has fewer than ``min_rows`` rows without nulls."""
+    """Drop every window that has fewer than ``min_rows`` rows without nulls.
+
+    The rows are counted as they pass, so a user's signals before it run once.
+    """
     cond = F.lit(True)
     for c in windows.columns:
         cond = cond & F.col(c).isNotNull()
-    full = windows.where(cond).groupBy(WINDOW_END).count().where(F.col("count") >= min_rows)
-    return windows.join(full.select(WINDOW_END), WINDOW_END, "left_semi")
+    full = F.count_if(cond).over(Window.partitionBy(WINDOW_END))
+    return windows.withColumn("_full", full).where(F.col("_full") >= max(min_rows, 1)).drop("_full")
 
 
 def _null_free_rows(frame: pd.DataFrame) -> int:
     return int(frame.notna().all(axis=1).sum())
 
 
-def _run_steps(steps, out_cols: list[str]):
-    """One window's pandas pipeline: each step maps the window's rows."""
+def _run_steps(steps, out_cols: list[str], by_ticker: bool):
+    """One window's pandas pipeline: each step maps the window's rows.
+
+    With ``by_ticker`` the rows are those of some tickers, and steps after
+    the last row is gone are left out.
+    """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         end = pdf[WINDOW_END].iloc[0]
-        frames = [pdf.drop(columns=[WINDOW_END])]
+        frames = [pdf.drop(columns=[WINDOW_END, _GROUPS], errors="ignore")]
         for kind, arg in steps:
+            if by_ticker and not any(len(f) for f in frames):
+                break
             if kind == "map":
                 result = arg(pd.concat(frames, ignore_index=True) if len(frames) != 1 else frames[0])
                 frames = list(result) if isinstance(result, (list, tuple)) else [result]
@@ -107,14 +130,17 @@ class WindowedPanel:
     the window_end column). ``schema`` declares what a callable returns, as
     a DDL string or StructType. Steps are chainable and run lazily: the whole
     chain (signals, window removal, portfolio) executes as one grouped map
-    per window, so the windows are shuffled and sent to Python once.
+    per window, so the windows are shuffled and sent to Python once. Signals
+    by groups of tickers are such a chain of their own.
     """
 
     def __init__(self, panel: DataFrame, window: int,
                  columns: Sequence[str] = ("date", "ticker", "ret")):
         self.window = int(window)
+        self._panel = panel
         self._windows = trailing_windows(panel, self.window, columns)
         self._steps: list[tuple[str, object]] = []
+        self._ticker_groups: int | Literal["auto"] | None = None
         self._schema: T.StructType | None = None
 
     @staticmethod
@@ -124,40 +150,51 @@ class WindowedPanel:
     @property
     def rows(self) -> DataFrame:
         """The windows' current rows: window_end, then the last step's columns."""
-        return self._grouped(WINDOW_END)
-
-    def _grouped(self, *keys: str | Column) -> DataFrame:
         if not self._steps:
             return self._windows
         if self._schema is None:
             raise ValueError("remove_windows needs a signal step before it")
         fields = list(self._schema.fields)
         out_schema = T.StructType([T.StructField(WINDOW_END, T.DateType())] + fields)
-        run = _run_steps(list(self._steps), [f.name for f in fields])
-        return self._windows.groupBy(*keys).applyInPandas(run, out_schema)
+        run = _run_steps(list(self._steps), [f.name for f in fields], self._ticker_groups is not None)
+        return self._calls().applyInPandas(run, out_schema)
+
+    def _calls(self) -> GroupedData:
+        """The windows' rows, grouped by the call that gets them."""
+        windows, groups = self._windows, self._ticker_groups
+        if groups is None:
+            return windows.groupBy(WINDOW_END)
+        if groups == "auto":
+            windows = windows.join(_groups_by_size(self._panel, self.window), WINDOW_END)
+        count = F.col(_GROUPS) if groups == "auto" else F.lit(groups)
+        return windows.groupBy(WINDOW_END, F.pmod(F.xxhash64("ticker"), count).alias("_group"))
+
+    def _deal(self, ticker_groups: int | Literal["auto"] | None) -> None:
+        """Let the next steps run on such groups; steps on other ones come before them."""
+        if ticker_groups != self._ticker_groups:
+            self._windows, self._steps = self.rows, []
+            self._ticker_groups = ticker_groups
 
-    def apply_signal(self, fn: Callable[[pd.DataFrame], pd.DataFrame],
-                     schema: str | T.StructType, ticker_groups: int | None = None) -> WindowedPanel:
+    def apply_signal(self, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType,
+                     ticker_groups: int | Literal["auto"] | None = None) -> WindowedPanel:
         """Replace each window's rows by ``fn(rows)``.
 
         A window's rows go to one Python worker. If ``fn`` treats each ticker
-        by itself, ``ticker_groups`` deals a window's tickers to that many
-        calls, so that windows over any number of tickers fit in memory.
-        Earlier steps then run first; a ticker's rows always stay together.
+        by itself and keeps its name, ``ticker_groups`` deals a window's
+        tickers to that many calls, or with "auto" to as many as its size
+        asks for, so that windows over any number of tickers fit in memory.
+        A ticker's rows always stay together.
         """
-        if ticker_groups is not None:
-            if ticker_groups < 1:
-                raise ValueError("ticker_groups must be at least 1")
-            self._windows, self._steps = self.rows, []
+        if ticker_groups not in (None, "auto") and ticker_groups < 1:
+            raise ValueError("ticker_groups must be at least 1")
+        self._deal(ticker_groups)
         self._steps.append(("map", fn))
         self._schema = self._struct(schema)
-        if ticker_groups is not None:
-            group = F.pmod(F.xxhash64("ticker"), F.lit(ticker_groups)).alias("_group")
-            self._windows, self._steps = self._grouped(WINDOW_END, group), []
         return self
 
     def remove_windows(self, min_rows: int = MIN_BREADTH) -> WindowedPanel:
         """Keep windows with at least ``min_rows`` null-free rows."""
+        self._deal(None)
         if not self._steps:
             self._windows = remove_windows(self._windows, min_rows)
         else:
@@ -170,6 +207,7 @@ class WindowedPanel:
 
         ``fn`` may return one frame or a list of frames per window.
         """
+        self._deal(None)
         self._steps.append(("map", fn))
         self._schema = self._struct(schema)
         return self.rows

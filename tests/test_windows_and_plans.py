@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from factorframe.operators import deciles as dc
 from factorframe.operators import windows as wn
 from factorframe.plans import jobs, strategies, user_functions
+from factorframe.schemas import BAR_SCHEMA
 
 
 def _plan(df) -> str:
@@ -66,6 +67,27 @@ def test_signals_by_ticker_run_on_groups_of_a_window(spark):
         signals(0)
 
 
+@pytest.mark.parametrize("name", ["apply_signal", "apply_portfolio"])
+def test_no_signal_call_gets_a_large_window_whole(spark, tmp_path, monkeypatch, name):
+    # Made-up closes of 40 tickers over 26 days: a window holds 920 rows.
+    rows = [(f"T{k}", dt.date(2024, 1, 1) + dt.timedelta(day), 100.0 + (day * 7 + k * k) % 13)
+            for day in range(26) for k in range(40)]
+    bars = spark.createDataFrame(rows, "ticker string, date date, close double")
+    bars.select(*[F.col(f.name if f.name in bars.columns else "close").cast(f.dataType).alias(f.name)
+                  for f in BAR_SCHEMA]).write.parquet(f"{tmp_path}/core_bars.parquet")
+    whole = spark_result(getattr(jobs, name)(spark, str(tmp_path)))
+    drop_missing_returns = user_functions.drop_missing_returns
+
+    def bounded(rows):
+        assert len(rows) <= 460, f"a call got {len(rows)} rows"
+        return drop_missing_returns(rows)
+
+    monkeypatch.setattr(user_functions, "drop_missing_returns", bounded)
+    monkeypatch.setattr(wn, "CALL_ROWS", 100, raising=False)
+    assert len(whole) > 0
+    assert_same_rows(spark_result(getattr(jobs, name)(spark, str(tmp_path))), whole)
+
+
 def test_equal_returns_in_another_order_tie_in_both_books(spark):
     days = [dt.date(2024, 1, 1) + dt.timedelta(days=k) for k in range(26)]
     steps = [0.013 * (k % 7) - 0.031 for k in range(22)]
